@@ -5,9 +5,9 @@ through one task. ``with_row_positions`` range-partitions the rows on the full
 sort key (natural id first, then every other column, so ties are broken by
 value and equal rows are interchangeable), sorts each partition, and stages the
 rows with their partition number and position in a table under the shared
-folder. Reading that table back, per-partition counts (one row per partition)
-give each partition's offset; a broadcast of that bounded table turns positions
-into global ranks. The staging write cuts the lineage, so a lost executor
+folder. Reading that table back, per-partition counts (one row per partition,
+so bounded by the partition count) give each partition's offset, which turns
+positions into global ranks. The staging write cuts the lineage, so a lost executor
 cannot change the order between counting and numbering.
 """
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.schemas import Column
@@ -44,6 +44,18 @@ def with_row_positions(
     The rows are staged at ``staging_path`` (a new folder); the returned frame
     reads from it.
     """
+    return ranked_rows(df, name, order_by, staging_path, start_after, salt)[0]
+
+
+def ranked_rows(
+    df: DataFrame,
+    name: str,
+    order_by: Sequence[str],
+    staging_path: str,
+    start_after: int = 0,
+    salt: str | None = None,
+) -> tuple[DataFrame, int]:
+    """``with_row_positions`` plus the number of rows ranked."""
     spark = df.sparkSession
     columns = [c for c in df.columns if c != salt]
     sort_names = list(order_by) + [c for c in columns if c not in order_by]
@@ -65,15 +77,26 @@ def with_row_positions(
         )
     )
     staged_rows.write.parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
-    counts = staged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_fm_n"))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_PART, F.coalesce(F.sum("_fm_n").over(before), F.lit(0)).alias("_fm_off"))
+    staged = spark.read.schema(staged_rows.schema).parquet(staging_path)
     # One row per range partition: bounded by the shuffle partition count.
-    return staged.join(F.broadcast(offsets), _PART).select(
-        (F.lit(start_after).cast("bigint") + F.col("_fm_off") + F.col(_POS) + F.lit(1)).alias(name),
+    counts = sorted(
+        (r[0], r[1]) for r in staged.groupBy(_PART).agg(F.count(F.lit(1))).collect()
+    )
+    offsets: dict[int, int] = {}
+    total = 0
+    for part, n in counts:
+        offsets[part] = total
+        total += n
+    offset = F.lit(0).cast("bigint")
+    if offsets:
+        offset = F.element_at(
+            F.create_map(*[F.lit(x) for part, off in offsets.items() for x in (part, off)]), F.col(_PART)
+        )
+    ranked = staged.select(
+        (F.lit(start_after).cast("bigint") + offset + F.col(_POS) + F.lit(1)).alias(name),
         *[F.col(f"`{c}`") for c in columns],
     )
+    return ranked, total
 
 
 def with_surrogate_key(

@@ -17,7 +17,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.operators.keys import with_row_positions
+from flightmart.operators.keys import ranked_rows
 from flightmart.schemas import MODEL_FEATURES, MODEL_LABEL
 
 FEATURES = MODEL_FEATURES
@@ -43,10 +43,9 @@ def train_test_split(
     themselves), so the split is unstratified and repeatable whatever the
     partitioning or row order. The ranking stages the rows at ``staging_path``.
     """
-    n = df.count()
-    n_test = math.ceil(test_fraction * n)
     hashed = df.withColumn("_fm_h", F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in df.columns]))
-    ranked = with_row_positions(hashed, "_fm_rank", ["_fm_h"], staging_path)
+    ranked, n = ranked_rows(hashed, "_fm_rank", ["_fm_h"], staging_path)
+    n_test = math.ceil(test_fraction * n)
     return ranked.select(
         *[F.col(f"`{c}`") for c in df.columns],
         F.when(F.col("_fm_rank") <= F.lit(n_test), F.lit("test")).otherwise(F.lit("train")).alias("split"),

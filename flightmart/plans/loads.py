@@ -24,10 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.operators import transforms as T
-from flightmart.operators.keys import conform_schema, with_surrogate_key
+from flightmart.operators.keys import conform_schema, ranked_rows
 from flightmart.schemas import WAREHOUSE_TABLES
 from flightmart.session import remove_own_folder, work_path
-from flightmart.sources.tables import count_rows, require_columns
+from flightmart.sources.tables import check_columns, count_rows, require_columns, with_declared_types
 from flightmart.sources.warehouse import declared_select
 
 LEDGER_TABLE = "_load_ledger"
@@ -103,14 +103,17 @@ def new_run_id() -> str:
 
 
 def _read_sources(spark: SparkSession, source, tables) -> tuple[list[DataFrame], dict[str, int]]:
-    require_columns(spark, source, tables)
-    frames = [source.read(spark, t) for t in tables]
+    """Source frames with declared types and their row counts; fails on a missing column."""
+    stored = {t: source.load(spark, t) for t in tables}
+    check_columns(stored)
+    frames = [with_declared_types(stored[t], t) for t in tables]
     return frames, {t: count_rows(df) for t, df in zip(tables, frames)}
 
 
 def _keyed_rows(
     spark: SparkSession, rows: DataFrame, target: str, start_after: int, staging: str, salted: bool
-) -> DataFrame:
+) -> tuple[DataFrame, int]:
+    """Target rows with surrogate keys after ``start_after``, and how many there are."""
     spec = WAREHOUSE_TABLES[target]
     conformed = conform_schema(rows, spec.value_columns)
     salt = None
@@ -118,8 +121,8 @@ def _keyed_rows(
         # Deterministic per stored row while the rows come straight from a scan.
         conformed = conformed.withColumn("_fm_salt", F.monotonically_increasing_id())
         salt = "_fm_salt"
-    keyed = with_surrogate_key(conformed, spec.key, spec.order_by, staging, start_after, salt)
-    return declared_select(keyed, target)
+    keyed, n = ranked_rows(conformed, spec.key, spec.order_by, staging, start_after, salt)
+    return declared_select(keyed, target), n
 
 
 def run_load(
@@ -134,8 +137,10 @@ def run_load(
     start_after = warehouse.max_key(spark, job.target, spec.key)
     staging_root = work_path(spark, "staging")
     try:
-        keyed = _keyed_rows(spark, rows, job.target, start_after, f"{staging_root}/{job.target}", job.copies_possible)
-        loaded = warehouse.append(keyed, job.target, {"load_run": run_id, "load_batch": 0})
+        keyed, n = _keyed_rows(
+            spark, rows, job.target, start_after, f"{staging_root}/{job.target}", job.copies_possible
+        )
+        loaded = warehouse.append(keyed, job.target, {"load_run": run_id, "load_batch": 0}) if n else 0
     finally:
         remove_own_folder(spark, staging_root)
     return LoadReport(job.name, job.target, rows_read, loaded, run_id)
@@ -205,12 +210,12 @@ def load_fact_booking_chunked(
             if lo in done:
                 reports.append(done[lo])
                 continue
-            keyed = _keyed_rows(
+            keyed, n = _keyed_rows(
                 spark, T.booking_range(booking, lo, hi), "fact_booking", next_key,
                 f"{staging_root}/fact_booking/{lo}", False,
             )
             loaded = 0
-            if not keyed.isEmpty():
+            if n:
                 loaded = warehouse.replace_batch(
                     keyed, "fact_booking", {"load_run": run_id, "load_batch": lo}
                 )

@@ -212,9 +212,14 @@ def source_schema_check(spark: SparkSession, source, tables=None) -> DataFrame:
 
 def require_columns(spark: SparkSession, source, tables) -> None:
     """Fail before a load when a source table lacks a column the load reads."""
+    check_columns({table: source.load(spark, table) for table in tables})
+
+
+def check_columns(stored: dict[str, DataFrame]) -> None:
+    """Fail when a stored table lacks a column the loads read."""
     problems = {}
-    for table in tables:
-        missing = missing_columns(source.load(spark, table), table)
+    for table, df in stored.items():
+        missing = missing_columns(df, table)
         if missing:
             problems[table] = missing
     if problems:
