@@ -14,6 +14,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightmart.operators.sizing import bounded_broadcast
+
 DELAY = "delay_minutes"
 MEAN = "avg_delay_minutes"
 
@@ -174,3 +176,48 @@ def delay_percentiles(
         .select(F.col("z.quantile").alias("quantile"), F.col("z.delay_minutes").cast("double").alias("delay_minutes"))
         .orderBy("quantile")
     )
+
+
+def delay_by_origin_airport(features: DataFrame) -> DataFrame:
+    """Per origin airport: analysis rows, mean delay and the share of rows labelled delayed.
+
+    Rows without an origin airport id are left out; a mean over only NULL
+    delays is NULL.
+    """
+    return (
+        features.where(F.col("from_airport_id").isNotNull())
+        .groupBy("from_airport_id")
+        .agg(
+            F.count(F.lit(1)).alias("flights"),
+            F.avg(DELAY).cast("double").alias(MEAN),
+            F.avg(F.col("is_delayed").cast("double")).alias("delayed_share"),
+        )
+    )
+
+
+def flight_load_factor(booking: DataFrame, flight: DataFrame, airplane: DataFrame) -> DataFrame:
+    """Seats booked per flight against its airplane's capacity.
+
+    Bookings are counted per flight first (map-side partial aggregation, so a
+    popular flight costs no skew) and then joined to the flights; every flight
+    appears, with 0 bookings when it has none. ``load_factor`` is bookings over
+    capacity, NULL when the airplane or its capacity is unknown or zero.
+    Bookings naming an absent flight are not counted.
+    """
+    per_flight = booking.groupBy("flight_id").agg(F.count(F.lit(1)).alias("bookings"))
+    planes = bounded_broadcast(airplane.select("airplane_id", "capacity"))
+    joined = (
+        flight.select("flight_id", "airplane_id")
+        .join(per_flight, "flight_id", "left")
+        .join(planes, "airplane_id", "left")
+    )
+    bookings = F.coalesce(F.col("bookings"), F.lit(0)).cast("bigint")
+    return joined.select(
+        "flight_id",
+        "airplane_id",
+        "capacity",
+        bookings.alias("bookings"),
+        F.try_divide(bookings.cast("double"), F.when(F.col("capacity") > 0, F.col("capacity").cast("double"))).alias(
+            "load_factor"
+        ),
+    )

@@ -491,6 +491,17 @@ def airline_delay_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.airline_delay_ranking(R.delay_by_airline(analysis_features(spark, source_dir)))
 
 
+def delay_by_origin_airport(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean delay and delayed share per origin airport."""
+    return R.delay_by_origin_airport(analysis_features(spark, source_dir))
+
+
+def flight_load_factor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bookings per flight against the airplane's capacity."""
+    tables = [_read(spark, source_dir, t) for t in ("booking", "flight", "airplane")]
+    return R.flight_load_factor(*tables)
+
+
 def delay_analysis_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole delay analysis as one long (section, item, value) table."""
     warehouse, _ = loaded_warehouse(spark, source_dir, ("load_dim_airline", "load_dim_airport", "load_fact_flight"))
