@@ -191,6 +191,12 @@ def load_fact_booking_chunked(
 ) -> LoadReport:
     """Load bookings chunk by chunk, one write per chunk, recording each finished chunk.
 
+    The bookings of all chunks still to load are read and numbered in one pass
+    (keys ascend with booking_id, so numbering them together gives each chunk
+    the keys it would get alone); the numbered rows are staged clustered by
+    booking_id, and each chunk's write reads only its own id range of them.
+    The source table is scanned once however many chunks there are.
+
     With ``resume=True`` and the ``run_id`` of a stopped run, chunks that run
     finished are skipped and the others are written again, replacing whatever
     part of them the stopped run left; after that the target holds each booking
@@ -201,32 +207,43 @@ def load_fact_booking_chunked(
     run_id = run_id or new_run_id()
     (booking,), rows_read = _read_sources(spark, source, ("booking",))
     spec = WAREHOUSE_TABLES["fact_booking"]
+    chunks = booking_chunks(start, stop, step)
     done = finished_chunks(spark, warehouse, "fact_booking", run_id) if resume else {}
-    next_key = warehouse.max_key(spark, "fact_booking", spec.key)
-    reports: list[ChunkReport] = []
+    todo = [(lo, hi) for lo, hi in chunks if lo not in done]
+    reports: dict[int, ChunkReport] = dict(done)
     staging_root = work_path(spark, "staging")
     try:
-        for lo, hi in booking_chunks(start, stop, step):
-            if lo in done:
-                reports.append(done[lo])
-                continue
-            keyed, n = _keyed_rows(
-                spark, T.booking_range(booking, lo, hi), "fact_booking", next_key,
-                f"{staging_root}/fact_booking/{lo}", False,
-            )
-            loaded = 0
-            if n:
-                loaded = warehouse.replace_batch(
-                    keyed, "fact_booking", {"load_run": run_id, "load_batch": lo}
-                )
-            chunk = ChunkReport(lo, hi, loaded)
-            record_chunk(spark, warehouse, "fact_booking", run_id, chunk)
-            reports.append(chunk)
-            next_key += loaded
+        if todo:
+            keyed, counts = _keyed_chunks(spark, warehouse, booking, todo, start, step, f"{staging_root}/fact_booking")
+            for lo, hi in todo:
+                loaded = 0
+                if counts.get(lo):
+                    rows = keyed.where((F.col("booking_id") >= lo) & (F.col("booking_id") < hi))
+                    loaded = warehouse.replace_batch(rows, "fact_booking", {"load_run": run_id, "load_batch": lo})
+                reports[lo] = ChunkReport(lo, hi, loaded)
+                record_chunk(spark, warehouse, "fact_booking", run_id, reports[lo])
     finally:
         remove_own_folder(spark, staging_root)
-    total = sum(c.rows_loaded for c in reports)
-    return LoadReport(BOOKING_JOB, "fact_booking", rows_read, total, run_id, reports)
+    ordered = [reports[lo] for lo, _ in chunks]
+    return LoadReport(BOOKING_JOB, "fact_booking", rows_read, sum(c.rows_loaded for c in ordered), run_id, ordered)
+
+
+def _keyed_chunks(
+    spark: SparkSession, warehouse, booking: DataFrame, todo, start: int, step: int, staging: str
+) -> tuple[DataFrame, dict[int, int]]:
+    """Bookings of the ``todo`` chunks with keys after the target's largest, and rows per chunk."""
+    spec = WAREHOUSE_TABLES["fact_booking"]
+    lo, hi = min(c[0] for c in todo), max(c[1] for c in todo)
+    chunk_start = F.lit(start) + F.floor((F.col("booking_id") - F.lit(start)) / F.lit(step)).cast("bigint") * F.lit(step)
+    rows = T.booking_range(booking, lo, hi).where(chunk_start.isin([c[0] for c in todo]))
+    next_key = warehouse.max_key(spark, "fact_booking", spec.key)
+    keyed, n = _keyed_rows(spark, rows, "fact_booking", next_key, staging, False)
+    counts: dict[int, int] = {}
+    if n:
+        # One row per chunk: bounded by the number of chunks.
+        for row in keyed.groupBy(chunk_start.alias("c")).count().collect():
+            counts[int(row["c"])] = int(row["count"])
+    return keyed, counts
 
 
 def run_named_load(spark: SparkSession, name: str, source, warehouse, **kwargs) -> LoadReport:
