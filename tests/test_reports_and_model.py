@@ -181,3 +181,14 @@ def test_evaluation_reports_held_out_accuracy(spark, scratch):
     assert 0.0 <= summary["accuracy"] <= 1.0
     assert sum(r["count"] for r in ev.confusion.collect()) == 60
     assert ev.report.where(F.col("label") == "accuracy").first()["f1_score"] == pytest.approx(summary["accuracy"])
+
+
+def test_fit_on_the_tables_matches_the_exact_minimiser(spark, sf01):
+    from flightmart.plans import catalog
+    from tests.compare import SQL_DIR, duckdb_views
+
+    rows = np.array(duckdb_views(sf01).sql((SQL_DIR / "fill_missing.sql").read_text()).fetchall(), dtype=float)
+    expected = _newton(rows[:, 1:6], rows[:, 6])
+    got = dict(catalog.delay_model_fit(spark, sf01).collect())
+    names = [*M.FEATURES, "intercept"]
+    assert np.allclose([got[n] for n in names], expected, rtol=1e-2, atol=1e-6)
