@@ -20,6 +20,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +43,7 @@ class LoadJob:
     sources: tuple[str, ...]
     transform: Callable[..., DataFrame]
     # Rows of the target may be exact copies of each other (the flight log
-    # stores some entries twice); their scan position spreads them out.
+    # stores some entries twice); their stored position spreads them out.
     copies_possible: bool = False
 
 
@@ -118,13 +119,29 @@ def _keyed_rows(
     conformed = conform_schema(rows, spec.value_columns)
     salt = None
     if salted:
-        # Deterministic per stored row while the rows come straight from a scan.
-        conformed = conformed.withColumn("_fm_salt", F.monotonically_increasing_id())
-        salt = "_fm_salt"
+        position = stored_row_position(conformed)
+        if position is not None:
+            conformed = conformed.withColumn("_fm_salt", position)
+            salt = "_fm_salt"
     keyed, n = ranked_rows(conformed, spec.key, spec.order_by, staging, start_after, salt)
     return declared_select(keyed, target), n
 
 
+def stored_row_position(rows: DataFrame):
+    """A deterministic value per stored row (file and row index), or None.
+
+    Available while ``rows`` are a projection of a file scan; it tells exact
+    copies apart, so a large group of them can be spread over partitions, and
+    it is the same whenever a task is retried.
+    """
+    position = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    try:
+        rows.select(position).schema
+    except AnalysisException:
+        return None
+    return position
+
+
 def run_load(
     spark: SparkSession, job: LoadJob | str, source, warehouse, run_id: str | None = None
 ) -> LoadReport:
