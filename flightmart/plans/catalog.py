@@ -53,9 +53,9 @@ def _build(spark: SparkSession, source_dir: str) -> dict:
 def loaded_warehouse(spark: SparkSession, source_dir: str, jobs=L.BUILD_ORDER) -> tuple[ParquetWarehouse, dict]:
     """The session's warehouse for ``source_dir`` with ``jobs`` loaded once each."""
     build = _build(spark, source_dir)
-    for name in L.BUILD_ORDER:
-        if name in jobs and name not in build["reports"]:
-            build["reports"][name] = L.run_named_load(spark, name, _source(source_dir), build["warehouse"])
+    missing = [name for name in L.BUILD_ORDER if name in jobs and name not in build["reports"]]
+    for report in L.build_warehouse(spark, _source(source_dir), build["warehouse"], missing):
+        build["reports"][report.job] = report
     return build["warehouse"], build["reports"]
 
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -270,9 +271,35 @@ def run_named_load(spark: SparkSession, name: str, source, warehouse, **kwargs)
     return run_load(spark, name, source, warehouse, **kwargs)
 
 
-def build_warehouse(spark: SparkSession, source, warehouse, jobs=BUILD_ORDER) -> list[LoadReport]:
-    """Run the warehouse loads in order, dimensions before facts."""
-    return [run_named_load(spark, name, source, warehouse) for name in jobs]
+DIMENSION_LOADS = BUILD_ORDER[:5]
+FACT_LOADS = BUILD_ORDER[5:]
+
+
+def run_loads(spark: SparkSession, names, source, warehouse, parallel: bool = True) -> dict[str, LoadReport]:
+    """Run independent loads (different targets); concurrently when ``parallel``.
+
+    Each load is a handful of Spark jobs; submitted from separate threads they
+    share the cluster instead of waiting for one another.
+    """
+    names = list(names)
+    if not parallel or len(names) < 2:
+        return {name: run_named_load(spark, name, source, warehouse) for name in names}
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        futures = {name: pool.submit(run_named_load, spark, name, source, warehouse) for name in names}
+        return {name: future.result() for name, future in futures.items()}
+
+
+def build_warehouse(
+    spark: SparkSession, source, warehouse, jobs=BUILD_ORDER, parallel: bool = True
+) -> list[LoadReport]:
+    """Run the warehouse loads: all dimensions first, then the facts.
+
+    Loads within each group are independent and run concurrently.
+    """
+    reports: dict[str, LoadReport] = {}
+    for group in (DIMENSION_LOADS, FACT_LOADS):
+        reports.update(run_loads(spark, [name for name in group if name in jobs], source, warehouse, parallel))
+    return [reports[name] for name in BUILD_ORDER if name in reports]
 
 
 def chunk_report_frame(spark: SparkSession, report: LoadReport) -> DataFrame:
