@@ -73,7 +73,7 @@ def main(argv: list[str] | None = None) -> int:
 
     analyze = sub.add_parser("analyze", help="run the delay analysis and write its report")
     analyze.add_argument("--warehouse", required=True)
-    analyze.add_argument("--output", required=True, help="folder for the report (Parquet)")
+    analyze.add_argument("--output", required=True, help="new folder for the report (Parquet); must not exist")
     analyze.add_argument("--staging", default=None, help="folder for staged features and splits (default: under spark.checkpoint.dir)")
 
     args = parser.parse_args(argv)
@@ -108,7 +108,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "analyze":
         staging = args.staging or work_path(spark, "analysis")
         result = analysis.run_delay_analysis(spark, ParquetWarehouse(args.warehouse), staging)
-        analysis.analysis_report(result).write.mode("overwrite").parquet(args.output)
+        analysis.analysis_report(result).write.mode("errorifexists").parquet(args.output)
         print(json.dumps(result.evaluation.summary.first().asDict()))
     return 0
 
