@@ -101,7 +101,7 @@ def analysis_report(analysis: DelayAnalysis) -> DataFrame:
         part("model", ev.summary, F.lit("train_rows"), F.col("train_rows")),
         part("model", ev.summary, F.lit("test_rows"), F.col("test_rows")),
         part("model", ev.summary, F.lit("accuracy"), F.col("accuracy")),
-        part("classification_report", ev.report, F.concat_ws(" f1 ", "label"), F.col("f1_score")),
+        part("classification_report_f1", ev.report, F.col("label"), F.col("f1_score")),
         part(
             "confusion_matrix",
             ev.confusion,
