@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -99,6 +100,23 @@ def ranked_rows(
     return ranked, total
 
 
+def stored_row_position(rows: DataFrame):
+    """A deterministic value per stored row (file and row index), or None.
+
+    Available while ``rows`` are a projection of a file scan; it tells exact
+    copies apart, so a large group of them can be spread over partitions, and
+    it is the same whenever a task is retried.
+    """
+    if not rows.inputFiles():
+        return None
+    position = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    try:
+        rows.select(position).schema
+    except AnalysisException:
+        return None
+    return position
+
+
 def with_surrogate_key(
     df: DataFrame,
     key: str,

@@ -17,7 +17,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.operators.keys import ranked_rows
+from flightmart.operators.keys import ranked_rows, stored_row_position
 from flightmart.schemas import MODEL_FEATURES, MODEL_LABEL
 
 FEATURES = MODEL_FEATURES
@@ -44,7 +44,13 @@ def train_test_split(
     partitioning or row order. The ranking stages the rows at ``staging_path``.
     """
     hashed = df.withColumn("_fm_h", F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in df.columns]))
-    ranked, n = ranked_rows(hashed, "_fm_rank", ["_fm_h"], staging_path)
+    salt = None
+    position = stored_row_position(hashed)
+    if position is not None:
+        # Spreads a large group of identical rows; their split is the same either way.
+        hashed = hashed.withColumn("_fm_salt", position)
+        salt = "_fm_salt"
+    ranked, n = ranked_rows(hashed, "_fm_rank", ["_fm_h"], staging_path, salt=salt)
     n_test = math.ceil(test_fraction * n)
     return ranked.select(
         *[F.col(f"`{c}`") for c in df.columns],

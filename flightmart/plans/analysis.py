@@ -97,6 +97,7 @@ def analysis_report(analysis: DelayAnalysis) -> DataFrame:
         part("airline_delay_ranking", analysis.airline_ranking, F.concat_ws(" ", F.col("rank").cast("string"), "airlinename"), mean),
         part("delay_by_hour", analysis.by_hour, F.col("departure_hour"), mean),
         part("delay_histogram", analysis.histogram, F.col("bin"), F.col("count")),
+        part("delay_density", analysis.density, F.col("point"), F.col("density")),
         part("delay_percentiles", analysis.percentiles, F.col("quantile"), F.col("delay_minutes")),
         part("model", ev.summary, F.lit("train_rows"), F.col("train_rows")),
         part("model", ev.summary, F.lit("test_rows"), F.col("test_rows")),

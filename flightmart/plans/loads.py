@@ -21,12 +21,11 @@ from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.operators import transforms as T
-from flightmart.operators.keys import conform_schema, ranked_rows
+from flightmart.operators.keys import conform_schema, ranked_rows, stored_row_position
 from flightmart.schemas import WAREHOUSE_TABLES
 from flightmart.session import remove_own_folder, work_path
 from flightmart.sources.tables import check_columns, count_rows, require_columns, with_declared_types
@@ -128,21 +127,6 @@ def _keyed_rows(
     return declared_select(keyed, target), n
 
 
-def stored_row_position(rows: DataFrame):
-    """A deterministic value per stored row (file and row index), or None.
-
-    Available while ``rows`` are a projection of a file scan; it tells exact
-    copies apart, so a large group of them can be spread over partitions, and
-    it is the same whenever a task is retried.
-    """
-    position = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
-    try:
-        rows.select(position).schema
-    except AnalysisException:
-        return None
-    return position
-
-
 def run_load(
     spark: SparkSession, job: LoadJob | str, source, warehouse, run_id: str | None = None
 ) -> LoadReport:
