@@ -10,6 +10,8 @@ what they wrote, read back.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,7 @@ from flightmart.streaming import loads as ST
 # Shared, per-session state: one scratch warehouse per source folder.
 
 _BUILDS: dict[tuple[str, str], dict] = {}
+_BUILD_LOCK = threading.RLock()
 
 
 def _source(source_dir: str) -> ParquetSource:
@@ -44,6 +47,7 @@ def _read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 
 
 def _build(spark: SparkSession, source_dir: str) -> dict:
+    """The session's scratch-warehouse record for ``source_dir`` (callers hold the lock)."""
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
     if key not in _BUILDS:
         _BUILDS[key] = {"warehouse": ParquetWarehouse(work_path(spark, "warehouse")), "reports": {}}
@@ -52,22 +56,24 @@ def _build(spark: SparkSession, source_dir: str) -> dict:
 
 def loaded_warehouse(spark: SparkSession, source_dir: str, jobs=L.BUILD_ORDER) -> tuple[ParquetWarehouse, dict]:
     """The session's warehouse for ``source_dir`` with ``jobs`` loaded once each."""
-    build = _build(spark, source_dir)
-    missing = [name for name in L.BUILD_ORDER if name in jobs and name not in build["reports"]]
-    for report in L.build_warehouse(spark, _source(source_dir), build["warehouse"], missing):
-        build["reports"][report.job] = report
-    return build["warehouse"], build["reports"]
+    with _BUILD_LOCK:
+        build = _build(spark, source_dir)
+        missing = [name for name in L.BUILD_ORDER if name in jobs and name not in build["reports"]]
+        for report in L.build_warehouse(spark, _source(source_dir), build["warehouse"], missing):
+            build["reports"][report.job] = report
+        return build["warehouse"], build["reports"]
 
 
 def analysis_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """The per-flight analysis frame, built once per session from the warehouse and staged."""
-    build = _build(spark, source_dir)
-    if "features" not in build:
-        warehouse, _ = loaded_warehouse(spark, source_dir, ("load_dim_airline", "load_dim_airport", "load_fact_flight"))
-        path = work_path(spark, "features")
-        A.delay_features(spark, warehouse).write.parquet(path)
-        build["features"] = path
-    return spark.read.parquet(build["features"])
+    with _BUILD_LOCK:
+        build = _build(spark, source_dir)
+        if "features" not in build:
+            warehouse, _ = loaded_warehouse(spark, source_dir, ("load_dim_airline", "load_dim_airport", "load_fact_flight"))
+            path = work_path(spark, "features")
+            A.delay_features(spark, warehouse).write.parquet(path)
+            build["features"] = path
+        return spark.read.parquet(build["features"])
 
 
 def _model_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -75,10 +81,11 @@ def _model_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _fitted_model(spark: SparkSession, source_dir: str):
-    build = _build(spark, source_dir)
-    if "model" not in build:
-        build["model"] = M.fit_delay_model(_model_rows(spark, source_dir))
-    return build["model"]
+    with _BUILD_LOCK:
+        build = _build(spark, source_dir)
+        if "model" not in build:
+            build["model"] = M.fit_delay_model(_model_rows(spark, source_dir))
+        return build["model"]
 
 
 def _loaded_table(spark: SparkSession, source_dir: str, job: str) -> DataFrame:
