@@ -138,15 +138,9 @@ class JdbcSource:
             lo, hi = self.column_bounds(spark, table, column)
             lower = lo if lower is None else lower
             upper = hi + 1 if upper is None else upper
-        lower, upper, num_partitions = range_bounds(lower, upper, num_partitions)
-        reader = (
-            self._reader(spark)
-            .option("dbtable", table)
-            .option("partitionColumn", column)
-            .option("lowerBound", str(lower))
-            .option("upperBound", str(upper))
-            .option("numPartitions", str(num_partitions))
-        )
+        reader = self._reader(spark).option("dbtable", table)
+        for key, value in range_read_options(column, lower, upper, num_partitions).items():
+            reader = reader.option(key, value)
         return with_declared_types(reader.load(), table)
 
 
@@ -161,6 +155,22 @@ def range_bounds(
     return lower, upper, num_partitions
 
 
+def range_read_options(column: str, lower: int, upper: int, num_partitions: int) -> dict[str, str]:
+    """Options of Spark's JDBC source for reading ``column`` in parallel ranges.
+
+    Bounds are checked for presence, not truth, so 0 is a valid bound.
+    """
+    if lower is None or upper is None or num_partitions is None:
+        raise ValueError("range reads need both bounds and a partition count")
+    lower, upper, num_partitions = range_bounds(lower, upper, num_partitions)
+    return {
+        "partitionColumn": column,
+        "lowerBound": str(lower),
+        "upperBound": str(upper),
+        "numPartitions": str(num_partitions),
+    }
+
+
 def range_predicates(column: str, lower: int, upper: int, num_partitions: int) -> list[str]:
     """WHERE clauses splitting ``column`` into ranges, as a range-split JDBC read does.
 

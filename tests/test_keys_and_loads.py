@@ -153,3 +153,24 @@ def test_flight_log_copies_are_all_loaded(spark, scratch, sf001):
     rows = wh.read(spark, "fact_flight_log")
     assert rows.count() == report.rows_read["flight_log"] == report.rows_loaded
     assert _keys(rows, "flight_log_key") == list(range(1, report.rows_loaded + 1))
+
+
+def test_range_read_options_accept_zero_bounds():
+    from flightmart.sources.tables import range_read_options
+
+    assert range_read_options("booking_id", 0, 10_000_000, 16) == {
+        "partitionColumn": "booking_id",
+        "lowerBound": "0",
+        "upperBound": "10000000",
+        "numPartitions": "16",
+    }
+    with pytest.raises(ValueError):
+        range_read_options("booking_id", 5, 5, 16)
+    with pytest.raises(ValueError):
+        range_read_options("booking_id", None, 5, 16)
+
+
+def test_parquet_range_reads_return_every_row(spark, booking_dir):
+    source = ParquetSource(booking_dir)
+    assert source.read_ranges(spark, "booking", "booking_id", 1, 10, 16).count() == 40
+    assert source.read_ranges(spark, "booking", "booking_id", 0, 10_000_000, 16).count() == 40
