@@ -174,3 +174,30 @@ def test_parquet_range_reads_return_every_row(spark, booking_dir):
     source = ParquetSource(booking_dir)
     assert source.read_ranges(spark, "booking", "booking_id", 1, 10, 16).count() == 40
     assert source.read_ranges(spark, "booking", "booking_id", 0, 10_000_000, 16).count() == 40
+
+
+def test_hot_ids_and_copy_groups_are_spread_over_partitions(spark, scratch):
+    from flightmart.operators.keys import ranked_rows, stored_row_position
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        # Made-up rows: id 7 holds a third of them with distinct values.
+        rows = [(7, f"v{i}") for i in range(3000)] + [(i, "x") for i in range(1000, 7000)]
+        hot = spark.createDataFrame(rows, "id bigint, v string").repartition(4)
+        keyed, n = ranked_rows(hot, "k", ["id"], f"{scratch}/hot")
+        parts = spark.read.parquet(f"{scratch}/hot").where("id = 7").select("_fm_part").distinct().count()
+        assert n == 9000 and parts >= 3
+        sevens = sorted(r["k"] for r in keyed.where("id = 7").collect())
+        assert sevens == list(range(sevens[0], sevens[0] + 3000))
+
+        # Made-up copies: one row stored 3000 times in a file, among 6000 others.
+        copies = [(7, "same")] * 3000 + [(i, "x") for i in range(1000, 7000)]
+        spark.createDataFrame(copies, "id bigint, v string").repartition(4).write.parquet(f"{scratch}/copies_src")
+        stored = spark.read.parquet(f"{scratch}/copies_src")
+        salted = stored.withColumn("_fm_salt", stored_row_position(stored))
+        keyed, n = ranked_rows(salted, "k", ["id"], f"{scratch}/copies", salt="_fm_salt")
+        parts = spark.read.parquet(f"{scratch}/copies").where("id = 7").select("_fm_part").distinct().count()
+        assert n == 9000 and parts >= 3
+        assert sorted(r["k"] for r in keyed.collect()) == list(range(1, 9001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
