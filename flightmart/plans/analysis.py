@@ -52,12 +52,18 @@ class DelayAnalysis:
     evaluation: M.ModelEvaluation
 
 
-def run_delay_analysis(spark: SparkSession, warehouse, staging_path: str) -> DelayAnalysis:
-    """Run the whole analysis. The feature frame is staged once and reused by every output."""
-    built = delay_features(spark, warehouse)
-    features_path = f"{staging_path}/features"
-    built.write.parquet(features_path)
-    features = spark.read.parquet(features_path)
+def run_delay_analysis(
+    spark: SparkSession, warehouse, staging_path: str, features: DataFrame | None = None
+) -> DelayAnalysis:
+    """Run the whole analysis.
+
+    The feature frame is staged once under ``staging_path`` and reused by every
+    output; pass ``features`` to reuse a frame already staged.
+    """
+    if features is None:
+        features_path = f"{staging_path}/features"
+        delay_features(spark, warehouse).write.parquet(features_path)
+        features = spark.read.parquet(features_path)
     by_route = R.delay_by_route(features)
     by_airline = R.delay_by_airline(features)
     return DelayAnalysis(

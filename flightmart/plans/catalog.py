@@ -512,4 +512,5 @@ def flight_load_factor(spark: SparkSession, source_dir: str) -> DataFrame:
 def delay_analysis_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole delay analysis as one long (section, item, value) table."""
     warehouse, _ = loaded_warehouse(spark, source_dir, ("load_dim_airline", "load_dim_airport", "load_fact_flight"))
-    return A.analysis_report(A.run_delay_analysis(spark, warehouse, work_path(spark, "analysis")))
+    features = analysis_features(spark, source_dir)
+    return A.analysis_report(A.run_delay_analysis(spark, warehouse, work_path(spark, "analysis"), features))
