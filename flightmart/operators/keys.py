@@ -7,7 +7,8 @@ value and equal rows are interchangeable), sorts each partition, and stages the
 rows with their partition number and position in a table under the shared
 folder. Reading that table back, per-partition counts (one row per partition,
 so bounded by the partition count) give each partition's offset, which turns
-positions into global ranks. The staging write cuts the lineage, so a lost executor
+positions into global ranks. Inputs counted at no more than ``SMALL_ROWS`` rows
+(dimension tables) skip the staging and are ranked by one ordered window. The staging write cuts the lineage, so a lost executor
 cannot change the order between counting and numbering.
 """
 
@@ -16,12 +17,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.schemas import Column
 
 _PART = "_fm_part"
+# Inputs up to this many rows are ranked in one task (one ordered window).
+SMALL_ROWS = 1_000_000
 _POS = "_fm_pos"
 
 
@@ -32,6 +35,7 @@ def with_row_positions(
     staging_path: str,
     start_after: int = 0,
     salt: str | None = None,
+    small_rows: int = SMALL_ROWS,
 ) -> DataFrame:
     """Add ``name`` = ``start_after`` + the row's rank (1-based) in ascending order.
 
@@ -45,7 +49,7 @@ def with_row_positions(
     The rows are staged at ``staging_path`` (a new folder); the returned frame
     reads from it.
     """
-    return ranked_rows(df, name, order_by, staging_path, start_after, salt)[0]
+    return ranked_rows(df, name, order_by, staging_path, start_after, salt, small_rows)[0]
 
 
 def ranked_rows(
@@ -55,14 +59,27 @@ def ranked_rows(
     staging_path: str,
     start_after: int = 0,
     salt: str | None = None,
+    small_rows: int = SMALL_ROWS,
 ) -> tuple[DataFrame, int]:
-    """``with_row_positions`` plus the number of rows ranked."""
+    """``with_row_positions`` plus the number of rows ranked.
+
+    Inputs of at most ``small_rows`` rows (counted first) are ranked by one
+    ordered window in a single task, which their counted size makes safe;
+    larger inputs take the range-partitioned, staged path.
+    """
     spark = df.sparkSession
     columns = [c for c in df.columns if c != salt]
     sort_names = list(order_by) + [c for c in columns if c not in order_by]
     if salt:
         sort_names.append(salt)
     sort_cols = [F.col(f"`{c}`").asc_nulls_first() for c in sort_names]
+    n = df.count()
+    if n <= small_rows:
+        ranked = df.select(
+            (F.lit(start_after).cast("bigint") + F.row_number().over(Window.orderBy(*sort_cols))).alias(name),
+            *[F.col(f"`{c}`") for c in columns],
+        )
+        return ranked, n
     staged_rows = (
         df.repartitionByRange(*sort_cols)
         .sortWithinPartitions(*sort_cols)
@@ -85,9 +102,9 @@ def ranked_rows(
     )
     offsets: dict[int, int] = {}
     total = 0
-    for part, n in counts:
+    for part, rows in counts:
         offsets[part] = total
-        total += n
+        total += rows
     offset = F.lit(0).cast("bigint")
     if offsets:
         offset = F.element_at(
@@ -124,6 +141,7 @@ def with_surrogate_key(
     staging_path: str,
     start_after: int = 0,
     salt: str | None = None,
+    small_rows: int = SMALL_ROWS,
 ) -> DataFrame:
     """Add a dense 64-bit surrogate key following the natural order.
 
@@ -131,7 +149,7 @@ def with_surrogate_key(
     pass the target's largest existing key as ``start_after`` so appends
     continue the sequence.
     """
-    return with_row_positions(df, key, order_by, staging_path, start_after, salt)
+    return with_row_positions(df, key, order_by, staging_path, start_after, salt, small_rows)
 
 
 def conform_schema(df: DataFrame, columns: Sequence[Column]) -> DataFrame:
