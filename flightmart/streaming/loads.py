@@ -9,21 +9,22 @@ of adding to it, so every input row lands exactly once however often the job
 restarts. Late rows are loaded like any other (no watermark drops them), and
 repeated input rows are kept.
 
-Keys are distinct and positive but not dense: a batch numbers its rows after
-the largest key written so far, leaving gaps between partitions of a batch.
+Keys continue after the largest key written so far, numbered within each
+batch in natural-id order. A batch replayed after a stop gets fresh keys above
+every key present, so keys stay distinct (the replaced attempt's keys are gone).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from flightmart.operators import transforms as T
-from flightmart.operators.keys import conform_schema
+from flightmart.operators.keys import conform_schema, ranked_rows
 from flightmart.schemas import WAREHOUSE_TABLES, source_schema
+from flightmart.session import remove_own_folder, work_path
 from flightmart.sources.tables import with_declared_types
 from flightmart.sources.warehouse import declared_select
 
@@ -65,16 +66,17 @@ class BatchWriter:
         if self.last_key is None:
             self.last_key = self.warehouse.max_key(spark, self.target, self.spec.key)
         rows = conform_schema(self.transform(batch), self.spec.value_columns)
-        keyed = rows.select(
-            (F.lit(self.last_key + 1) + F.monotonically_increasing_id()).alias(self.spec.key), *rows.columns
-        )
-        top = Observation(f"max_key_{batch_id}")
-        observed = declared_select(keyed, self.target).observe(top, F.max(self.spec.key).alias("max_key"))
-        written = self.warehouse.replace_batch(
-            observed, self.target, {"load_run": self.run_name, "load_batch": batch_id}
-        )
-        if written:
-            self.last_key = max(self.last_key, int(top.get["max_key"]))
+        staging = work_path(spark, "stream_staging")
+        try:
+            keyed, n = ranked_rows(rows, self.spec.key, self.spec.order_by, staging, self.last_key)
+            if n:
+                self.warehouse.replace_batch(
+                    declared_select(keyed, self.target), self.target,
+                    {"load_run": self.run_name, "load_batch": batch_id},
+                )
+                self.last_key += n
+        finally:
+            remove_own_folder(spark, staging)
 
 
 def start_stream_load(
