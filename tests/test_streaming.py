@@ -32,7 +32,12 @@ def test_booking_stream_survives_restarts_and_a_replayed_batch(spark, scratch):
     _write_file(spark, str(folder), [(i, 1, 1, "1A", None) for i in range(0, 10)], "batch0")
     _write_file(spark, str(folder), [(i, 1, 1, "1A", None) for i in [25, 3_000, 11, 12]], "batch1")
     _run(spark, str(folder), wh, checkpoint)
-    assert sorted(r[0] for r in wh.read(spark, "fact_booking").select("booking_id").collect()) == sorted(list(range(10)) + [11, 12, 25, 3000])
+    first = wh.read(spark, "fact_booking").collect()
+    assert sorted(r["booking_id"] for r in first) == sorted(list(range(10)) + [11, 12, 25, 3000])
+    # Two micro-batches (one file each), numbered densely, each in booking_id order.
+    assert sorted(r["booking_key"] for r in first) == list(range(1, 15))
+    batch0 = sorted((r["booking_key"], r["booking_id"]) for r in first if r["booking_key"] <= 10)
+    assert [b for _, b in batch0] == list(range(10))
 
     _run(spark, str(folder), wh, checkpoint)
     assert wh.read(spark, "fact_booking").count() == 14
