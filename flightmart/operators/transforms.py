@@ -212,6 +212,13 @@ def prefix_columns(df: DataFrame, prefix: str) -> DataFrame:
     return df.toDF(*[f"{prefix}{c}" for c in df.columns])
 
 
-def preview_rows(df: DataFrame, n: int = 5) -> DataFrame:
-    """A preview of ``n`` rows; which rows is open (no sort, so no shuffle)."""
+def preview_rows(df: DataFrame, n: int = 5, order_by=None) -> DataFrame:
+    """A preview of ``n`` rows.
+
+    Without ``order_by`` which rows is open and nothing is sorted or shuffled;
+    with it the preview repeats (the first ``n`` rows in that order, planned as
+    a top-k rather than a full sort).
+    """
+    if order_by:
+        return df.orderBy(*([order_by] if isinstance(order_by, str) else order_by)).limit(n)
     return df.limit(n)

@@ -113,3 +113,9 @@ def test_declared_types_read_case_insensitively(spark):
     df = spark.createDataFrame([(1, "A", "Air", 2)], "AIRLINE_ID int, IATA string, AirlineName string, base_airport int")
     out = with_declared_types(df, "airline")
     assert out.dtypes == [("airline_id", "bigint"), ("iata", "string"), ("airlinename", "string"), ("base_airport", "bigint")]
+
+
+def test_ordered_preview_repeats(spark):
+    df = spark.createDataFrame([(i,) for i in range(100, 0, -1)], "id bigint").repartition(4)
+    assert [r[0] for r in T.preview_rows(df, 5, "id").collect()] == [1, 2, 3, 4, 5]
+    assert T.preview_rows(df, 5).count() == 5
