@@ -20,6 +20,7 @@ from flightmart.functions.cleanup import round_coordinate, trim_spaces
 from flightmart.operators import enrich as E
 from flightmart.operators import keys as K
 from flightmart.operators import model as M
+from flightmart.operators import quality as Q
 from flightmart.operators import reports as R
 from flightmart.operators import transforms as T
 from flightmart.plans import analysis as A
@@ -509,6 +510,12 @@ def flight_load_factor(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.flight_load_factor(*tables)
 
 
+def referential_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows whose reference to another source table is absent, per documented relation."""
+    names = {t for rel in Q.RELATIONS for t in (rel[0], rel[2])}
+    return Q.referential_integrity_report({t: _read(spark, source_dir, t) for t in names})
+
+
 def delay_analysis_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole delay analysis as one long (section, item, value) table."""
     warehouse, _ = loaded_warehouse(spark, source_dir, ("load_dim_airline", "load_dim_airport", "load_fact_flight"))
