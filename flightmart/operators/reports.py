@@ -221,3 +221,28 @@ def flight_load_factor(booking: DataFrame, flight: DataFrame, airplane: DataFram
             "load_factor"
         ),
     )
+
+
+def route_on_time_rate(features: DataFrame) -> DataFrame:
+    """Per route: rows with a known delay, and the share of them arriving within 15 minutes.
+
+    Rows without a route are left out; a route whose delays are all unknown
+    has 0 timed rows and a NULL share.
+    """
+    known = F.col(DELAY).isNotNull()
+    on_time = known & (F.col(DELAY) <= F.lit(15))
+    return (
+        features.where(F.col("route").isNotNull())
+        .groupBy("route")
+        .agg(
+            F.count(F.when(known, F.lit(1))).cast("bigint").alias("timed_rows"),
+            F.count(F.when(on_time, F.lit(1))).cast("bigint").alias("on_time_rows"),
+        )
+        .select(
+            "route",
+            "timed_rows",
+            F.try_divide(F.col("on_time_rows").cast("double"), F.col("timed_rows").cast("double")).alias(
+                "on_time_share"
+            ),
+        )
+    )

@@ -504,6 +504,11 @@ def delay_by_origin_airport(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.delay_by_origin_airport(analysis_features(spark, source_dir))
 
 
+def route_on_time_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of flights per route arriving within 15 minutes of schedule."""
+    return R.route_on_time_rate(analysis_features(spark, source_dir))
+
+
 def flight_load_factor(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bookings per flight against the airplane's capacity."""
     tables = [_read(spark, source_dir, t) for t in ("booking", "flight", "airplane")]
