@@ -7,9 +7,11 @@ value and equal rows are interchangeable), sorts each partition, and stages the
 rows with their partition number and position in a table under the shared
 folder. Reading that table back, per-partition counts (one row per partition,
 so bounded by the partition count) give each partition's offset, which turns
-positions into global ranks. Inputs counted at no more than ``SMALL_ROWS`` rows
-(dimension tables) skip the staging and are ranked by one ordered window. The staging write cuts the lineage, so a lost executor
-cannot change the order between counting and numbering.
+positions into global ranks. The staging write cuts the lineage, so a lost
+executor cannot change the order between counting and numbering.
+
+Inputs counted at no more than ``SMALL_ROWS`` rows (dimension tables) skip the
+staging and are ranked by one ordered window; their count bounds that task.
 """
 
 from __future__ import annotations
@@ -23,9 +25,9 @@ from pyspark.sql import functions as F
 from flightmart.schemas import Column
 
 _PART = "_fm_part"
+_POS = "_fm_pos"
 # Inputs up to this many rows are ranked in one task (one ordered window).
 SMALL_ROWS = 1_000_000
-_POS = "_fm_pos"
 
 
 def with_row_positions(
@@ -41,13 +43,14 @@ def with_row_positions(
 
     Rows are ordered by ``order_by`` and then by all other columns (NULLs
     first); rows equal in every column take consecutive ranks in either order.
-    ``salt`` names an optional column, deterministic per stored row (such as a
-    scan position), that spreads a large group of identical rows over several
+    ``salt`` names an optional column, deterministic per stored row (see
+    ``stored_row_position``), that spreads a large group of identical rows over several
     partitions; it is dropped from the result. Ranks cover
     ``start_after + 1 .. start_after + n`` with no gaps, whatever the partitioning.
 
-    The rows are staged at ``staging_path`` (a new folder); the returned frame
-    reads from it.
+    Inputs over ``small_rows`` rows are staged at ``staging_path`` (a new
+    folder) and the returned frame reads from it; smaller ones are ranked by one
+    ordered window and nothing is staged.
     """
     return ranked_rows(df, name, order_by, staging_path, start_after, salt, small_rows)[0]
 
