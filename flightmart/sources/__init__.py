@@ -13,6 +13,7 @@ from flightmart.sources.tables import (
     count_rows,
     missing_columns,
     range_predicates,
+    range_read_options,
     require_columns,
     source_schema_check,
     with_declared_types,
@@ -32,6 +33,7 @@ __all__ = [
     "publish_kafka",
     "publish_text",
     "range_predicates",
+    "range_read_options",
     "read_published_text",
     "require_columns",
     "source_schema_check",
