@@ -16,6 +16,7 @@ chunks are skipped and an unfinished chunk's batch is replaced as a whole.
 from __future__ import annotations
 
 import datetime as _dt
+import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
@@ -32,6 +33,7 @@ from flightmart.sources.tables import check_columns, count_rows, require_columns
 from flightmart.sources.warehouse import declared_select
 
 LEDGER_TABLE = "_load_ledger"
+_LEDGER_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -135,8 +137,7 @@ def run_load(
     run_id = run_id or new_run_id()
     frames, rows_read = _read_sources(spark, source, job.sources)
     rows = job.transform(*frames)
-    spec = WAREHOUSE_TABLES[job.target]
-    start_after = warehouse.max_key(spark, job.target, spec.key)
+    start_after = next_key(spark, warehouse, job.target)
     staging_root = work_path(spark, "staging")
     try:
         keyed, n = _keyed_rows(
@@ -145,6 +146,7 @@ def run_load(
         loaded = warehouse.append(keyed, job.target, {"load_run": run_id, "load_batch": 0}) if n else 0
     finally:
         remove_own_folder(spark, staging_root)
+    record_load(spark, warehouse, job.target, run_id, None, loaded, start_after + loaded)
     return LoadReport(job.name, job.target, rows_read, loaded, run_id)
 
 
@@ -158,27 +160,59 @@ def booking_chunks(start: int, stop: int, step: int) -> list[tuple[int, int]]:
     return [(s, s + step) for s in range(start, stop, step)]
 
 
+LEDGER_SCHEMA = (
+    "target string, load_run string, chunk_start bigint, chunk_end bigint, rows_loaded bigint, "
+    "max_key bigint, finished_at timestamp_ntz"
+)
+
+
 def finished_chunks(spark: SparkSession, warehouse, target: str, run_id: str) -> dict[int, ChunkReport]:
     """Chunks of ``run_id`` recorded as finished in the ledger (one small row each)."""
     if not warehouse.exists(spark, LEDGER_TABLE):
         return {}
     rows = (
         warehouse.load(spark, LEDGER_TABLE)
-        .where((F.col("target") == target) & (F.col("load_run") == run_id))
+        .where((F.col("target") == target) & (F.col("load_run") == run_id) & F.col("chunk_start").isNotNull())
         .select("chunk_start", "chunk_end", "rows_loaded")
         .collect()
     )
     return {r["chunk_start"]: ChunkReport(r["chunk_start"], r["chunk_end"], r["rows_loaded"]) for r in rows}
 
 
-def record_chunk(spark: SparkSession, warehouse, target: str, run_id: str, chunk: ChunkReport) -> None:
-    """Append one finished chunk to the ledger."""
+def record_load(
+    spark: SparkSession, warehouse, target: str, run_id: str, chunk: ChunkReport | None, rows: int, max_key: int
+) -> None:
+    """Append one finished load (or chunk) to the ledger, with the largest key it leaves.
+
+    Appends are serialised: concurrent loads share the ledger folder, and two
+    jobs appending to one folder at once would share the committer's temporary
+    folder.
+    """
     row = spark.createDataFrame(
-        [(target, run_id, chunk.chunk_start, chunk.chunk_end, chunk.rows_loaded, _dt.datetime.now())],
-        "target string, load_run string, chunk_start bigint, chunk_end bigint, rows_loaded bigint, "
-        "finished_at timestamp_ntz",
+        [(
+            target, run_id, chunk.chunk_start if chunk else None, chunk.chunk_end if chunk else None,
+            rows, max_key, _dt.datetime.now(),
+        )],
+        LEDGER_SCHEMA,
     )
-    warehouse.append(row, LEDGER_TABLE)
+    with _LEDGER_LOCK:
+        warehouse.append(row, LEDGER_TABLE)
+
+
+def next_key(spark: SparkSession, warehouse, target: str) -> int:
+    """The largest key in ``target``: the ledger's figure, checked above it in the table.
+
+    The ledger gives the largest key of earlier loads; the table is then read
+    only for keys above it (row-group statistics skip older files), which also
+    finds keys written by a load that stopped before recording itself.
+    """
+    floor = 0
+    if warehouse.exists(spark, LEDGER_TABLE):
+        value = (
+            warehouse.load(spark, LEDGER_TABLE).where(F.col("target") == target).agg(F.max("max_key")).first()[0]
+        )
+        floor = int(value or 0)
+    return warehouse.max_key(spark, target, WAREHOUSE_TABLES[target].key, above=floor)
 
 
 def load_fact_booking_chunked(
@@ -208,7 +242,6 @@ def load_fact_booking_chunked(
         raise ValueError("resuming needs the run_id of the stopped load")
     run_id = run_id or new_run_id()
     (booking,), rows_read = _read_sources(spark, source, ("booking",))
-    spec = WAREHOUSE_TABLES["fact_booking"]
     chunks = booking_chunks(start, stop, step)
     done = finished_chunks(spark, warehouse, "fact_booking", run_id) if resume else {}
     todo = [(lo, hi) for lo, hi in chunks if lo not in done]
@@ -216,14 +249,17 @@ def load_fact_booking_chunked(
     staging_root = work_path(spark, "staging")
     try:
         if todo:
-            keyed, counts = _keyed_chunks(spark, warehouse, booking, todo, start, step, f"{staging_root}/fact_booking")
+            first_key = next_key(spark, warehouse, "fact_booking")
+            keyed, counts = _keyed_chunks(spark, booking, todo, start, step, first_key, f"{staging_root}/fact_booking")
+            written = 0
             for lo, hi in todo:
                 loaded = 0
                 if counts.get(lo):
                     rows = keyed.where((F.col("booking_id") >= lo) & (F.col("booking_id") < hi))
                     loaded = warehouse.replace_batch(rows, "fact_booking", {"load_run": run_id, "load_batch": lo})
+                written += counts.get(lo, 0)
                 reports[lo] = ChunkReport(lo, hi, loaded)
-                record_chunk(spark, warehouse, "fact_booking", run_id, reports[lo])
+                record_load(spark, warehouse, "fact_booking", run_id, reports[lo], loaded, first_key + written)
     finally:
         remove_own_folder(spark, staging_root)
     ordered = [reports[lo] for lo, _ in chunks]
@@ -231,15 +267,13 @@ def load_fact_booking_chunked(
 
 
 def _keyed_chunks(
-    spark: SparkSession, warehouse, booking: DataFrame, todo, start: int, step: int, staging: str
+    spark: SparkSession, booking: DataFrame, todo, start: int, step: int, first_key: int, staging: str
 ) -> tuple[DataFrame, dict[int, int]]:
-    """Bookings of the ``todo`` chunks with keys after the target's largest, and rows per chunk."""
-    spec = WAREHOUSE_TABLES["fact_booking"]
+    """Bookings of the ``todo`` chunks with keys after ``first_key``, and rows per chunk."""
     lo, hi = min(c[0] for c in todo), max(c[1] for c in todo)
     chunk_start = F.lit(start) + F.floor((F.col("booking_id") - F.lit(start)) / F.lit(step)).cast("bigint") * F.lit(step)
     rows = T.booking_range(booking, lo, hi).where(chunk_start.isin([c[0] for c in todo]))
-    next_key = warehouse.max_key(spark, "fact_booking", spec.key)
-    keyed, n = _keyed_rows(spark, rows, "fact_booking", next_key, staging, False)
+    keyed, n = _keyed_rows(spark, rows, "fact_booking", first_key, staging, False)
     counts: dict[int, int] = {}
     if n:
         # One row per chunk: bounded by the number of chunks.

@@ -61,12 +61,17 @@ class ParquetWarehouse:
             return declared_select(self.load(spark, table), table)
         return self.load(spark, table)
 
-    def max_key(self, spark: SparkSession, table: str, key: str) -> int:
-        """The largest surrogate key stored, 0 for a missing or empty table."""
+    def max_key(self, spark: SparkSession, table: str, key: str, above: int = 0) -> int:
+        """The largest surrogate key stored (0 for a missing or empty table), at least ``above``.
+
+        Only rows with keys over ``above`` are read: the filter reaches the
+        Parquet scan, whose row-group statistics skip every older file when
+        ``above`` is the largest key of earlier loads.
+        """
         if not self.exists(spark, table):
-            return 0
-        value = self.load(spark, table).agg(F.max(key)).first()[0]
-        return int(value or 0)
+            return above
+        value = self.load(spark, table).where(F.col(key) > F.lit(above)).agg(F.max(key)).first()[0]
+        return max(above, int(value or 0))
 
     def append(self, df: DataFrame, table: str, partition_values: dict | None = None) -> int:
         """Append rows by column name; create the table when missing. Returns rows written."""
@@ -153,12 +158,12 @@ class JdbcWarehouse:
         except Exception:
             return False
 
-    def max_key(self, spark: SparkSession, table: str, key: str) -> int:
+    def max_key(self, spark: SparkSession, table: str, key: str, above: int = 0) -> int:
         if not self.exists(spark, table):
-            return 0
-        query = f"(SELECT MAX({key}) AS k FROM {table}) maxkey"
+            return above
+        query = f"(SELECT MAX({key}) AS k FROM {table} WHERE {key} > {int(above)}) maxkey"
         value = spark.read.jdbc(self.url, query, properties=self._props()).first()[0]
-        return int(value or 0)
+        return max(above, int(value or 0))
 
     def append(self, df: DataFrame, table: str, partition_values: dict | None = None) -> int:
         spec = WAREHOUSE_TABLES.get(table)

@@ -203,3 +203,18 @@ def test_hot_ids_and_copy_groups_are_spread_over_partitions(spark, scratch):
         assert sorted(r["k"] for r in keyed.collect()) == list(range(1, 9001))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_next_key_uses_the_ledger_and_still_sees_unrecorded_rows(spark, scratch, sf001):
+    wh = ParquetWarehouse(f"{scratch}/wh")
+    report = L.run_load(spark, "load_dim_employee", ParquetSource(sf001), wh)
+    assert L.next_key(spark, wh, "dim_employee") == report.rows_loaded
+    # Rows appended without a ledger entry, as by a load stopped before recording itself.
+    extra = wh.read(spark, "dim_employee").limit(2).withColumn("employee_key", F.col("employee_key") + 1000)
+    wh.append(extra, "dim_employee")
+    top = wh.read(spark, "dim_employee").agg(F.max("employee_key")).first()[0]
+    assert L.next_key(spark, wh, "dim_employee") == top
+    second = L.run_load(spark, "load_dim_employee", ParquetSource(sf001), wh)
+    keys = [r[0] for r in wh.read(spark, "dim_employee").select("employee_key").collect()]
+    assert len(keys) == len(set(keys)) == 2 * report.rows_loaded + 2
+    assert min(k for k in keys if k > top) == top + 1 and second.rows_loaded == report.rows_loaded
