@@ -22,11 +22,14 @@ def test_messages_keep_null_fields_and_unicode(spark, scratch):
         "airline_id bigint, iata string, airlinename string, base_airport bigint",
     )
     messages = S.json_messages(airline, S.AIRLINE_TOPIC)
-    parsed = sorted((r["topic"], json.loads(r["value"])) for r in messages.collect())
+    parsed = sorted(((r["topic"], json.loads(r["value"])) for r in messages.collect()), key=lambda m: m[1]["airline_id"])
     assert parsed[0] == ("airline-dimension", {"airline_id": 1, "iata": "XA", "airlinename": " Ñandú  Air\t", "base_airport": None})
     assert parsed[1][1] == {"airline_id": 2, "iata": None, "airlinename": "Plain", "base_airport": 7}
 
     folder = f"{scratch}/messages"
     S.publish_text(messages, folder)
-    back = sorted((r["topic"], json.loads(r["value"])) for r in S.read_published_text(spark, folder).collect())
+    back = sorted(
+        ((r["topic"], json.loads(r["value"])) for r in S.read_published_text(spark, folder).collect()),
+        key=lambda m: m[1]["airline_id"],
+    )
     assert back == parsed
