@@ -28,3 +28,28 @@ def test_check_build_and_analyze(spark, sf001, scratch, capsys):
 
     with pytest.raises(Exception):
         main(["analyze", "--warehouse", f"{scratch}/dwh", "--output", f"{scratch}/report"])
+
+
+def test_load_resume_and_stream_commands(spark, sf001, scratch, capsys):
+    assert main(["load", "load_dim_employee", "--source", sf001, "--warehouse", f"{scratch}/dwh"]) == 0
+    report = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert report["target"] == "dim_employee" and report["rows_loaded"] == report["rows_read"]["employee"]
+
+    args = ["--source", sf001, "--warehouse", f"{scratch}/dwh", "--start", "54000000", "--stop", "58000000", "--step", "1000000"]
+    assert main(["load", "load_fact_booking_chunked", *args]) == 0
+    first = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert len(first["chunks"]) == 4
+    assert main(["resume-bookings", "--run-id", first["run_id"], *args]) == 0
+    again = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert again["chunks"] == first["chunks"]
+    booking_rows = spark.read.parquet(f"{sf001}/booking.parquet").count()
+    assert spark.read.parquet(f"{scratch}/dwh/fact_booking").count() == booking_rows == first["rows_loaded"]
+
+    stream_args = [
+        "stream", "flight-log", "--source-folder", sf001, "--file-glob", "flight_log.parquet",
+        "--warehouse", f"{scratch}/stream_dwh", "--checkpoint", f"{scratch}/chk",
+    ]
+    assert main(stream_args) == 0
+    assert spark.read.parquet(f"{scratch}/stream_dwh/fact_flight_log").count() == spark.read.parquet(
+        f"{sf001}/flight_log.parquet"
+    ).count()
