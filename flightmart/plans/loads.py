@@ -7,10 +7,15 @@ anything is written), numbers them with dense surrogate keys continuing after
 the target's largest key, and appends them. Loads report rows read per source
 table and rows written. Rerunning a load appends the rows again.
 
+Every finished load (and every booking chunk) is recorded in a small ledger
+table in the warehouse with its row count and the largest key it leaves; the
+next load reads the target only for keys above that figure.
+
 Bookings load in consecutive ``booking_id`` chunks, one write per chunk. Each
 chunk is written as its own batch partition of ``fact_booking`` and recorded
-in a ledger when it completes, so a stopped load can be resumed: finished
+in the ledger when it completes, so a stopped load can be resumed: finished
 chunks are skipped and an unfinished chunk's batch is replaced as a whole.
+Independent loads run concurrently: the dimensions together, then the facts.
 """
 
 from __future__ import annotations
