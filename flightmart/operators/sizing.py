@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that joins broadcast. Dimension rows are a few hundred
-# bytes wide, so this bounds a broadcast at a few hundred megabytes.
-BROADCAST_MAX_ROWS = 1_000_000
+# Largest side, in rows, that joins broadcast. The broadcast sides here are
+# reference tables (about 10,000 airports and timetables, a few hundred airlines
+# and airplane types) of rows a few hundred bytes wide, so this bound keeps a
+# broadcast under about 50 MB per executor while leaving them ample room.
+BROADCAST_MAX_ROWS = 200_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
