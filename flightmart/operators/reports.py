@@ -246,3 +246,17 @@ def route_on_time_rate(features: DataFrame) -> DataFrame:
             ),
         )
     )
+
+
+def delay_by_route_month(features: DataFrame) -> DataFrame:
+    """Mean delay per route and departure month (first day of the month), in that order.
+
+    Rows without a route or a departure are left out; a group whose delays are
+    all unknown has a NULL mean.
+    """
+    month = F.trunc(F.col("departure").cast("date"), "month").alias("month")
+    return (
+        features.where(F.col("route").isNotNull() & F.col("departure").isNotNull())
+        .groupBy("route", month)
+        .agg(F.count(F.lit(1)).cast("bigint").alias("rows"), F.avg(DELAY).cast("double").alias(MEAN))
+    )

@@ -504,6 +504,11 @@ def delay_by_origin_airport(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.delay_by_origin_airport(analysis_features(spark, source_dir))
 
 
+def delay_by_route_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean delay per route and departure month."""
+    return R.delay_by_route_month(analysis_features(spark, source_dir))
+
+
 def route_on_time_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of flights per route arriving within 15 minutes of schedule."""
     return R.route_on_time_rate(analysis_features(spark, source_dir))
