@@ -192,3 +192,23 @@ def test_fit_on_the_tables_matches_the_exact_minimiser(spark, sf01):
     got = dict(catalog.delay_model_fit(spark, sf01).collect())
     names = [*M.FEATURES, "intercept"]
     assert np.allclose([got[n] for n in names], expected, rtol=1e-2, atol=1e-6)
+
+
+def test_route_month_means_split_at_month_boundaries(spark):
+    import datetime as dt
+
+    # Made-up flights around a month boundary, one without departure.
+    rows = [
+        ("A-B", dt.datetime(2025, 1, 31, 23, 59), 10.0),
+        ("A-B", dt.datetime(2025, 2, 1, 0, 0), 20.0),
+        ("A-B", dt.datetime(2025, 2, 14, 8, 0), None),
+        ("A-B", None, 99.0),
+        ("B-A", dt.datetime(2025, 2, 2, 8, 0), None),
+    ]
+    df = spark.createDataFrame(rows, "route string, departure timestamp_ntz, delay_minutes double")
+    out = {(r["route"], r["month"]): (r["rows"], r["avg_delay_minutes"]) for r in R.delay_by_route_month(df).collect()}
+    assert out == {
+        ("A-B", dt.date(2025, 1, 1)): (1, 10.0),
+        ("A-B", dt.date(2025, 2, 1)): (2, 20.0),
+        ("B-A", dt.date(2025, 2, 1)): (1, None),
+    }
