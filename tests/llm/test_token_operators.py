@@ -110,8 +110,11 @@ def test_packing_places_every_token_once(corpus, tokenizer, expected):
         parts = sorted(documents[doc_id], key=lambda r: r.piece)
         assert [r.piece for r in parts] == list(range(len(parts))) and sum(r.length for r in parts) == len(ids) + 1
         assert all(r.length == 256 for r in parts[1:])
-    total = sum(r.length for r in rows)
-    assert len(sequences) <= 1.02 * total / 256 + 1
+    space: list[int] = []  # first fit, longest first, by trying every sequence
+    for length in sorted((r.length for r in rows), reverse=True):
+        at = next((i for i, free in enumerate(space) if free >= length), len(space))
+        space[at:at + 1] = [(space[at] if at < len(space) else 256) - length]
+    assert len(sequences) <= len(space)
 
 
 def test_packing_an_empty_table(no_documents, tokenizer):
