@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightmart.llm.staging import staged
-from flightmart.llm.tokens import encode_tokens
+from flightmart.llm.tokens import encode_tokens, smallest_id_type
 
 #: Longest code in bits, enough for vocabularies of up to 2**MAX_BITS ids.
 MAX_BITS = 18
@@ -115,13 +115,12 @@ def decode_block(payload: bytes, offsets: np.ndarray, n_ids: int, table: tuple[n
     return out.T.reshape(-1)[:n_ids]
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_ids(batches: Iterator[pa.RecordBatch], dtype: str) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, dtype=np.int64)
     for batch in batches:
-        for ids in batch["ids"].to_pylist():
-            counts = np.bincount(np.frombuffer(ids, dtype="<u4"), minlength=len(total))
-            counts[: len(total)] += total
-            total = counts
+        counts = np.bincount(np.frombuffer(b"".join(batch["ids"].to_pylist()), dtype), minlength=len(total))
+        counts[: len(total)] += total
+        total = counts
     used = np.flatnonzero(total)
     yield pa.record_batch({"id": used.astype(np.int64), "n": total[used]})
 
@@ -134,13 +133,15 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     of the vocabulary's ids reach the driver.
     """
     spark = documents.sparkSession
-    encoded = staged(documents.select("doc_id", encode_tokens(F.col("text"), tokenizer, end_id).alias("ids")), "token-ids")
-    counted = encoded.select("ids").mapInArrow(_count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
+    dtype = smallest_id_type(tokenizer)
+    ids = encode_tokens(F.col("text"), tokenizer, end_id, dtype)
+    encoded = staged(documents.select("doc_id", ids.alias("ids")), "token-ids")
+    counted = encoded.select("ids").mapInArrow(lambda batches: _count_ids(batches, dtype), "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
     counts = np.zeros(max((r.id for r in counted), default=0) + 1, dtype=np.int64)
     for row in counted:
         counts[row.id] = row.n
     lengths = code_lengths(counts)
-    codes = canonical_codes(lengths)
+    codes, width = canonical_codes(lengths), np.dtype(dtype).itemsize
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -148,8 +149,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
         part, block, before, held, size = TaskContext.get().partitionId(), 0, 0, [], 0
 
         def closed() -> pa.RecordBatch:
-            n_tokens = np.array([len(ids) // 4 for _, ids in held], dtype="<u4")
-            ids = np.frombuffer(b"".join(ids for _, ids in held), dtype="<u4")
+            n_tokens = np.array([len(ids) // width for _, ids in held], dtype="<u4")
+            ids = np.frombuffer(b"".join(ids for _, ids in held), dtype)
             payload, offsets = encode_block(ids, codes, lengths)
             known = np.array([d is not None for d, _ in held], dtype=bool)
             doc_ids = np.array([d or 0 for d, _ in held], dtype="<i8")
@@ -161,7 +162,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
         for batch in batches:
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist()):
                 held.append((doc_id, ids))
-                size += len(ids) // 4
+                size += len(ids) // width
                 if size >= BLOCK_IDS:
                     yield closed()
                     block, before, held, size = block + 1, before + size, [], 0

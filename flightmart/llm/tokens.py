@@ -38,11 +38,12 @@ class TextEncoder:
     """Encodes texts exactly as the tokenizer library does, without added ids.
 
     With ``lengths_only`` it keeps the number of ids of a piece, else the ids as
-    little-endian unsigned 32-bit integers.
+    bytes of the numpy type ``dtype``.
     """
 
-    def __init__(self, path: str, lengths_only: bool = False):
+    def __init__(self, path: str, lengths_only: bool = False, dtype: str = "<u4"):
         self._lengths_only = lengths_only
+        self._dtype = np.dtype(dtype)
         self._memo: dict[str, int | bytes] = {}
         if path.endswith(".model"):
             import sentencepiece
@@ -74,22 +75,23 @@ class TextEncoder:
 
     def _whole(self, texts: list[str]) -> list[int | bytes]:
         encoded = self._encode_whole(texts)
-        return list(map(len, encoded)) if self._lengths_only else [np.array(ids, dtype="<u4").tobytes() for ids in encoded]
+        return list(map(len, encoded)) if self._lengths_only else [np.array(ids, self._dtype).tobytes() for ids in encoded]
 
     def _learn(self, pieces: set[str]) -> None:
         """Remember new pieces. Keys lack the space that stands before all but a text's first piece."""
         plain = [p for p in pieces if " " not in p and p[0] != "\0"]
         if plain:
             # One call for all: each piece starts at the one token that begins with its space.
-            ids = np.array(self._encode_whole([" " + " ".join(plain)])[0], dtype="<u4")
+            ids = np.array(self._encode_whole([" " + " ".join(plain)])[0], self._dtype)
             starts = np.flatnonzero(self._starts_word[ids])
             if len(starts) == len(plain):
                 ends = np.append(starts[1:], len(ids))
                 if self._lengths_only:
                     self._memo.update(zip(plain, (ends - starts).tolist()))
                 else:
-                    data = ids.tobytes()
-                    self._memo.update((p, data[4 * a : 4 * b]) for p, a, b in zip(plain, starts.tolist(), ends.tolist()))
+                    data, size = ids.tobytes(), self._dtype.itemsize
+                    bounds = zip(plain, (starts * size).tolist(), (ends * size).tolist())
+                    self._memo.update((p, data[a:b]) for p, a, b in bounds)
         rest = [p for p in pieces if p not in self._memo]
         self._memo.update(zip(rest, self._whole([p[1:] if p[0] == "\0" else " " + p for p in rest])))
 
@@ -130,8 +132,8 @@ def _counter(path: str) -> TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def _id_encoder(path: str) -> TextEncoder:
-    return TextEncoder(path)
+def _id_encoder(path: str, dtype: str) -> TextEncoder:
+    return TextEncoder(path, dtype=dtype)
 
 
 def count_tokens(text: Column, tokenizer: str) -> Column:
@@ -144,16 +146,29 @@ def count_tokens(text: Column, tokenizer: str) -> Column:
     return counted.asNondeterministic()(text)
 
 
-def encode_tokens(text: Column, tokenizer: str, end_id: int | None = None) -> Column:
-    """The token ids of each text as little-endian unsigned 32-bit integers, ``end_id`` appended if given.
+def smallest_id_type(tokenizer: str) -> str:
+    """The narrowest little-endian numpy type that holds every id of a tokenizer."""
+    if tokenizer.endswith(".model"):
+        import sentencepiece
+
+        size = sentencepiece.SentencePieceProcessor(model_file=tokenizer).get_piece_size()
+    else:
+        from tokenizers import Tokenizer
+
+        size = Tokenizer.from_file(tokenizer).get_vocab_size()
+    return "<u2" if size <= 1 << 16 else "<u4"
+
+
+def encode_tokens(text: Column, tokenizer: str, end_id: int | None = None, dtype: str = "<u4") -> Column:
+    """The token ids of each text as bytes of the numpy type ``dtype``, ``end_id`` appended if given.
 
     A null text has no ids of its own.
     """
-    end = b"" if end_id is None else end_id.to_bytes(4, "little")
+    end = b"" if end_id is None else np.array([end_id], dtype).tobytes()
 
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
-        return pa.array([b"".join(p) + end for p in _id_encoder(tokenizer).pieces(_plain(texts))], pa.binary())
+        return pa.array([b"".join(p) + end for p in _id_encoder(tokenizer, dtype).pieces(_plain(texts))], pa.binary())
 
     return encoded.asNondeterministic()(text)
 
