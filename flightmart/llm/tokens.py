@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Distinct pieces that a worker remembers (about 200 bytes each) before it starts anew.
-MEMO_PIECES = 1_000_000
+MEMO_PIECES = 400_000
 #: Texts are handled in groups of about so many characters.
 GROUP_CHARS = 2_000_000
 

@@ -17,14 +17,14 @@ BUCKETS, SIZE = 1 << 17, 8
 #: Words averaged together; windows overlap by half and cover the whole text.
 WINDOW = 4
 #: Documents per label that the model is fitted on at most.
-TRAIN_PER_LABEL = 2_000
+TRAIN_PER_LABEL = 1_500
 #: N-grams in fewer (document, word) pairs of the sample than this are not learned; they would only be memorised.
 MIN_SEEN = 30
 #: Share of n-grams left out at random in each training step, so that a word's score rests on all of them
 #: and a misspelling keeps most of it.
 DROPPED = 0.5
 #: Distinct words whose share of the score a worker remembers.
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 200_000
 
 _all_words = re.compile(r"\w+").findall
 
@@ -48,11 +48,26 @@ def _grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if n > 2:
             whole = left[: len(code)] >= n
             mixed = code[whole] * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)
-            buckets.append((mixed % np.uint64(BUCKETS)).astype(np.int64))
-            owners.append(of_byte[: len(code)][whole])
+            buckets.append((mixed % np.uint64(BUCKETS)).astype(np.int32))
+            owners.append(of_byte[: len(code)][whole].astype(np.int32))
     return np.concatenate(buckets), np.concatenate(owners)
 
 
+def _frequent_grams(words: list[str], seen_in: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(bucket, word) of the n-grams in at least MIN_SEEN (document, word) pairs, and every word's number of n-grams."""
+    parts, seen, n_grams = range(0, len(words), 20_000), np.zeros(BUCKETS), []
+    for start in parts:
+        bucket, word = _grams(words[start : start + 20_000])
+        seen += np.bincount(bucket, seen_in[start + word], minlength=BUCKETS)
+        n_grams.append(np.bincount(word))
+    kept = []
+    for start in parts:
+        bucket, word = _grams(words[start : start + 20_000])
+        frequent = seen[bucket] >= MIN_SEEN
+        kept.append((bucket[frequent], word[frequent] + np.int32(start)))
+    return np.concatenate([b for b, _ in kept]), np.concatenate([w for _, w in kept]), np.concatenate(n_grams)
+
+
 def _windows(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(document, first word, end) of the windows over texts of these word counts laid end to end."""
     step = WINDOW // 2
@@ -128,11 +143,9 @@ def fit_toxicity(examples: list[tuple[str, object]], epochs: int = 50, rate: flo
     sizes = np.array([len(t) for t in texts])
     words = np.concatenate([np.array(t, dtype=np.int64) for t in texts])
     seen_in = np.bincount(np.concatenate([np.fromiter(set(t), np.int64) for t in texts]), minlength=len(index))
-    flat, of_word = _grams(list(index))
-    n_grams = np.bincount(of_word)
-    frequent = np.bincount(flat, seen_in[of_word], minlength=BUCKETS)[flat] >= MIN_SEEN
-    flat, of_word = flat[frequent], of_word[frequent]
+    flat, of_word, n_grams = _frequent_grams(list(index), seen_in)
     used, flat = np.unique(flat, return_inverse=True)
+    flat = flat.astype(np.int32)
     document, first, end = _windows(sizes)
     doc_starts = np.flatnonzero(np.diff(document, prepend=-1))
     balance = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean())) / len(labels)
