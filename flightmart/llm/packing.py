@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.llm.staging import staged
-from flightmart.llm.tokens import encode_tokens
+from flightmart.llm.tokens import token_ids
 
 #: Sequences that may be open at once in one group of pieces.
 OPEN_SEQUENCES = 1 << 13
@@ -66,19 +66,20 @@ def cut_pieces(n_tokens: int, capacity: int) -> list[tuple[int, int]]:
 def document_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: int = 0) -> DataFrame:
     """The pieces of every document's ids, ``end_id`` included, with their CRC-32. A null text is empty."""
 
+    end = end_id.to_bytes(4, "little")
+
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [
                 (doc_id, i, start, length, zlib.crc32(memoryview(ids)[4 * start : 4 * (start + length)]))
-                for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist())
+                for doc_id, ids in zip(batch["doc_id"].to_pylist(), (i + end for i in token_ids(batch["text"], tokenizer)))
                 for i, (start, length) in enumerate(cut_pieces(len(ids) // 4, capacity))
             ]
             columns = list(zip(*rows)) or [()] * 5
             types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=[c.split()[0] for c in _PIECES.split(", ")])
 
-    ids = documents.select("doc_id", encode_tokens(F.col("text"), tokenizer, end_id).alias("ids"))
-    return ids.mapInArrow(pieces, _PIECES)
+    return documents.select("doc_id", "text").mapInArrow(pieces, _PIECES)
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 #: Distinct pieces that a worker remembers (about 200 bytes each) before it starts anew.
 MEMO_PIECES = 400_000
 #: Texts are handled in groups of about so many characters.
-GROUP_CHARS = 2_000_000
+GROUP_CHARS = 1_000_000
 
 # A space before a visible character: the pieces on both sides encode independently.
 _cut = re.compile(r" (?=\S)").split
@@ -141,7 +141,7 @@ def count_tokens(text: Column, tokenizer: str) -> Column:
 
     @F.arrow_udf("long")
     def counted(texts: pa.Array) -> pa.Array:
-        return pa.array([sum(p) for p in _counter(tokenizer).pieces(_plain(texts))], pa.int64())
+        return pa.array([sum(p) for part in _texts(texts) for p in _counter(tokenizer).pieces(part)], pa.int64())
 
     return counted.asNondeterministic()(text)
 
@@ -168,13 +168,22 @@ def encode_tokens(text: Column, tokenizer: str, end_id: int | None = None, dtype
 
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
-        return pa.array([b"".join(p) + end for p in _id_encoder(tokenizer, dtype).pieces(_plain(texts))], pa.binary())
+        return pa.array([ids + end for ids in token_ids(texts, tokenizer, dtype)], pa.binary())
 
     return encoded.asNondeterministic()(text)
 
 
-def _plain(texts: pa.Array) -> list[str]:
-    return [t or "" for t in texts.to_pylist()]
+def _texts(column: pa.Array) -> Iterator[list[str]]:
+    """The texts of an Arrow column a few at a time, so that a batch isn't held twice."""
+    for start in range(0, len(column), 256):
+        yield [t or "" for t in column.slice(start, 256).to_pylist()]
+
+
+def token_ids(texts: pa.Array, tokenizer: str, dtype: str = "<u4") -> Iterator[bytes]:
+    """Each text's ids as bytes of the numpy type ``dtype``, one after the other."""
+    encoder = _id_encoder(tokenizer, dtype)
+    for part in _texts(texts):
+        yield from map(b"".join, encoder.pieces(part))
 
 
 def token_report(documents: DataFrame, tokenizer: str, limit: int) -> DataFrame:
