@@ -46,6 +46,9 @@ def main(argv: list[str] | None = None) -> int:
     build = sub.add_parser("build", help="run all eight warehouse loads, dimensions first")
     build.add_argument("--source", required=True)
     build.add_argument("--warehouse", required=True)
+    build.add_argument("--start", type=int, default=None, help="first booking id (default: the smallest)")
+    build.add_argument("--stop", type=int, default=None, help="booking id to stop at (default: after the largest)")
+    build.add_argument("--step", type=int, default=loads.BOOKING_CHUNK_STEP, help="booking ids per chunk")
 
     one = sub.add_parser("load", help="run one warehouse load")
     one.add_argument("job", choices=loads.BUILD_ORDER)
@@ -85,7 +88,14 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{r['table_name']}: {', '.join(r['missing_columns']) or 'ok'}")
         return 1 if any(r["missing_columns"] for r in rows) else 0
     if args.command == "build":
-        _print_reports(loads.build_warehouse(spark, ParquetSource(args.source), ParquetWarehouse(args.warehouse)))
+        source = ParquetSource(args.source)
+        first, after_last = loads.whole_booking_range(spark, source)
+        bookings = {
+            "start": first if args.start is None else args.start,
+            "stop": after_last if args.stop is None else args.stop,
+            "step": args.step,
+        }
+        _print_reports(loads.build_warehouse(spark, source, ParquetWarehouse(args.warehouse), bookings=bookings))
     elif args.command == "load":
         extra = {}
         if args.job == loads.BOOKING_JOB:

@@ -1,17 +1,13 @@
 """Dense surrogate keys and declared-schema conformance.
 
 Dense keys in natural-id order need a global order without funnelling rows
-through one task. ``with_row_positions`` range-partitions the rows on the full
-sort key (natural id first, then every other column, so ties are broken by
-value and equal rows are interchangeable), sorts each partition, and stages the
-rows with their partition number and position in a table under the shared
-folder. Reading that table back, per-partition counts (one row per partition,
-so bounded by the partition count) give each partition's offset, which turns
-positions into global ranks. The staging write cuts the lineage, so a lost
-executor cannot change the order between counting and numbering.
-
-Inputs counted at no more than ``SMALL_ROWS`` rows (dimension tables) skip the
-staging and are ranked by one ordered window; their count bounds that task.
+through one task. ``ranked_rows`` range-partitions the rows on the natural id
+and a hash of the row (so a hot id spreads over partitions), sorts each
+partition, and stages the rows with their partition number and position in a
+table under the shared folder. Per-partition counts of that table (one row per
+partition) become offsets, joined back as a small table, which turn positions
+into global ranks. The staging write cuts the lineage, so a lost executor
+cannot change the order between counting and numbering.
 """
 
 from __future__ import annotations
@@ -19,15 +15,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.schemas import Column
+from flightmart.sources.tables import refuse_misfit
 
 _PART = "_fm_part"
 _POS = "_fm_pos"
-# Inputs up to this many rows are ranked in one task (one ordered window).
-SMALL_ROWS = 1_000_000
 
 
 def with_row_positions(
@@ -37,22 +32,18 @@ def with_row_positions(
     staging_path: str,
     start_after: int = 0,
     salt: str | None = None,
-    small_rows: int = SMALL_ROWS,
 ) -> DataFrame:
     """Add ``name`` = ``start_after`` + the row's rank (1-based) in ascending order.
 
-    Rows are ordered by ``order_by`` and then by all other columns (NULLs
-    first); rows equal in every column take consecutive ranks in either order.
+    Rows with equal ``order_by`` take consecutive ranks in an arbitrary order.
     ``salt`` names an optional column, deterministic per stored row (see
     ``stored_row_position``), that spreads a large group of identical rows over several
     partitions; it is dropped from the result. Ranks cover
     ``start_after + 1 .. start_after + n`` with no gaps, whatever the partitioning.
-
-    Inputs over ``small_rows`` rows are staged at ``staging_path`` (a new
-    folder) and the returned frame reads from it; smaller ones are ranked by one
-    ordered window and nothing is staged.
+    The rows are staged at ``staging_path`` (a new folder), which the returned
+    frame reads.
     """
-    return ranked_rows(df, name, order_by, staging_path, start_after, salt, small_rows)[0]
+    return ranked_rows(df, name, order_by, staging_path, start_after, salt)[0]
 
 
 def ranked_rows(
@@ -62,29 +53,15 @@ def ranked_rows(
     staging_path: str,
     start_after: int = 0,
     salt: str | None = None,
-    small_rows: int = SMALL_ROWS,
 ) -> tuple[DataFrame, int]:
-    """``with_row_positions`` plus the number of rows ranked.
-
-    Inputs of at most ``small_rows`` rows (counted first) are ranked by one
-    ordered window in a single task, which their counted size makes safe;
-    larger inputs take the range-partitioned, staged path.
-    """
+    """``with_row_positions`` plus the number of rows ranked."""
     spark = df.sparkSession
     columns = [c for c in df.columns if c != salt]
-    sort_names = list(order_by) + [c for c in columns if c not in order_by]
-    if salt:
-        sort_names.append(salt)
-    sort_cols = [F.col(f"`{c}`").asc_nulls_first() for c in sort_names]
-    n = df.count()
-    if n <= small_rows:
-        ranked = df.select(
-            (F.lit(start_after).cast("bigint") + F.row_number().over(Window.orderBy(*sort_cols))).alias(name),
-            *[F.col(f"`{c}`") for c in columns],
-        )
-        return ranked, n
+    sort_cols = [F.col(f"`{c}`").asc_nulls_first() for c in [*order_by, *(c for c in columns if c not in order_by)]]
+    # The range bounds are sampled from these few narrow values, not from whole rows.
+    spread = [F.xxhash64(*[F.col(f"`{c}`") for c in columns]), *([F.col(f"`{salt}`")] if salt else [])]
     staged_rows = (
-        df.repartitionByRange(*sort_cols)
+        df.repartitionByRange(*sort_cols[: len(order_by)], *spread)
         .sortWithinPartitions(*sort_cols)
         .select(
             *[F.col(f"`{c}`") for c in columns],
@@ -103,19 +80,14 @@ def ranked_rows(
     counts = sorted(
         (r[0], r[1]) for r in staged.groupBy(_PART).agg(F.count(F.lit(1))).collect()
     )
-    offsets: dict[int, int] = {}
     total = 0
+    starts = []
     for part, rows in counts:
-        offsets[part] = total
+        starts.append((part, start_after + total + 1))
         total += rows
-    offset = F.lit(0).cast("bigint")
-    if offsets:
-        offset = F.element_at(
-            F.create_map(*[F.lit(x) for part, off in offsets.items() for x in (part, off)]), F.col(_PART)
-        )
-    ranked = staged.select(
-        (F.lit(start_after).cast("bigint") + offset + F.col(_POS) + F.lit(1)).alias(name),
-        *[F.col(f"`{c}`") for c in columns],
+    first_rank = F.broadcast(spark.createDataFrame(starts, f"{_PART} int, _fm_first bigint"))
+    ranked = staged.join(first_rank, _PART).select(
+        (F.col("_fm_first") + F.col(_POS)).alias(name), *[F.col(f"`{c}`") for c in columns]
     )
     return ranked, total
 
@@ -127,8 +99,6 @@ def stored_row_position(rows: DataFrame):
     copies apart, so a large group of them can be spread over partitions, and
     it is the same whenever a task is retried.
     """
-    if not rows.inputFiles():
-        return None
     position = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
     try:
         rows.select(position).schema
@@ -144,7 +114,6 @@ def with_surrogate_key(
     staging_path: str,
     start_after: int = 0,
     salt: str | None = None,
-    small_rows: int = SMALL_ROWS,
 ) -> DataFrame:
     """Add a dense 64-bit surrogate key following the natural order.
 
@@ -152,7 +121,7 @@ def with_surrogate_key(
     pass the target's largest existing key as ``start_after`` so appends
     continue the sequence.
     """
-    return with_row_positions(df, key, order_by, staging_path, start_after, salt, small_rows)
+    return with_row_positions(df, key, order_by, staging_path, start_after, salt)
 
 
 def conform_schema(df: DataFrame, columns: Sequence[Column]) -> DataFrame:
@@ -172,10 +141,7 @@ def conform_schema(df: DataFrame, columns: Sequence[Column]) -> DataFrame:
             continue
         value = F.col(f"`{stored}`")
         converted = value.try_cast(column.type)
-        checked = F.when(
-            value.isNotNull() & converted.isNull(),
-            F.raise_error(F.lit(f"column {column.name}: value does not fit {column.type}")),
-        )
+        checked = refuse_misfit(value, column.name, column.type)
         if column.max_length is not None:
             checked = checked.when(
                 F.char_length(value.cast("string")) > F.lit(column.max_length),

@@ -39,11 +39,10 @@ def train_test_split(
 ) -> DataFrame:
     """Add ``split``: 'test' for exactly ``ceil(test_fraction * n)`` rows, else 'train'.
 
-    Rows are ranked by a seeded hash of their values (then the values
-    themselves), so the split is unstratified and repeatable whatever the
-    partitioning or row order. The ranking stages the rows at ``staging_path``.
+    Rows are ranked by a seeded hash of their values other than the label, so the
+    split is unstratified and repeatable whatever the partitioning or row order. The ranking stages the rows at ``staging_path``.
     """
-    hashed = df.withColumn("_fm_h", F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in df.columns]))
+    hashed = df.withColumn("_fm_h", F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in df.columns if c != LABEL]))
     salt = None
     position = stored_row_position(hashed)
     if position is not None:

@@ -26,6 +26,14 @@ RELATIONS = (
     ("flight", "airplane_id", "airplane", "airplane_id"),
     ("flight", "flightno", "flightschedule", "flightno"),
     ("flight_log", "flight_id", "flight", "flight_id"),
+    ("flight_log", "from_old", "airport", "airport_id"),
+    ("flight_log", "from_new", "airport", "airport_id"),
+    ("flight_log", "to_old", "airport", "airport_id"),
+    ("flight_log", "to_new", "airport", "airport_id"),
+    ("flight_log", "airline_id_old", "airline", "airline_id"),
+    ("flight_log", "airline_id_new", "airline", "airline_id"),
+    ("flight_log", "airplane_id_old", "airplane", "airplane_id"),
+    ("flight_log", "airplane_id_new", "airplane", "airplane_id"),
     ("booking", "flight_id", "flight", "flight_id"),
     ("booking", "passenger_id", "passenger", "passenger_id"),
     ("passengerdetails", "passenger_id", "passenger", "passenger_id"),

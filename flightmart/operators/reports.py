@@ -10,8 +10,9 @@ evaluate every value in one distributed pass; only fixed-size results (50 bins,
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.operators.sizing import bounded_broadcast
@@ -260,3 +261,28 @@ def delay_by_route_month(features: DataFrame) -> DataFrame:
         .groupBy("route", month)
         .agg(F.count(F.lit(1)).cast("bigint").alias("rows"), F.avg(DELAY).cast("double").alias(MEAN))
     )
+
+
+def flight_log_change_kinds(flight_log: DataFrame) -> DataFrame:
+    """Change-log entries per month and kind of change: ``month``, ``kind``, ``entries``.
+
+    Copies of an entry (equal ``flight_log_id``) count once. An entry counts under
+    every kind it changes; NULL differs from any value, but not from NULL.
+    """
+    changed = lambda *names: reduce(
+        Column.__or__, [~F.col(f"{n}_old").eqNullSafe(F.col(f"{n}_new")) for n in names]
+    )
+    kinds = {
+        "times": changed("departure", "arrival"),
+        "airplane": changed("airplane_id"),
+        "destination": changed("to"),
+        "carrier": changed("airline_id", "flightno"),
+    }
+    marked = F.array_compact(F.array(*[F.when(condition, F.lit(kind)) for kind, condition in kinds.items()]))
+    entries = flight_log.select("flight_log_id", F.trunc("log_date", "month").alias("month"), marked.alias("kinds"))
+    return (
+        entries.dropDuplicates(["flight_log_id"])
+        .select("month", F.explode("kinds").alias("kind"))
+        .groupBy("month", "kind")
+        .agg(F.count(F.lit(1)).alias("entries"))
+    )

@@ -5,20 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that joins broadcast. The broadcast sides here are
-# reference tables (about 10,000 airports and timetables, a few hundred airlines
-# and airplane types) of rows a few hundred bytes wide, so this bound keeps a
-# broadcast under about 50 MB per executor while leaving them ample room.
-BROADCAST_MAX_ROWS = 200_000
+# Largest side that joins broadcast, in bytes of its values. Reference tables (about
+# 10,000 airports and timetables, a few hundred airlines) stay far below it.
+BROADCAST_MAX_BYTES = 48 << 20
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
+def value_bytes(df: DataFrame) -> int:
+    """Bytes that the rows' values take: strings and binaries by length, others 8, plus 16 a row.
 
-    The check counts at most ``max_rows + 1`` rows, so it stops early on a big
-    side; a side over the bound is left to Spark's own join choice (sort-merge,
-    with adaptive skew splitting).
+    Only sums leave the tasks; no rows are gathered.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    sizes = [
+        F.coalesce(F.octet_length(f"`{name}`"), F.lit(0)) if kind in ("string", "binary") else F.lit(8)
+        for name, kind in df.dtypes
+    ]
+    return int(df.agg(F.sum(sum(sizes, F.lit(16)).cast("long"))).first()[0] or 0)
+
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when its values take at most ``max_bytes``.
+
+    A larger side is left to Spark's own join choice (sort-merge, with adaptive
+    skew splitting).
+    """
+    return F.broadcast(df) if value_bytes(df) <= max_bytes else df

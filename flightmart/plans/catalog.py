@@ -10,6 +10,7 @@ what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,17 +27,18 @@ from flightmart.operators import transforms as T
 from flightmart.plans import analysis as A
 from flightmart.plans import loads as L
 from flightmart.schemas import WAREHOUSE_TABLES
-from flightmart.session import work_path
+from flightmart.session import is_folder, newest_change, work_path
 from flightmart.sources import messages as S
-from flightmart.sources.tables import ParquetSource, source_schema_check as _schema_check
+from flightmart.sources.tables import ParquetSource, count_rows, source_schema_check as _schema_check
 from flightmart.sources.warehouse import ParquetWarehouse
 from flightmart.streaming import loads as ST
 
 # ---------------------------------------------------------------------------
 # Shared, per-session state: one scratch warehouse per source folder.
 
-_BUILDS: dict[tuple[str, str], dict] = {}
+_BUILDS: dict[tuple[str, str, int], dict] = {}
 _BUILD_LOCK = threading.RLock()
+_LOG = logging.getLogger(__name__)
 
 
 def _source(source_dir: str) -> ParquetSource:
@@ -49,7 +51,7 @@ def _read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 
 def _build(spark: SparkSession, source_dir: str) -> dict:
     """The session's scratch-warehouse record for ``source_dir`` (callers hold the lock)."""
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), newest_change(spark, source_dir))
     if key not in _BUILDS:
         _BUILDS[key] = {"warehouse": ParquetWarehouse(work_path(spark, "warehouse")), "reports": {}}
     return _BUILDS[key]
@@ -185,13 +187,18 @@ def cast_coordinates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def jdbc_scan(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The whole booking table with declared types."""
-    return _read(spark, source_dir, "booking")
+    """The whole booking table with declared types; logs how many rows it holds."""
+    return _counted(_read(spark, source_dir, "booking"), "booking")
 
 
 def jdbc_scan_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The booking table read with booking_id range settings (1 to 10,000,000, 16 ranges)."""
-    return _source(source_dir).read_ranges(spark, "booking", "booking_id", 1, 10_000_000, 16)
+    """The booking table read in 16 booking_id ranges (1 to 10,000,000 sets their width); logs its row count."""
+    return _counted(_source(source_dir).read_ranges(spark, "booking", "booking_id", 1, 10_000_000, 16), "booking")
+
+
+def _counted(rows: DataFrame, table: str) -> DataFrame:
+    _LOG.info("%s: %d rows read", table, count_rows(rows))
+    return rows
 
 
 def booking_sorted(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -324,9 +331,16 @@ def source_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
 # Warehouse loads.
 
 
+def _new_load(spark: SparkSession, source_dir: str, job: str) -> tuple[DataFrame, L.LoadReport]:
+    """The target of one load into a new warehouse, and the load's report."""
+    warehouse = ParquetWarehouse(work_path(spark, "warehouse"))
+    report = L.run_named_load(spark, job, _source(source_dir), warehouse)
+    return warehouse.read(spark, report.target), report
+
+
 def _load_query(job: str):
     def run(spark: SparkSession, source_dir: str) -> DataFrame:
-        return _loaded_table(spark, source_dir, job)
+        return _new_load(spark, source_dir, job)[0]
 
     run.__name__ = job
     run.__doc__ = f"The warehouse table written by {job} into an empty target."
@@ -344,25 +358,26 @@ load_fact_flight = _load_query("load_fact_flight")
 
 def load_fact_booking_chunked(spark: SparkSession, source_dir: str) -> DataFrame:
     """fact_booking after the chunked booking load with default chunks."""
-    return _loaded_table(spark, source_dir, L.BOOKING_JOB)
+    return _new_load(spark, source_dir, L.BOOKING_JOB)[0]
 
 
 def booking_chunk_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Range and rows loaded of each chunk of the chunked booking load."""
-    _, reports = loaded_warehouse(spark, source_dir, (L.BOOKING_JOB,))
-    return L.chunk_report_frame(spark, reports[L.BOOKING_JOB])
+    return L.chunk_report_frame(spark, _new_load(spark, source_dir, L.BOOKING_JOB)[1])
+
+
+def _new_build(spark: SparkSession, source_dir: str) -> list[L.LoadReport]:
+    return L.build_warehouse(spark, _source(source_dir), ParquetWarehouse(work_path(spark, "warehouse")))
 
 
 def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All eight loads, dimensions first; rows loaded per target table."""
-    _, reports = loaded_warehouse(spark, source_dir)
-    return L.load_summary_frame(spark, [reports[name] for name in L.BUILD_ORDER])
+    """All eight loads into a new warehouse, dimensions first; rows loaded per target table."""
+    return L.load_summary_frame(spark, _new_build(spark, source_dir))
 
 
 def row_count_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows read per source table and rows written per target, for all eight loads."""
-    _, reports = loaded_warehouse(spark, source_dir)
-    return L.row_count_audit_frame(spark, [reports[name] for name in L.BUILD_ORDER])
+    """Rows read per source table and rows written per target, for all eight loads into a new warehouse."""
+    return L.row_count_audit_frame(spark, _new_build(spark, source_dir))
 
 
 def load_dim_airport_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -395,10 +410,16 @@ def publish_airline_dimension(spark: SparkSession, source_dir: str) -> DataFrame
     return S.read_published_text(spark, folder)
 
 
+# Files that a micro-batch of a stream load takes at most.
+STREAM_FILES = 64
+
+
 def _stream_into_new_warehouse(spark: SparkSession, source_dir: str, start, table: str, target: str) -> DataFrame:
     warehouse = ParquetWarehouse(work_path(spark, "warehouse"))
     checkpoint = work_path(spark, "checkpoints", target)
-    query = start(spark, source_dir, warehouse, checkpoint, file_glob=f"{table}.parquet")
+    path = _source(source_dir).path(table)
+    files = {"source_folder": path} if is_folder(spark, path) else {"source_folder": source_dir, "file_glob": f"{table}.parquet"}
+    query = start(spark, warehouse=warehouse, checkpoint=checkpoint, max_files_per_trigger=STREAM_FILES, **files)
     query.awaitTermination()
     return warehouse.read(spark, target)
 
@@ -454,6 +475,11 @@ def delay_model_evaluate(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.evaluate_delay_model(_model_rows(spark, source_dir), work_path(spark, "split")).summary
 
 
+def flight_log_change_kinds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change-log entries per month and kind of change."""
+    return R.flight_log_change_kinds(_read(spark, source_dir, "flight_log"))
+
+
 def delay_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean delay per route."""
     return R.delay_by_route(analysis_features(spark, source_dir))

@@ -74,6 +74,9 @@ BOOKING_CHUNK_STOP = 55_099_798
 BOOKING_CHUNK_STEP = 1_000_000
 BOOKING_JOB = "load_fact_booking_chunked"
 
+# Tables that a database is asked for in ranges of this column, each by its own task.
+PARALLEL_READS = {"booking": "booking_id"}
+
 # Dimensions first, then facts.
 BUILD_ORDER = (
     "load_dim_airline",
@@ -114,7 +117,7 @@ def _read_sources(spark: SparkSession, source, tables) -> tuple[list[DataFrame],
     """Source frames with declared types and their row counts; fails on a missing column."""
     stored = {t: source.load(spark, t) for t in tables}
     check_columns(stored)
-    frames = [with_declared_types(stored[t], t) for t in tables]
+    frames = [source.read_parallel(spark, t, PARALLEL_READS[t]) if t in PARALLEL_READS else with_declared_types(stored[t], t) for t in tables]
     return frames, {t: count_rows(df) for t, df in zip(tables, frames)}
 
 
@@ -145,10 +148,10 @@ def run_load(
     start_after = next_key(spark, warehouse, job.target)
     staging_root = work_path(spark, "staging")
     try:
-        keyed, n = _keyed_rows(
+        keyed, _ = _keyed_rows(
             spark, rows, job.target, start_after, f"{staging_root}/{job.target}", job.copies_possible
         )
-        loaded = warehouse.append(keyed, job.target, {"load_run": run_id, "load_batch": 0}) if n else 0
+        loaded = warehouse.append(keyed, job.target, {"load_run": run_id, "load_batch": 0})
     finally:
         remove_own_folder(spark, staging_root)
     record_load(spark, warehouse, job.target, run_id, None, loaded, start_after + loaded)
@@ -171,12 +174,17 @@ LEDGER_SCHEMA = (
 )
 
 
+def _ledger(spark: SparkSession, warehouse) -> DataFrame:
+    """The ledger by its declaration: another load may just be creating its first file."""
+    return warehouse.load_as(spark, LEDGER_TABLE, LEDGER_SCHEMA)
+
+
 def finished_chunks(spark: SparkSession, warehouse, target: str, run_id: str) -> dict[int, ChunkReport]:
     """Chunks of ``run_id`` recorded as finished in the ledger (one small row each)."""
     if not warehouse.exists(spark, LEDGER_TABLE):
         return {}
     rows = (
-        warehouse.load(spark, LEDGER_TABLE)
+        _ledger(spark, warehouse)
         .where((F.col("target") == target) & (F.col("load_run") == run_id) & F.col("chunk_start").isNotNull())
         .select("chunk_start", "chunk_end", "rows_loaded")
         .collect()
@@ -214,7 +222,7 @@ def next_key(spark: SparkSession, warehouse, target: str) -> int:
     floor = 0
     if warehouse.exists(spark, LEDGER_TABLE):
         value = (
-            warehouse.load(spark, LEDGER_TABLE).where(F.col("target") == target).agg(F.max("max_key")).first()[0]
+            _ledger(spark, warehouse).where(F.col("target") == target).agg(F.max("max_key")).first()[0]
         )
         floor = int(value or 0)
     return warehouse.max_key(spark, target, WAREHOUSE_TABLES[target].key, above=floor)
@@ -261,7 +269,7 @@ def load_fact_booking_chunked(
                 loaded = 0
                 if counts.get(lo):
                     rows = keyed.where((F.col("booking_id") >= lo) & (F.col("booking_id") < hi))
-                    loaded = warehouse.replace_batch(rows, "fact_booking", {"load_run": run_id, "load_batch": lo})
+                    loaded = warehouse.replace_batch(rows, "fact_booking", {"load_run": run_id, "load_batch": lo, "resumed": resume})
                 written += counts.get(lo, 0)
                 reports[lo] = ChunkReport(lo, hi, loaded)
                 record_load(spark, warehouse, "fact_booking", run_id, reports[lo], loaded, first_key + written)
@@ -271,6 +279,12 @@ def load_fact_booking_chunked(
     return LoadReport(BOOKING_JOB, "fact_booking", rows_read, sum(c.rows_loaded for c in ordered), run_id, ordered)
 
 
+def whole_booking_range(spark: SparkSession, source) -> tuple[int, int]:
+    """(smallest id, largest id + 1) of the source's bookings; an empty range without any."""
+    low, high = source.read(spark, "booking").agg(F.min("booking_id"), F.max("booking_id")).first()
+    return (0, 0) if low is None else (int(low), int(high) + 1)
+
+
 def _keyed_chunks(
     spark: SparkSession, booking: DataFrame, todo, start: int, step: int, first_key: int, staging: str
 ) -> tuple[DataFrame, dict[int, int]]:
@@ -298,30 +312,35 @@ DIMENSION_LOADS = BUILD_ORDER[:5]
 FACT_LOADS = BUILD_ORDER[5:]
 
 
-def run_loads(spark: SparkSession, names, source, warehouse, parallel: bool = True) -> dict[str, LoadReport]:
+def run_loads(
+    spark: SparkSession, names, source, warehouse, parallel: bool = True, bookings: dict | None = None
+) -> dict[str, LoadReport]:
     """Run independent loads (different targets); concurrently when ``parallel``.
 
     Each load is a handful of Spark jobs; submitted from separate threads they
     share the cluster instead of waiting for one another.
     """
     names = list(names)
+    options = {BOOKING_JOB: bookings or {}}
     if not parallel or len(names) < 2:
-        return {name: run_named_load(spark, name, source, warehouse) for name in names}
+        return {name: run_named_load(spark, name, source, warehouse, **options.get(name, {})) for name in names}
     with ThreadPoolExecutor(max_workers=len(names)) as pool:
-        futures = {name: pool.submit(run_named_load, spark, name, source, warehouse) for name in names}
+        futures = {name: pool.submit(run_named_load, spark, name, source, warehouse, **options.get(name, {})) for name in names}
         return {name: future.result() for name, future in futures.items()}
 
 
 def build_warehouse(
-    spark: SparkSession, source, warehouse, jobs=BUILD_ORDER, parallel: bool = True
+    spark: SparkSession, source, warehouse, jobs=BUILD_ORDER, parallel: bool = True, bookings: dict | None = None
 ) -> list[LoadReport]:
     """Run the warehouse loads: all dimensions first, then the facts.
 
+    ``bookings`` holds ``start``, ``stop`` and ``step`` of the booking chunks.
+
     Loads within each group are independent and run concurrently.
     """
     reports: dict[str, LoadReport] = {}
     for group in (DIMENSION_LOADS, FACT_LOADS):
-        reports.update(run_loads(spark, [name for name in group if name in jobs], source, warehouse, parallel))
+        reports.update(run_loads(spark, [name for name in group if name in jobs], source, warehouse, parallel, bookings))
     return [reports[name] for name in BUILD_ORDER if name in reports]
 
 

@@ -62,3 +62,43 @@ SELECT 'passengerdetails' AS child_table, 'passenger_id' AS child_column, 'passe
        CAST(count(*) AS BIGINT) AS orphan_rows, CAST(count(DISTINCT x.passenger_id) AS BIGINT) AS orphan_keys
 FROM passengerdetails x
 WHERE x.passenger_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM passenger y WHERE y.passenger_id = x.passenger_id)
+UNION ALL
+SELECT 'flight_log' AS child_table, 'from_old' AS child_column, 'airport' AS parent_table,
+       CAST(count(*) AS BIGINT) AS orphan_rows, CAST(count(DISTINCT x.from_old) AS BIGINT) AS orphan_keys
+FROM flight_log x
+WHERE x.from_old IS NOT NULL AND NOT EXISTS (SELECT 1 FROM airport y WHERE y.airport_id = x.from_old)
+UNION ALL
+SELECT 'flight_log' AS child_table, 'from_new' AS child_column, 'airport' AS parent_table,
+       CAST(count(*) AS BIGINT) AS orphan_rows, CAST(count(DISTINCT x.from_new) AS BIGINT) AS orphan_keys
+FROM flight_log x
+WHERE x.from_new IS NOT NULL AND NOT EXISTS (SELECT 1 FROM airport y WHERE y.airport_id = x.from_new)
+UNION ALL
+SELECT 'flight_log' AS child_table, 'to_old' AS child_column, 'airport' AS parent_table,
+       CAST(count(*) AS BIGINT) AS orphan_rows, CAST(count(DISTINCT x.to_old) AS BIGINT) AS orphan_keys
+FROM flight_log x
+WHERE x.to_old IS NOT NULL AND NOT EXISTS (SELECT 1 FROM airport y WHERE y.airport_id = x.to_old)
+UNION ALL
+SELECT 'flight_log' AS child_table, 'to_new' AS child_column, 'airport' AS parent_table,
+       CAST(count(*) AS BIGINT) AS orphan_rows, CAST(count(DISTINCT x.to_new) AS BIGINT) AS orphan_keys
+FROM flight_log x
+WHERE x.to_new IS NOT NULL AND NOT EXISTS (SELECT 1 FROM airport y WHERE y.airport_id = x.to_new)
+UNION ALL
+SELECT 'flight_log' AS child_table, 'airline_id_old' AS child_column, 'airline' AS parent_table,
+       CAST(count(*) AS BIGINT) AS orphan_rows, CAST(count(DISTINCT x.airline_id_old) AS BIGINT) AS orphan_keys
+FROM flight_log x
+WHERE x.airline_id_old IS NOT NULL AND NOT EXISTS (SELECT 1 FROM airline y WHERE y.airline_id = x.airline_id_old)
+UNION ALL
+SELECT 'flight_log' AS child_table, 'airline_id_new' AS child_column, 'airline' AS parent_table,
+       CAST(count(*) AS BIGINT) AS orphan_rows, CAST(count(DISTINCT x.airline_id_new) AS BIGINT) AS orphan_keys
+FROM flight_log x
+WHERE x.airline_id_new IS NOT NULL AND NOT EXISTS (SELECT 1 FROM airline y WHERE y.airline_id = x.airline_id_new)
+UNION ALL
+SELECT 'flight_log' AS child_table, 'airplane_id_old' AS child_column, 'airplane' AS parent_table,
+       CAST(count(*) AS BIGINT) AS orphan_rows, CAST(count(DISTINCT x.airplane_id_old) AS BIGINT) AS orphan_keys
+FROM flight_log x
+WHERE x.airplane_id_old IS NOT NULL AND NOT EXISTS (SELECT 1 FROM airplane y WHERE y.airplane_id = x.airplane_id_old)
+UNION ALL
+SELECT 'flight_log' AS child_table, 'airplane_id_new' AS child_column, 'airplane' AS parent_table,
+       CAST(count(*) AS BIGINT) AS orphan_rows, CAST(count(DISTINCT x.airplane_id_new) AS BIGINT) AS orphan_keys
+FROM flight_log x
+WHERE x.airplane_id_new IS NOT NULL AND NOT EXISTS (SELECT 1 FROM airplane y WHERE y.airplane_id = x.airplane_id_new)

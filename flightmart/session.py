@@ -86,6 +86,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder, as tables written by several tasks are."""
+    fs, hpath = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
+def newest_change(spark: SparkSession, folder: str) -> int:
+    """When a table in ``folder`` last changed, in milliseconds."""
+    fs, hpath = _hadoop_path(spark, folder)
+    return max((int(s.getModificationTime()) for s in fs.listStatus(hpath)), default=0)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created earlier in the same run."""
     fs, hpath = _hadoop_path(spark, path)

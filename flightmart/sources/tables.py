@@ -11,13 +11,20 @@ the stored table are dropped, missing ones are reported by
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.schemas import REQUIRED_COLUMNS, SOURCE_TABLES
 
 
+def refuse_misfit(value: Column, name: str, type_: str) -> Column:
+    """A CASE that fails the job, naming the column, where ``type_`` can't hold a value; add the otherwise."""
+    misfit = value.isNotNull() & value.try_cast(type_).isNull()
+    return F.when(misfit, F.raise_error(F.lit(f"column {name}: value does not fit {type_}")))
+
+
 def with_declared_types(df: DataFrame, table: str) -> DataFrame:
     """Select a source table's declared columns, cast to the declared types.
 
@@ -35,6 +42,8 @@ def with_declared_types(df: DataFrame, table: str) -> DataFrame:
         col = F.col(f"`{stored}`")
         if type_ == "string" and dtypes[name.lower()].startswith("timestamp"):
             col = F.date_format(col, "HH:mm:ss")
+        elif dtypes[name.lower()] != type_:
+            col = refuse_misfit(col, name, type_).otherwise(col.try_cast(type_))
         out.append(col.cast(type_).alias(name))
     return df.select(*out)
 
@@ -56,6 +65,10 @@ class ParquetSource:
         """The table's declared columns with declared types."""
         return with_declared_types(self.load(spark, table), table)
 
+    def read_parallel(self, spark: SparkSession, table: str, column: str) -> DataFrame:
+        """The whole table in parallel: files are split anyway."""
+        return self.read(spark, table)
+
     def read_ranges(
         self,
         spark: SparkSession,
@@ -65,14 +78,17 @@ class ParquetSource:
         upper: int | None = None,
         num_partitions: int | None = None,
     ) -> DataFrame:
-        """The whole table; file splits already give parallel reads.
+        """The whole table as ``num_partitions`` ranges of ``column``, each a scan with its own pushed filter.
 
-        Range bounds are a database-reading concern (``JdbcSource.read_ranges``);
-        a Parquet scan is split by file blocks (``spark.sql.files.maxPartitionBytes``),
-        so the bounds are validated and otherwise have no effect on the rows.
+        The bounds only set the ranges' width, as in a database read: every row is
+        in exactly one range. Without all three settings the table is one scan.
         """
-        range_bounds(lower, upper, num_partitions)
-        return self.read(spark, table)
+        lower, upper, num_partitions = range_bounds(lower, upper, num_partitions)
+        rows = self.read(spark, table)
+        if lower is None or upper is None or num_partitions is None:
+            return rows
+        ranges = [rows.where(clause) for clause in range_predicates(column, lower, upper, num_partitions)]
+        return reduce(DataFrame.unionByName, ranges)
 
 
 @dataclass(frozen=True)
@@ -88,6 +104,7 @@ class JdbcSource:
     password: str | None = None
     driver: str | None = None
     fetchsize: int = 100_000
+    parallel_reads: int = 16
     options: dict[str, str] = field(default_factory=dict)
 
     def _reader(self, spark: SparkSession):
@@ -110,6 +127,10 @@ class JdbcSource:
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return with_declared_types(self.load(spark, table), table)
 
+    def read_parallel(self, spark: SparkSession, table: str, column: str) -> DataFrame:
+        """The whole table over ``parallel_reads`` connections, one per range of ``column``."""
+        return self.read_ranges(spark, table, column, num_partitions=self.parallel_reads)
+
     def column_bounds(self, spark: SparkSession, table: str, column: str) -> tuple[int, int]:
         """Smallest and largest value of a numeric column, computed by the database."""
         query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"

@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from flightmart.schemas import WAREHOUSE_TABLES
 from flightmart.session import path_exists
@@ -27,6 +28,13 @@ def declared_select(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(f"`{c.name}`").cast(c.type).alias(c.name) for c in spec.columns])
 
 
+def stored_schema(table: str) -> StructType:
+    """Declared columns of a warehouse table, and those it is partitioned by."""
+    spec = WAREHOUSE_TABLES[table]
+    parts = [StructField(c, StringType() if c == "load_run" else LongType()) for c in spec.partition_by]
+    return StructType([*spec.spark_schema().fields, *parts])
+
+
 def append_counted(writer_df: DataFrame, write) -> int:
     """Run ``write(df)`` and return the number of rows it wrote.
 
@@ -55,10 +63,16 @@ class ParquetWarehouse:
         """The stored table, all stored columns (partition columns included)."""
         return spark.read.parquet(self.path(table))
 
+    def load_as(self, spark: SparkSession, table: str, schema: str | StructType) -> DataFrame:
+        """The stored table by a given schema, also while its first file is being written."""
+        return spark.read.schema(schema).parquet(self.path(table))
+
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """The table with its declared columns and types (analysis read-back)."""
+        """The table with its declared columns and types; without rows if none were loaded yet."""
         if table in WAREHOUSE_TABLES:
-            return declared_select(self.load(spark, table), table)
+            schema = stored_schema(table)
+            stored = self.load_as(spark, table, schema) if self.exists(spark, table) else spark.createDataFrame([], schema)
+            return declared_select(stored, table)
         return self.load(spark, table)
 
     def max_key(self, spark: SparkSession, table: str, key: str, above: int = 0) -> int:
@@ -70,7 +84,7 @@ class ParquetWarehouse:
         """
         if not self.exists(spark, table):
             return above
-        value = self.load(spark, table).where(F.col(key) > F.lit(above)).agg(F.max(key)).first()[0]
+        value = self.read(spark, table).where(F.col(key) > F.lit(above)).agg(F.max(key)).first()[0]
         return max(above, int(value or 0))
 
     def append(self, df: DataFrame, table: str, partition_values: dict | None = None) -> int:
@@ -146,6 +160,10 @@ class JdbcWarehouse:
     def load(self, spark: SparkSession, table: str) -> DataFrame:
         return spark.read.jdbc(self.url, table, properties=self._props())
 
+    def load_as(self, spark: SparkSession, table: str, schema: str | StructType) -> DataFrame:
+        """The stored table; a database knows its columns."""
+        return self.load(spark, table)
+
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         if table in WAREHOUSE_TABLES:
             return declared_select(self.load(spark, table), table)
@@ -173,7 +191,14 @@ class JdbcWarehouse:
         return append_counted(df, lambda frame: frame.write.jdbc(self.url, table, "append", props))
 
     def replace_batch(self, df: DataFrame, table: str, partition_values: dict) -> int:
-        raise NotImplementedError(
-            "replacing a partly written batch needs a DELETE in the database; "
-            "use a ParquetWarehouse for restartable batch loads"
-        )
+        """Append one load batch of bookings, refusing if an earlier attempt left rows of it.
+
+        A database table holds no batch numbers, so rows left by a stopped attempt
+        are found by their id range; deleting them is up to the caller.
+        """
+        column = WAREHOUSE_TABLES[table].order_by[0]
+        bounds = df.agg(F.min(column), F.max(column)).first()
+        if bounds[0] is not None and partition_values.get("resumed") and self.exists(spark := df.sparkSession, table):
+            if self.load(spark, table).where(F.col(column).between(bounds[0], bounds[1])).limit(1).count():
+                raise RuntimeError(f"{table} holds rows of an unfinished batch, {column} {bounds[0]} to {bounds[1]}; delete them first")
+        return self.append(df, table)

@@ -20,21 +20,19 @@ def _keys(df, key):
     return sorted(r[key] for r in df.select(key).collect())
 
 
-@pytest.mark.parametrize("small_rows", [1_000_000, 0])
 @pytest.mark.parametrize("partitions", [1, 3, 8])
-def test_surrogate_keys_are_dense_and_follow_the_id(spark, scratch, partitions, small_rows):
+def test_surrogate_keys_are_dense_and_follow_the_id(spark, scratch, partitions):
     rows = [(i * 7 % 101, f"n{i}") for i in range(101)]
     df = spark.createDataFrame(rows, "id bigint, name string").repartition(partitions)
-    keyed = with_surrogate_key(df, "k", ["id"], f"{scratch}/stage", start_after=0, small_rows=small_rows).collect()
+    keyed = with_surrogate_key(df, "k", ["id"], f"{scratch}/stage", start_after=0).collect()
     assert sorted(r["k"] for r in keyed) == list(range(1, 102))
     assert all(r["k"] == r["id"] + 1 for r in keyed)
 
 
-@pytest.mark.parametrize("small_rows", [1_000_000, 0])
-def test_surrogate_keys_continue_after_start_and_keep_duplicates_adjacent(spark, scratch, small_rows):
+def test_surrogate_keys_continue_after_start_and_keep_duplicates_adjacent(spark, scratch):
     # Made-up rows: id 5 appears three times, twice as an exact copy.
     df = spark.createDataFrame([(5, "a"), (5, "a"), (5, "b"), (2, "z"), (9, None)], "id bigint, v string")
-    keyed = with_surrogate_key(df, "k", ["id"], f"{scratch}/stage", start_after=100, small_rows=small_rows).collect()
+    keyed = with_surrogate_key(df, "k", ["id"], f"{scratch}/stage", start_after=100).collect()
     assert sorted(r["k"] for r in keyed) == [101, 102, 103, 104, 105]
     assert {r["k"] for r in keyed if r["id"] == 5} == {102, 103, 104}
     assert [r["k"] for r in keyed if r["id"] == 2] == [101]
@@ -46,7 +44,7 @@ def test_raising_start_shifts_every_key(spark, ids, shift):
     from flightmart.session import work_path
 
     df = spark.createDataFrame([(i,) for i in ids], "id bigint")
-    base = with_surrogate_key(df, "k", ["id"], work_path(spark, "a"), 0, small_rows=0)
+    base = with_surrogate_key(df, "k", ["id"], work_path(spark, "a"), 0)
     moved = with_surrogate_key(df, "k", ["id"], work_path(spark, "b"), shift)
     assert sorted((r["id"], r["k"] + shift) for r in base.collect()) == sorted((r["id"], r["k"]) for r in moved.collect())
 
@@ -120,9 +118,11 @@ def test_resume_replaces_the_unfinished_chunk_and_skips_finished_ones(spark, scr
         .withColumn("booking_key", F.col("booking_id") + 1000)
     )
     wh.replace_batch(partial.select("booking_key", *[c for c in partial.columns if c != "booking_key"]), "fact_booking", {"load_run": run_id, "load_batch": 10})
+    finished = {r["booking_id"]: r["booking_key"] for r in wh.read(spark, "fact_booking").where("booking_id < 10").collect()}
     report = L.load_fact_booking_chunked(spark, source, wh, start=0, stop=25, step=10, run_id=run_id, resume=True)
     rows = wh.read(spark, "fact_booking").collect()
     assert sorted(r["booking_id"] for r in rows) == list(range(30))
+    assert finished == {r["booking_id"]: r["booking_key"] for r in rows if r["booking_id"] < 10}
     keys = [r["booking_key"] for r in rows]
     assert len(set(keys)) == len(keys) and min(keys) > 0
     assert [c.rows_loaded for c in report.chunks] == [10, 10, 10]
@@ -186,7 +186,7 @@ def test_hot_ids_and_copy_groups_are_spread_over_partitions(spark, scratch):
         # Made-up rows: id 7 holds a third of them with distinct values.
         rows = [(7, f"v{i}") for i in range(3000)] + [(i, "x") for i in range(1000, 7000)]
         hot = spark.createDataFrame(rows, "id bigint, v string").repartition(4)
-        keyed, n = ranked_rows(hot, "k", ["id"], f"{scratch}/hot", small_rows=0)
+        keyed, n = ranked_rows(hot, "k", ["id"], f"{scratch}/hot")
         parts = spark.read.parquet(f"{scratch}/hot").where("id = 7").select("_fm_part").distinct().count()
         assert n == 9000 and parts >= 3
         sevens = sorted(r["k"] for r in keyed.where("id = 7").collect())
@@ -197,7 +197,7 @@ def test_hot_ids_and_copy_groups_are_spread_over_partitions(spark, scratch):
         spark.createDataFrame(copies, "id bigint, v string").repartition(4).write.parquet(f"{scratch}/copies_src")
         stored = spark.read.parquet(f"{scratch}/copies_src")
         salted = stored.withColumn("_fm_salt", stored_row_position(stored))
-        keyed, n = ranked_rows(salted, "k", ["id"], f"{scratch}/copies", salt="_fm_salt", small_rows=0)
+        keyed, n = ranked_rows(salted, "k", ["id"], f"{scratch}/copies", salt="_fm_salt")
         parts = spark.read.parquet(f"{scratch}/copies").where("id = 7").select("_fm_part").distinct().count()
         assert n == 9000 and parts >= 3
         assert sorted(r["k"] for r in keyed.collect()) == list(range(1, 9001))

@@ -57,15 +57,15 @@ def test_passenger_dimension_is_not_forced_to_broadcast(spark, sf001, capsys):
     assert "hashpartitioning(passenger_id" in plan
 
 
-def test_broadcast_only_within_the_row_bound(spark, capsys):
+def test_broadcast_only_within_the_byte_bound(spark, capsys):
     from flightmart.operators.sizing import bounded_broadcast
 
     big = spark.range(100).withColumnRenamed("id", "k")
     small = spark.range(10).withColumnRenamed("id", "k")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        kept = _plan(big.join(bounded_broadcast(small, max_rows=10), "k"), capsys)
-        refused = _plan(big.join(bounded_broadcast(small, max_rows=9), "k"), capsys)
+        kept = _plan(big.join(bounded_broadcast(small, max_bytes=240), "k"), capsys)
+        refused = _plan(big.join(bounded_broadcast(small, max_bytes=239), "k"), capsys)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in kept
