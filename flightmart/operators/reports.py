@@ -286,3 +286,71 @@ def flight_log_change_kinds(flight_log: DataFrame) -> DataFrame:
         .groupBy("month", "kind")
         .agg(F.count(F.lit(1)).alias("entries"))
     )
+
+
+def booking_revenue_report(booking: DataFrame, flight: DataFrame, airline: DataFrame) -> DataFrame:
+    """Bookings and revenue per airline and departure month, with subtotals per airline and a total.
+
+    ``level`` tells 'month', 'airline' and 'total' rows apart; bookings of unknown
+    flights or months form groups of their own. Bookings are summed per flight
+    before the join, so popular flights cost no skew.
+    """
+    per_flight = booking.groupBy("flight_id").agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("paid"))
+    month = F.trunc("departure", "month").alias("month")
+    sums = (
+        per_flight.join(flight.select("flight_id", "airline_id", month), "flight_id", "left")
+        .rollup("airline_id", "month")
+        .agg(F.grouping_id().alias("depth"), F.sum("n").alias("bookings"), F.sum("paid").alias("revenue"))
+    )
+    level = F.when(F.col("depth") == 0, "month").when(F.col("depth") == 1, "airline").otherwise("total")
+    return sums.join(bounded_broadcast(airline.select("airline_id", "airlinename")), "airline_id", "left").select(
+        level.alias("level"),
+        "airline_id",
+        "month",
+        "airlinename",
+        "bookings",
+        F.coalesce("revenue", F.lit(0)).cast("decimal(20,2)").alias("revenue"),
+    )
+
+
+#: A flight's plan in the change log, and its names in the version history.
+PLANNED = {
+    "flightno": "flightno",
+    "from": "from_airport_id",
+    "to": "to_airport_id",
+    "departure": "departure",
+    "arrival": "arrival",
+    "airplane_id": "airplane_id",
+    "airline_id": "airline_id",
+}
+
+
+def flight_version_history(flight_log: DataFrame) -> DataFrame:
+    """What was planned for each changed flight at any time: one row per version.
+
+    Version 0 holds the first entry's old values, version k the k-th entry's new
+    ones; each is valid until the next entry's ``log_date``. ``follows_on`` tells
+    whether an entry's old values are what the version before had. Copies of an
+    entry count once; entries count in order of ``log_date``, however late they
+    were stored.
+    """
+    plan = lambda side: F.struct(*[F.col(f"{c}_{side}").alias(name) for c, name in PLANNED.items()])
+    entries = flight_log.dropDuplicates(["flight_log_id"]).select(
+        "flight_id", "flight_log_id", "log_date", plan("old").alias("old"), plan("new").alias("new")
+    )
+    in_order = Window.partitionBy("flight_id").orderBy("log_date", "flight_log_id")
+    version = F.row_number().over(in_order)
+    before = F.when(version == 1, F.col("old")).otherwise(F.lag("new").over(in_order))
+    changes = entries.select(
+        "flight_id", "log_date", "old", "new", version.alias("version"),
+        F.lead("log_date").over(in_order).alias("until"), F.col("old").eqNullSafe(before).alias("follows_on"),
+    )
+    row = lambda number, start, end, values, follows: F.struct(
+        number.cast("int").alias("version"), start.alias("valid_from"), end.alias("valid_to"), values.alias("plan"), follows.alias("follows_on")
+    )
+    never, unknown = F.lit(None).cast("timestamp_ntz"), F.lit(None).cast("boolean")
+    original = F.when(F.col("version") == 1, row(F.lit(0), never, F.col("log_date"), F.col("old"), unknown))
+    changed = row(F.col("version"), F.col("log_date"), F.col("until"), F.col("new"), F.col("follows_on"))
+    return changes.select("flight_id", F.explode(F.array_compact(F.array(original, changed))).alias("v")).select(
+        "flight_id", "v.version", "v.valid_from", "v.valid_to", "v.plan.*", "v.follows_on"
+    )

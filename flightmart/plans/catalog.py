@@ -23,6 +23,7 @@ from flightmart.operators import keys as K
 from flightmart.operators import model as M
 from flightmart.operators import quality as Q
 from flightmart.operators import reports as R
+from flightmart.operators import timetable as TT
 from flightmart.operators import transforms as T
 from flightmart.plans import analysis as A
 from flightmart.plans import loads as L
@@ -480,6 +481,40 @@ def flight_log_change_kinds(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.flight_log_change_kinds(_read(spark, source_dir, "flight_log"))
 
 
+def flight_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What was planned for each changed flight at any time, from the change log."""
+    return R.flight_version_history(_read(spark, source_dir, "flight_log"))
+
+
+def booking_revenue_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bookings and revenue per airline and month, with subtotals."""
+    return R.booking_revenue_report(*[_read(spark, source_dir, t) for t in ("booking", "flight", "airline")])
+
+
+def _matched_flights(spark: SparkSession, source_dir: str) -> DataFrame:
+    return TT.match_flights_to_timetable(_read(spark, source_dir, "flight"), _read(spark, source_dir, "flightschedule"))
+
+
+def match_flights_to_timetable(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each flight's timetable departure and its delays against it."""
+    return _matched_flights(spark, source_dir).select(
+        "flight_id", "flightno", "scheduled_departure", "scheduled_arrival", "departure_delay_minutes", "arrival_delay_minutes"
+    )
+
+
+def missed_connections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Connecting flights that passengers booked, and which of them were missed."""
+    return TT.missed_connections(_read(spark, source_dir, "booking"), _matched_flights(spark, source_dir))
+
+
+def delay_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The probability of a late arrival for flights from July 2026 on; logs the accuracy where delays are known."""
+    scored = TT.delay_forecast(_matched_flights(spark, source_dir))
+    known = M.accuracy(scored.where(F.col("late").isNotNull()), "late").first()
+    _LOG.info("delay forecast: accuracy %s over %d flights", known["accuracy"], known["rows"])
+    return scored.select("flight_id", "scheduled_departure", "probability")
+
+
 def delay_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean delay per route."""
     return R.delay_by_route(analysis_features(spark, source_dir))

@@ -21,6 +21,7 @@ Independent loads run concurrently: the dimensions together, then the facts.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -39,6 +40,7 @@ from flightmart.sources.warehouse import declared_select
 
 LEDGER_TABLE = "_load_ledger"
 _LEDGER_LOCK = threading.Lock()
+_LOG = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -279,6 +281,40 @@ def load_fact_booking_chunked(
     return LoadReport(BOOKING_JOB, "fact_booking", rows_read, sum(c.rows_loaded for c in ordered), run_id, ordered)
 
 
+def load_new_bookings(
+    spark: SparkSession, source, warehouse, step: int = BOOKING_CHUNK_STEP, run_id: str | None = None
+) -> LoadReport:
+    """Append every booking that ``fact_booking`` lacks, whatever its id, in consecutive id ranges.
+
+    Rows already there stay as they are; new ones take the next keys in id order.
+    A stopped run is continued by running again, and a run with nothing new adds
+    nothing. The report names each range written and its rows.
+    """
+    run_id = run_id or new_run_id()
+    (booking,), rows_read = _read_sources(spark, source, ("booking",))
+    missing = booking
+    if warehouse.exists(spark, "fact_booking"):
+        missing = booking.join(warehouse.read(spark, "fact_booking").select("booking_id"), "booking_id", "left_anti")
+    first_key = next_key(spark, warehouse, "fact_booking")
+    chunk_start = F.floor(F.col("booking_id") / F.lit(step)).cast("bigint") * F.lit(step)
+    reports: list[ChunkReport] = []
+    staging_root = work_path(spark, "staging")
+    try:
+        keyed, _ = _keyed_rows(spark, missing, "fact_booking", first_key, f"{staging_root}/fact_booking", False)
+        # One row per id range: bounded by the number of ranges.
+        written = first_key
+        for lo in sorted(r["c"] for r in keyed.select(chunk_start.alias("c")).distinct().collect()):
+            rows = keyed.where((F.col("booking_id") >= lo) & (F.col("booking_id") < lo + step))
+            loaded = warehouse.append(rows, "fact_booking", {"load_run": run_id, "load_batch": lo})
+            written += loaded
+            reports.append(ChunkReport(lo, lo + step, loaded))
+            record_load(spark, warehouse, "fact_booking", run_id, reports[-1], loaded, written)
+            _LOG.info("fact_booking: %d rows of booking_id %d to %d", loaded, lo, lo + step)
+    finally:
+        remove_own_folder(spark, staging_root)
+    return LoadReport("load_new_bookings", "fact_booking", rows_read, written - first_key, run_id, reports)
+
+
 def whole_booking_range(spark: SparkSession, source) -> tuple[int, int]:
     """(smallest id, largest id + 1) of the source's bookings; an empty range without any."""
     low, high = source.read(spark, "booking").agg(F.min("booking_id"), F.max("booking_id")).first()
