@@ -26,6 +26,8 @@ MAX_BITS = 18
 BLOCK_IDS = 1 << 18
 #: Ids between two stored bit offsets of a block.
 CHECKPOINT = 256
+#: Distinct pieces of text that a worker remembers while encoding; nothing else is held beside them.
+MEMO_PIECES = 1_000_000
 
 _BLOCKS = (
     "part int, block int, n_ids long, ids_before long, doc_ids binary, n_tokens binary, bit_offsets binary, payload binary"
@@ -134,7 +136,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     """
     spark = documents.sparkSession
     dtype = smallest_id_type(tokenizer)
-    ids = encode_tokens(F.col("text"), tokenizer, end_id, dtype)
+    ids = encode_tokens(F.col("text"), tokenizer, end_id, dtype, MEMO_PIECES)
     encoded = staged(documents.select("doc_id", ids.alias("ids")), "token-ids")
     counted = encoded.select("ids").mapInArrow(lambda batches: _count_ids(batches, dtype), "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
     counts = np.zeros(max((r.id for r in counted), default=0) + 1, dtype=np.int64)

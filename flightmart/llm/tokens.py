@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 #: Distinct pieces that a worker remembers (about 200 bytes each) before it starts anew.
 MEMO_PIECES = 400_000
+#: Pieces that are handed to the tokenizer library as one text.
+RUN_PIECES = 64
 #: Texts are handled in groups of about so many characters.
 GROUP_CHARS = 1_000_000
 
@@ -41,9 +43,10 @@ class TextEncoder:
     bytes of the numpy type ``dtype``.
     """
 
-    def __init__(self, path: str, lengths_only: bool = False, dtype: str = "<u4"):
+    def __init__(self, path: str, lengths_only: bool = False, dtype: str = "<u4", memo_pieces: int = MEMO_PIECES):
         self._lengths_only = lengths_only
         self._dtype = np.dtype(dtype)
+        self._memo_pieces = memo_pieces
         self._memo: dict[str, int | bytes] = {}
         if path.endswith(".model"):
             import sentencepiece
@@ -81,8 +84,9 @@ class TextEncoder:
         """Remember new pieces. Keys lack the space that stands before all but a text's first piece."""
         plain = [p for p in pieces if " " not in p and p[0] != "\0"]
         if plain:
-            # One call for all: each piece starts at the one token that begins with its space.
-            ids = np.array(self._encode_whole([" " + " ".join(plain)])[0], self._dtype)
+            # Joined in short runs, which the library encodes fastest; each piece starts at the one token that begins with its space.
+            runs = [" " + " ".join(plain[i : i + RUN_PIECES]) for i in range(0, len(plain), RUN_PIECES)]
+            ids = np.concatenate([np.array(i, self._dtype) for i in self._encode_whole(runs)])
             starts = np.flatnonzero(self._starts_word[ids])
             if len(starts) == len(plain):
                 ends = np.append(starts[1:], len(ids))
@@ -101,7 +105,7 @@ class TextEncoder:
             group = texts[start:end]
             cut = [_cut("\0" + t) if self._may_cut(t) else None for t in group]
             distinct = set().union(*(c for c in cut if c))
-            if len(self._memo) + len(distinct) > MEMO_PIECES:
+            if len(self._memo) + len(distinct) > self._memo_pieces:
                 self._memo.clear()
             if new := distinct.difference(self._memo):
                 self._learn(new)
@@ -132,8 +136,8 @@ def _counter(path: str) -> TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def _id_encoder(path: str, dtype: str) -> TextEncoder:
-    return TextEncoder(path, dtype=dtype)
+def _id_encoder(path: str, dtype: str, memo_pieces: int) -> TextEncoder:
+    return TextEncoder(path, dtype=dtype, memo_pieces=memo_pieces)
 
 
 def count_tokens(text: Column, tokenizer: str) -> Column:
@@ -159,16 +163,18 @@ def smallest_id_type(tokenizer: str) -> str:
     return "<u2" if size <= 1 << 16 else "<u4"
 
 
-def encode_tokens(text: Column, tokenizer: str, end_id: int | None = None, dtype: str = "<u4") -> Column:
+def encode_tokens(
+    text: Column, tokenizer: str, end_id: int | None = None, dtype: str = "<u4", memo_pieces: int = MEMO_PIECES
+) -> Column:
     """The token ids of each text as bytes of the numpy type ``dtype``, ``end_id`` appended if given.
 
-    A null text has no ids of its own.
+    A null text has no ids of its own. Workers remember up to ``memo_pieces`` pieces.
     """
     end = b"" if end_id is None else np.array([end_id], dtype).tobytes()
 
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
-        return pa.array([ids + end for ids in token_ids(texts, tokenizer, dtype)], pa.binary())
+        return pa.array([ids + end for ids in token_ids(texts, tokenizer, dtype, memo_pieces)], pa.binary())
 
     return encoded.asNondeterministic()(text)
 
@@ -179,9 +185,9 @@ def _texts(column: pa.Array) -> Iterator[list[str]]:
         yield [t or "" for t in column.slice(start, 256).to_pylist()]
 
 
-def token_ids(texts: pa.Array, tokenizer: str, dtype: str = "<u4") -> Iterator[bytes]:
+def token_ids(texts: pa.Array, tokenizer: str, dtype: str = "<u4", memo_pieces: int = MEMO_PIECES) -> Iterator[bytes]:
     """Each text's ids as bytes of the numpy type ``dtype``, one after the other."""
-    encoder = _id_encoder(tokenizer, dtype)
+    encoder = _id_encoder(tokenizer, dtype, memo_pieces)
     for part in _texts(texts):
         yield from map(b"".join, encoder.pieces(part))
 
