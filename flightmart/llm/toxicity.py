@@ -18,8 +18,9 @@ BUCKETS, SIZE = 1 << 17, 8
 WINDOW = 4
 #: Documents per label that the model is fitted on at most.
 TRAIN_PER_LABEL = 1_500
-#: N-grams in fewer (document, word) pairs of the sample than this are not learned; they would only be memorised.
-MIN_SEEN = 30
+#: Pull of every n-gram's vector towards zero. It holds back what few documents show by chance,
+#: so that rare words can be learned whatever the size of the sample.
+DECAY = 1e-5
 #: Share of n-grams left out at random in each training step, so that a word's score rests on all of them
 #: and a misspelling keeps most of it.
 DROPPED = 0.5
@@ -53,19 +54,14 @@ def _grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(buckets), np.concatenate(owners)
 
 
-def _frequent_grams(words: list[str], seen_in: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(bucket, word) of the n-grams in at least MIN_SEEN (document, word) pairs, and every word's number of n-grams."""
-    parts, seen, n_grams = range(0, len(words), 20_000), np.zeros(BUCKETS), []
-    for start in parts:
+def _grams_in_parts(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """What :func:`_grams` gives, with little memory besides the result."""
+    buckets, owners = [], []
+    for start in range(0, len(words), 20_000):
         bucket, word = _grams(words[start : start + 20_000])
-        seen += np.bincount(bucket, seen_in[start + word], minlength=BUCKETS)
-        n_grams.append(np.bincount(word))
-    kept = []
-    for start in parts:
-        bucket, word = _grams(words[start : start + 20_000])
-        frequent = seen[bucket] >= MIN_SEEN
-        kept.append((bucket[frequent], word[frequent] + np.int32(start)))
-    return np.concatenate([b for b, _ in kept]), np.concatenate([w for _, w in kept]), np.concatenate(n_grams)
+        buckets.append(bucket)
+        owners.append(word + np.int32(start))
+    return np.concatenate(buckets), np.concatenate(owners)
 
 
 def _windows(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -142,8 +138,8 @@ def fit_toxicity(examples: list[tuple[str, object]], epochs: int = 50, rate: flo
     texts = [t for t in texts if t]
     sizes = np.array([len(t) for t in texts])
     words = np.concatenate([np.array(t, dtype=np.int64) for t in texts])
-    seen_in = np.bincount(np.concatenate([np.fromiter(set(t), np.int64) for t in texts]), minlength=len(index))
-    flat, of_word, n_grams = _frequent_grams(list(index), seen_in)
+    flat, of_word = _grams_in_parts(list(index))
+    n_grams = np.bincount(of_word, minlength=len(index))
     used, flat = np.unique(flat, return_inverse=True)
     flat = flat.astype(np.int32)
     document, first, end = _windows(sizes)
@@ -165,14 +161,14 @@ def fit_toxicity(examples: list[tuple[str, object]], epochs: int = 50, rate: flo
         np.add.at(change, end, -error / WINDOW)
         to_word = np.bincount(words, np.cumsum(change)[:-1], minlength=len(index))
         to_gram = np.bincount(flat, (to_word / n_grams)[of_word], minlength=len(used)) * kept
-        gradients = [np.outer(to_gram, weights), table.T @ to_gram, error.sum()]
+        gradients = [np.outer(to_gram, weights) + DECAY * table, table.T @ to_gram, error.sum()]
         values = [table, weights, bias]
         for k, g in enumerate(gradients):
             moments[k] = [0.9 * moments[k][0] + 0.1 * g, 0.99 * moments[k][1] + 0.01 * g * g]
             step = (moments[k][0] / (1 - 0.9**epoch)) / (np.sqrt(moments[k][1] / (1 - 0.99**epoch)) + 1e-8)
             values[k] = values[k] - rate * step
         table, weights, bias = values
-    vectors = np.zeros((BUCKETS, SIZE), dtype=np.float32)  # n-grams not learned say nothing
+    vectors = np.zeros((BUCKETS, SIZE), dtype=np.float32)  # n-grams not seen say nothing
     vectors[used] = table
     return ToxicityModel(vectors, weights.astype(np.float32), float(bias))
 
