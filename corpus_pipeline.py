@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from flightmart.llm import mixing, packing, quality, simhash, tokens, toxicity
 from flightmart.llm.staging import staged
+from flightmart.operators.keys import stored_row_position, with_row_positions
+from flightmart.session import work_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,13 +33,20 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mixture of their sources reads them: all at least once, none over twice."""
-    return mixing.mix_sources(docs, max_passes=2.0).select(docs.columns)
+    """Documents as often as the mixture of their sources reads them: all at least once, none over twice.
+
+    They are written in reading order; ``mix_row`` numbers them from 1.
+    """
+    position = stored_row_position(docs)
+    numbered = docs if position is None else docs.withColumn("stored_row", position)
+    mixed = mixing.mix_sources(numbered, max_passes=2.0).select(*numbered.columns, "mix_block", "mix_order")
+    salt = None if position is None else "stored_row"
+    return with_row_positions(mixed, "mix_row", ["mix_block", "mix_order"], work_path(spark, "mixture"), salt=salt)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of every document in training sequences of 2,048 tokens."""
-    return packing.pack_documents(docs, tokens.default_tokenizer(), capacity=2048)
+    """The place of every document in training sequences of 2,048 tokens, which follow the order of the mixture."""
+    return packing.pack_documents(docs, tokens.default_tokenizer(), capacity=2048, order="mix_row")
 
 
 STAGES = [
