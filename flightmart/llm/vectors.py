@@ -37,11 +37,13 @@ def build_index(vectors: DataFrame) -> DataFrame:
     """One row per usable vector of ``vec_id`` and ``embedding``: its sign bits after the rotation and two scalars.
 
     ``length`` is the vector's, ``shrink`` the inner product of its direction
-    with its code's. Vectors with another number of components than the longest
-    can't be compared and are left out, like null, zero and non-finite ones.
+    with its code's. Vectors with another number of components than most can't be
+    compared and are left out, like null, zero and non-finite ones; of equally frequent sizes the larger counts.
     """
     good = vectors.where(usable(F.col("embedding"))).select(F.col("vec_id").cast("long"), "embedding")
-    size = good.agg(F.max(F.size("embedding"))).first()[0] or 1
+    sizes = good.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), F.desc("size"))
+    most = sizes.first()
+    size = most["size"] if most else 1
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn = rotation(size)

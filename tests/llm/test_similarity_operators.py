@@ -137,6 +137,13 @@ def test_vector_search_recalls_the_nearest(spark, monkeypatch):
     assert hits >= 0.97 * 1500
 
 
+def test_one_longer_vector_removes_no_others(spark):
+    rows = [(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [1.0, 1.0, 1.0])]
+    index = vectors.build_index(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    assert sorted(r.vec_id for r in index.collect()) == [0, 1]
+    assert [(r.query_id, r.vec_id) for r in vectors.nearest(index, index.where("vec_id = 0")).collect()] == [(0, 1)]
+
+
 def test_vector_search_of_few_and_no_vectors(spark):
     few = vectors.build_index(spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5])], "vec_id long, embedding array<float>"))
     assert [(r.query_id, r["rank"], r.vec_id, r.score) for r in vectors.nearest(few, few.where("vec_id = 0")).collect()] == [(0, 1, 1, 0.5)]
