@@ -44,10 +44,12 @@ def likeness(a: Column, b: Column, at_least: float = 0.0) -> Column:
     """The Jaccard similarity of two signature sets.
 
     Sets whose sizes alone keep it under ``at_least`` are not compared and get 0.
+    Null if a set is null.
     """
     small, large = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
     common = F.size(F.array_intersect(a, b))
-    return F.when(small < at_least * large, F.lit(0.0)).otherwise(common / (F.size(a) + F.size(b) - common))
+    alike = F.when(small < at_least * large, F.lit(0.0)).otherwise(common / (F.size(a) + F.size(b) - common))
+    return F.when(a.isNotNull() & b.isNotNull(), alike)
 
 
 def fingerprint_text(signatures: Column) -> Column:
@@ -61,12 +63,16 @@ def with_next_text(documents: DataFrame) -> DataFrame:
     The next document is the one with the next smaller ``doc_id``; the smallest
     is followed by the largest. ``next_text`` holds as many code points as half
     of ``text``, rounded down, or the whole next text if that is shorter. Also
-    adds ``next_signatures``. ``doc_id`` must be unique and not null.
+    adds ``next_signatures``. Every row gives one row. Of several texts with the
+    next ``doc_id``, the one with the smallest hash counts. A row without
+    ``doc_id`` has no next document: an empty text and null signatures.
     """
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    named, nameless = rows.where(F.col("doc_id").isNotNull()), rows.where(F.col("doc_id").isNull())
+    half = F.floor(F.length("text") / 2).cast("int")
     # Neighbours are found among ids alone: by window within each range, and across ranges by their largest id.
-    ranged = rows.select("doc_id", F.floor(F.length("text") / 2).cast("int").alias("half"))
-    ids = staged(ranged.repartitionByRange("doc_id").withColumn("part", F.spark_partition_id()), "id-ranges")
+    distinct = named.groupBy("doc_id").agg(F.max(half).alias("half"), F.min(F.xxhash64("text")).alias("text_hash"))
+    ids = staged(distinct.repartitionByRange("doc_id").withColumn("part", F.spark_partition_id()), "id-ranges")
     least = ids.groupBy("part").agg(F.min_by(F.struct("doc_id", "half"), "doc_id").alias("least"))
     every = Window.orderBy("part")  # one row per range
     around = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -75,9 +81,15 @@ def with_next_text(documents: DataFrame) -> DataFrame:
     wanted = (
         ids.withColumn("above", above)
         .join(F.broadcast(following), "part")
-        .select("doc_id", F.coalesce("above", "beyond").alias("asks"))
+        .select("doc_id", "text_hash", F.coalesce("above", "beyond").alias("asks"))
     )
-    heads = with_signatures(rows.join(wanted, "doc_id"), "text", "next_signatures").select(
-        F.col("asks.doc_id").alias("doc_id"), F.expr("left(text, asks.half)").alias("next_text"), "next_signatures"
+    # The hash is the smallest, so this picks its text; an equality would become a join key and shuffle all texts anew.
+    asked = named.join(wanted, "doc_id").where(F.xxhash64("text") <= F.col("text_hash"))
+    heads = with_signatures(asked, "text", "next_signatures").select(
+        F.col("asks.doc_id").alias("doc_id"), F.expr("left(text, asks.half)").alias("head"), "next_signatures"
     )
-    return rows.join(heads, "doc_id")
+    followed = named.join(heads.dropDuplicates(["doc_id"]), "doc_id").select(
+        "doc_id", "text", F.expr("left(head, length(text) div 2)").alias("next_text"), "next_signatures"
+    )
+    alone = nameless.select("doc_id", "text", F.lit("").alias("next_text"), F.lit(None).cast("array<bigint>").alias("next_signatures"))
+    return followed.unionByName(alone)

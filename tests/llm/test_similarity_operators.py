@@ -114,6 +114,19 @@ def test_fingerprints_of_edited_and_next_texts(corpus):
         assert (r.near_next == 1) == (prints[r.doc_id] == prints[following[r.doc_id]])
 
 
+def test_fingerprints_of_repeated_and_missing_ids(spark):
+    from flightmart.llm.queries import spot_comparison
+
+    rows = [(1, "the cat sat"), (2, "a dog ran off"), (2, "a dog ran off"), (2, "a dog ran off"), (3, "the cow"), (3, "the cow ate grass")]
+    rows += [(None, "the end"), (None, "the end"), (None, None)]
+    found = spot_comparison(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_chars) for r in found) == sorted((d or 0, len(t or "")) for d, t in rows)
+    edited = {(r.doc_id, r.n_chars): r.edited_sha256 for r in found}
+    for key, text in {(2, 13): "a dog r" + "the ca", (3, 7): "the " + "a d", (3, 17): "the cow a" + "a dog ra", (None, 7): "the "}.items():
+        assert edited[key] == hashlib.sha256(text.encode()).hexdigest()
+    assert all((r.near_next is None) == (r.doc_id is None) for r in found)
+
+
 def test_vector_search_recalls_the_nearest(spark, monkeypatch):
     monkeypatch.setattr(vectors, "BLOCK_VECTORS", 700)
     monkeypatch.setattr(vectors, "BLOCK_QUERIES", 40)
