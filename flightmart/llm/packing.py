@@ -1,4 +1,4 @@
-"""Pack documents into training sequences of a fixed length (online best-fit)."""
+"""Pack documents into training sequences of a fixed length (best-fit, longest first within a group)."""
 
 from __future__ import annotations
 
