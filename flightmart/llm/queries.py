@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmart.llm import huffman, language, mixing, packing, quality, simhash, spotsigs, tokens, toxicity, vectors
+from flightmart.llm import huffman, language, mixing, packing, passages, phrases, quality, simhash, spotsigs, tokens, toxicity, vectors, whitening
 from flightmart.llm.labelled import fold
 from flightmart.session import work_path
 
@@ -100,6 +100,22 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 20 words or more that also start earlier."""
+    kept = passages.remove_repeats(_table(spark, folder, "documents"), window=20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language that stick together most, of those that occur 30 times."""
+    return phrases.mine_phrases(_table(spark, folder, "documents"), least=30, top=2000)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's eight leading components, whitened."""
+    return whitening.whitened_components(_table(spark, folder, "embeddings"), components=8)
+
+
 def held_out(folds: int, which: int) -> Column:
     """True for documents of the fold that models don't learn from."""
     return (fold(F.col("doc_id"), folds) == which).alias("held_out")

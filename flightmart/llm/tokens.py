@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -179,6 +180,17 @@ def encode_tokens(
     return encoded.asNondeterministic()(text)
 
 
+def text_groups(column: pa.Array) -> Iterator[tuple[list[str], int]]:
+    """The texts of an Arrow column in groups of about GROUP_CHARS bytes, null ones empty, with the row that each begins at."""
+    total = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(column):
+        before = total[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(total, before + GROUP_CHARS)))
+        yield [t or "" for t in column.slice(start, end - start).to_pylist()], start
+        start = end
+
+
 def _texts(column: pa.Array) -> Iterator[list[str]]:
     """The texts of an Arrow column a few at a time, so that a batch isn't held twice."""
     for start in range(0, len(column), 256):
