@@ -2,9 +2,10 @@
 
 A byte-level BPE tokenizer never merges across a space that is followed by a
 visible character, so a text may be cut there without changing its ids. Texts
-are cut at all these places and each distinct piece is encoded once per worker;
-repeated words then cost one dictionary lookup. Tokenizers without that
-guarantee encode whole texts.
+are cut at all these places, and repeated pieces cost one dictionary lookup. New
+ones are cut once more, between a word and the punctuation or single line break
+beside it, so that each distinct word is encoded once per worker. Tokenizers
+without that guarantee encode whole texts.
 """
 
 from __future__ import annotations
@@ -21,15 +22,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Distinct pieces that a worker remembers (about 200 bytes each) before it starts anew.
+#: Distinct pieces that a worker remembers (about 200 bytes each): those of late, half of them at least.
 MEMO_PIECES = 400_000
 #: Pieces that are handed to the tokenizer library as one text.
 RUN_PIECES = 64
-#: Texts are handled in groups of about so many characters.
+#: Texts are handled in groups of about so many bytes.
 GROUP_CHARS = 1_000_000
 
 # A space before a visible character: the pieces on both sides encode independently.
 _cut = re.compile(r" (?=\S)").split
+# Never joined with a letter before them.
+_MARKS = r"""!"#$%&'()*+,-./:;<=>?@[\]^_`{|}~"""
 
 
 def default_tokenizer(name: str = "byte_bpe_50k.json") -> str:
@@ -48,7 +51,9 @@ class TextEncoder:
         self._lengths_only = lengths_only
         self._dtype = np.dtype(dtype)
         self._memo_pieces = memo_pieces
+        # Keys lack the space that stands before a piece; one without it begins with a zero character instead.
         self._memo: dict[str, int | bytes] = {}
+        self._older: dict[str, int | bytes] = {}
         if path.endswith(".model"):
             import sentencepiece
 
@@ -74,71 +79,115 @@ class TextEncoder:
         self._added = [t["content"] for t in settings["added_tokens"]]
         if self._separable:
             vocabulary = library.get_vocab()
-            self._starts_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-            self._starts_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
+            self._begins = {" ": np.zeros(max(vocabulary.values()) + 1, dtype=bool)}
+            self._begins[" "][[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
+            self._begins["\n"] = np.zeros_like(self._begins[" "])
+            self._begins["\n"][vocabulary["Ċ"]] = True
 
     def _whole(self, texts: list[str]) -> list[int | bytes]:
         encoded = self._encode_whole(texts)
         return list(map(len, encoded)) if self._lengths_only else [np.array(ids, self._dtype).tobytes() for ids in encoded]
 
-    def _learn(self, pieces: set[str]) -> None:
-        """Remember new pieces. Keys lack the space that stands before all but a text's first piece."""
-        plain = [p for p in pieces if " " not in p and p[0] != "\0"]
-        if plain:
-            # Joined in short runs, which the library encodes fastest; each piece starts at the one token that begins with its space.
-            runs = [" " + " ".join(plain[i : i + RUN_PIECES]) for i in range(0, len(plain), RUN_PIECES)]
-            ids = np.concatenate([np.array(i, self._dtype) for i in self._encode_whole(runs)])
-            starts = np.flatnonzero(self._starts_word[ids])
-            if len(starts) == len(plain):
-                ends = np.append(starts[1:], len(ids))
-                if self._lengths_only:
-                    self._memo.update(zip(plain, (ends - starts).tolist()))
-                else:
-                    data, size = ids.tobytes(), self._dtype.itemsize
-                    bounds = zip(plain, (starts * size).tolist(), (ends * size).tolist())
-                    self._memo.update((p, data[a:b]) for p, a, b in bounds)
-        rest = [p for p in pieces if p not in self._memo]
-        self._memo.update(zip(rest, self._whole([p[1:] if p[0] == "\0" else " " + p for p in rest])))
-
-    def pieces(self, texts: list[str]) -> Iterator[list[int | bytes]]:
-        """What is kept of each text's pieces, in order; their ids joined are the text's ids."""
+    def _words(self, words: list[str], before: str) -> list[int | bytes]:
+        """What is kept of words that each begin with ``before``, a space or line break, which begins a token."""
+        # Joined in short runs, which the library encodes fastest.
+        runs = ["".join(words[i : i + RUN_PIECES]) for i in range(0, len(words), RUN_PIECES)]
+        ids = np.concatenate([np.empty(0, self._dtype), *(np.array(i, self._dtype) for i in self._encode_whole(runs))])
+        starts = np.flatnonzero(self._begins[before][ids])
+        if len(starts) != len(words):
+            return self._whole(words)
+        ends = np.append(starts[1:], len(ids))
+        if self._lengths_only:
+            return (ends - starts).tolist()
+        data, size = ids.tobytes(), self._dtype.itemsize
+        return [data[a:b] for a, b in zip((starts * size).tolist(), (ends * size).tolist())]
+
+    def _learn(self, pieces: list[str]) -> dict[str, int | bytes]:
+        """What is kept of new pieces."""
+        words, rest, ends = [], [], {}
+        for p in pieces:
+            if p.isalpha():
+                words.append(p)
+                continue
+            # A word after a single line break, or marks after a word, are encoded by themselves.
+            head, line, tail = p.rpartition("\n")
+            if not line:
+                head = p.rstrip(_MARKS)
+                tail = p[len(head) :]
+            if tail and (head.isalpha() if not line else tail.isalpha() and head and not head[-1].isspace()):
+                ends[p] = head, line + tail
+            else:
+                rest.append(p)
+        learned = dict(zip(words, self._words([" " + w for w in words], " ")))
+        learned.update(zip(rest, self._whole([p[1:] if p[0] == "\0" else " " + p for p in rest])))
+        if ends:
+            heads = list({head for head, _ in ends.values()}.difference(learned))
+            heads = learned | dict(zip(heads, self._recall(heads)))
+            tails = {tail for _, tail in ends.values()}
+            lines, marks = [t for t in tails if t[0] == "\n"], [t for t in tails if t[0] != "\n"]
+            kept = dict(zip(lines + marks, self._words(lines, "\n") + self._whole(marks)))
+            learned.update([(p, heads[head] + kept[tail]) for p, (head, tail) in ends.items()])
+        return learned
+
+    def _recall(self, pieces: list[str]) -> list[int | bytes]:
+        """What is kept of each piece. Those not asked for lately are forgotten when there are too many."""
+        if len(self._memo) > self._memo_pieces // 2:
+            self._older, self._memo = self._memo, {}
+        kept = list(map(self._memo.get, pieces))
+        if new := [i for i, known in enumerate(kept) if known is None]:
+            again = {p: self._older[p] for i in new if (p := pieces[i]) in self._older} if self._older else {}
+            again.update(self._learn([p for i in new if (p := pieces[i]) not in again]))
+            self._memo.update(again)
+            for i in new:
+                kept[i] = again[pieces[i]]
+        return kept
+
+    def encode(self, texts: pa.Array) -> Iterator[int | bytes]:
+        """The number of ids of each text, or the ids. A null text has none."""
+        join = sum if self._lengths_only else b"".join
         for start, end in _groups(texts):
-            group = texts[start:end]
-            cut = [_cut("\0" + t) if self._may_cut(t) else None for t in group]
-            distinct = set().union(*(c for c in cut if c))
-            if len(self._memo) + len(distinct) > self._memo_pieces:
-                self._memo.clear()
-            if new := distinct.difference(self._memo):
-                self._learn(new)
-            get = self._memo.__getitem__
-            for text, c in zip(group, cut):
-                yield self._whole([text]) if c is None else list(map(get, c))
-
-    def _may_cut(self, text: str) -> bool:
-        """False where added tokens change how the text around them is split, or a key would be ambiguous."""
-        return self._separable and "\0" not in text and not any(a in text for a in self._added)
-
-
-def _groups(texts: list[str]) -> Iterator[tuple[int, int]]:
-    """Consecutive index ranges holding about GROUP_CHARS characters each."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text)
-        if size >= GROUP_CHARS:
-            yield start, i + 1
-            start, size = i + 1, 0
-    if start < len(texts):
-        yield start, len(texts)
+            group = pc.fill_null(texts.slice(start, end - start), "")
+            whole = np.full(len(group), not self._separable)
+            # Added tokens change how the text around them is split; a zero character would make a key ambiguous.
+            for found in ["\0", *self._added] if self._separable else []:
+                whole |= pc.match_substring(group, found).to_numpy(zero_copy_only=False)
+            cut = pc.split_pattern(pc.binary_join_element_wise("\0", group.filter(pa.array(~whole)), ""), " ")
+            coded = cut.flatten().dictionary_encode()
+            pieces, at, first = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy(), cut.offsets.to_numpy()
+            # A space before white space or the end is no place to cut.
+            wrong = np.array([not p or p[0].isspace() for p in pieces], dtype=bool)
+            uneven = np.add.reduceat(wrong[at], first[:-1]) > 0 if wrong.any() else np.zeros(len(cut), dtype=bool)
+            kept = np.empty(len(pieces), dtype=object)
+            kept[:] = self._recall(["\0" if w else p for w, p in zip(wrong.tolist(), pieces)] if wrong.any() else pieces)
+            kept, rows = kept[at], iter(range(len(cut)))
+            for i, entire in enumerate(whole.tolist()):
+                if entire:
+                    yield self._whole([group[i].as_py()])[0]
+                elif uneven[row := next(rows)]:
+                    yield join(self._recall(_cut("\0" + group[i].as_py())))
+                else:
+                    yield join(kept[first[row] : first[row + 1]].tolist())
 
 
-@lru_cache(maxsize=2)
-def _counter(path: str) -> TextEncoder:
-    return TextEncoder(path, lengths_only=True)
+def _groups(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges of rows holding about GROUP_CHARS bytes each."""
+    total = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(texts):
+        end = max(start + 1, int(np.searchsorted(total, (total[start - 1] if start else 0) + GROUP_CHARS)))
+        yield start, end
+        start = end
+
+
+def text_groups(texts: pa.Array) -> Iterator[tuple[list[str], int]]:
+    """The texts of a column a few at a time, null ones empty, with the row that each group begins at."""
+    for start, end in _groups(texts):
+        yield [t or "" for t in texts.slice(start, end - start).to_pylist()], start
 
 
 @lru_cache(maxsize=2)
-def _id_encoder(path: str, dtype: str, memo_pieces: int) -> TextEncoder:
-    return TextEncoder(path, dtype=dtype, memo_pieces=memo_pieces)
+def _encoder(path: str, lengths_only: bool, dtype: str, memo_pieces: int) -> TextEncoder:
+    return TextEncoder(path, lengths_only, dtype, memo_pieces)
 
 
 def count_tokens(text: Column, tokenizer: str) -> Column:
@@ -146,7 +195,7 @@ def count_tokens(text: Column, tokenizer: str) -> Column:
 
     @F.arrow_udf("long")
     def counted(texts: pa.Array) -> pa.Array:
-        return pa.array([sum(p) for part in _texts(texts) for p in _counter(tokenizer).pieces(part)], pa.int64())
+        return pa.array(_encoder(tokenizer, True, "<u4", MEMO_PIECES).encode(texts), pa.int64())
 
     return counted.asNondeterministic()(text)
 
@@ -191,17 +240,9 @@ def text_groups(column: pa.Array) -> Iterator[tuple[list[str], int]]:
         start = end
 
 
-def _texts(column: pa.Array) -> Iterator[list[str]]:
-    """The texts of an Arrow column a few at a time, so that a batch isn't held twice."""
-    for start in range(0, len(column), 256):
-        yield [t or "" for t in column.slice(start, 256).to_pylist()]
-
-
 def token_ids(texts: pa.Array, tokenizer: str, dtype: str = "<u4", memo_pieces: int = MEMO_PIECES) -> Iterator[bytes]:
     """Each text's ids as bytes of the numpy type ``dtype``, one after the other."""
-    encoder = _id_encoder(tokenizer, dtype, memo_pieces)
-    for part in _texts(texts):
-        yield from map(b"".join, encoder.pieces(part))
+    return _encoder(tokenizer, False, dtype, memo_pieces).encode(texts)
 
 
 def token_report(documents: DataFrame, tokenizer: str, limit: int) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -42,14 +44,17 @@ def test_counts_by_other_tokenizers(corpus):
         assert counted and all(r.n == count(r.text) for r in counted)
 
 
-def test_memo_starts_anew_when_full(tokenizer, monkeypatch):
-    monkeypatch.setattr(tokens, "MEMO_PIECES", 5)
-    monkeypatch.setattr(tokens, "GROUP_CHARS", 10)
-    texts = ["one two three four", "five six one two seven eight", "one two", "nine"]
+def test_ids_of_odd_texts_equal_the_library(tokenizer, monkeypatch):
+    """Made-up texts of every kind of neighbour, with a memo that is soon full."""
+    monkeypatch.setattr(tokens, "GROUP_CHARS", 3_000)
+    r = random.Random(1)
+    parts = ["a", "Bc", "thé", "½", "5", "_", ".", "'s", "'", "\n", "\n\n", " ", "  ", "\t", "\r\n", "\xa0", "\x1c", "漢", "%%", "ɏ", "×", "\0", "<|endoftext|>", "\u0301", "٣", "\x85", "A\nB", "x.\nY"]
+    texts = ["".join(r.choice(parts) for _ in range(r.randrange(25))) for _ in range(20_000)] + [None]
     library = Tokenizer.from_file(tokenizer)
-    assert [sum(p) for p in tokens.TextEncoder(tokenizer, lengths_only=True).pieces(texts)] == [
-        len(library.encode(t).ids) for t in texts
-    ]
+    want = [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert list(tokens.TextEncoder(tokenizer, lengths_only=True, memo_pieces=2_000).encode(pa.array(texts))) == list(map(len, want))
+    ids = tokens.TextEncoder(tokenizer, dtype="<u2", memo_pieces=2_000).encode(pa.array(texts))
+    assert all(got == np.array(own, "<u2").tobytes() for got, own in zip(ids, want, strict=True))
 
 
 def test_token_files_return_every_document_in_order(spark, corpus, tokenizer, expected, monkeypatch):
