@@ -4,9 +4,9 @@ Examples (with spark-submit or plain python)::
 
     python -m flightmart check-sources --source /data/ops
     python -m flightmart build --source /data/ops --warehouse /data/dwh
-    python -m flightmart load load_fact_booking_chunked --source /data/ops --warehouse /data/dwh \\
-        --start 55000000 --stop 56000000 --step 1000000
+    python -m flightmart load load_fact_booking_chunked --source /data/ops --warehouse /data/dwh --step 5000000
     python -m flightmart resume-bookings --run-id 20261231T000000-abcd1234 --source /data/ops --warehouse /data/dwh
+    python -m flightmart refresh --source /data/ops --warehouse /data/dwh
     python -m flightmart stream bookings --source-folder /landing/booking --warehouse /data/dwh --checkpoint /chk/booking
     python -m flightmart analyze --warehouse /data/dwh --output /data/reports/delays
 
@@ -20,7 +20,7 @@ import argparse
 import json
 import sys
 
-from flightmart.plans import analysis, loads
+from flightmart.plans import analysis, loads, refreshes
 from flightmart.session import build_session, work_path
 from flightmart.sources.tables import ParquetSource, source_schema_check
 from flightmart.sources.warehouse import ParquetWarehouse
@@ -36,6 +36,28 @@ def _print_reports(reports) -> None:
         }))
 
 
+def _booking_range(spark, source, args) -> dict:
+    """The chunks of a booking load: all ids unless the arguments say otherwise.
+
+    The run's id is printed before the load begins, as resuming it takes that.
+    """
+    first, after_last = loads.whole_booking_range(spark, source)
+    run_id = loads.new_run_id()
+    print(f"bookings load as run {run_id}", flush=True)
+    return {
+        "start": first if args.start is None else args.start,
+        "stop": after_last if args.stop is None else args.stop,
+        "step": args.step,
+        "run_id": run_id,
+    }
+
+
+def _add_booking_options(command: argparse.ArgumentParser, step: int | None) -> None:
+    command.add_argument("--start", type=int, default=None, help="first booking id (default: the smallest)")
+    command.add_argument("--stop", type=int, default=None, help="booking id to stop at (default: after the largest)")
+    command.add_argument("--step", type=int, default=step, help="booking ids per chunk")
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="flightmart", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -46,24 +68,23 @@ def main(argv: list[str] | None = None) -> int:
     build = sub.add_parser("build", help="run all eight warehouse loads, dimensions first")
     build.add_argument("--source", required=True)
     build.add_argument("--warehouse", required=True)
-    build.add_argument("--start", type=int, default=None, help="first booking id (default: the smallest)")
-    build.add_argument("--stop", type=int, default=None, help="booking id to stop at (default: after the largest)")
-    build.add_argument("--step", type=int, default=loads.BOOKING_CHUNK_STEP, help="booking ids per chunk")
+    _add_booking_options(build, loads.BOOKING_CHUNK_STEP)
 
     one = sub.add_parser("load", help="run one warehouse load")
     one.add_argument("job", choices=loads.BUILD_ORDER)
     one.add_argument("--source", required=True)
     one.add_argument("--warehouse", required=True)
-    for flag, default in (("--start", loads.BOOKING_CHUNK_START), ("--stop", loads.BOOKING_CHUNK_STOP), ("--step", loads.BOOKING_CHUNK_STEP)):
-        one.add_argument(flag, type=int, default=default, help="booking chunks (chunked booking load only)")
+    _add_booking_options(one, loads.BOOKING_CHUNK_STEP)
 
     resume = sub.add_parser("resume-bookings", help="finish a stopped chunked booking load")
     resume.add_argument("--run-id", required=True)
     resume.add_argument("--source", required=True)
     resume.add_argument("--warehouse", required=True)
-    resume.add_argument("--start", type=int, default=loads.BOOKING_CHUNK_START)
-    resume.add_argument("--stop", type=int, default=loads.BOOKING_CHUNK_STOP)
-    resume.add_argument("--step", type=int, default=loads.BOOKING_CHUNK_STEP)
+    _add_booking_options(resume, None)
+
+    refresh = sub.add_parser("refresh", help="bring all warehouse tables up to date with their sources")
+    refresh.add_argument("--source", required=True)
+    refresh.add_argument("--warehouse", required=True)
 
     stream = sub.add_parser("stream", help="load arriving files into the warehouse, restartably")
     stream.add_argument("table", choices=("bookings", "flight-log"))
@@ -89,24 +110,21 @@ def main(argv: list[str] | None = None) -> int:
         return 1 if any(r["missing_columns"] for r in rows) else 0
     if args.command == "build":
         source = ParquetSource(args.source)
-        first, after_last = loads.whole_booking_range(spark, source)
-        bookings = {
-            "start": first if args.start is None else args.start,
-            "stop": after_last if args.stop is None else args.stop,
-            "step": args.step,
-        }
+        bookings = _booking_range(spark, source, args)
         _print_reports(loads.build_warehouse(spark, source, ParquetWarehouse(args.warehouse), bookings=bookings))
     elif args.command == "load":
-        extra = {}
-        if args.job == loads.BOOKING_JOB:
-            extra = {"start": args.start, "stop": args.stop, "step": args.step}
-        _print_reports([loads.run_named_load(spark, args.job, ParquetSource(args.source), ParquetWarehouse(args.warehouse), **extra)])
+        source = ParquetSource(args.source)
+        extra = _booking_range(spark, source, args) if args.job == loads.BOOKING_JOB else {}
+        _print_reports([loads.run_named_load(spark, args.job, source, ParquetWarehouse(args.warehouse), **extra)])
     elif args.command == "resume-bookings":
         report = loads.load_fact_booking_chunked(
             spark, ParquetSource(args.source), ParquetWarehouse(args.warehouse),
             args.start, args.stop, args.step, run_id=args.run_id, resume=True,
         )
         _print_reports([report])
+    elif args.command == "refresh":
+        for r in refreshes.refresh_warehouse(spark, ParquetSource(args.source), ParquetWarehouse(args.warehouse)):
+            print(json.dumps(vars(r)))
     elif args.command == "stream":
         start = streams.booking_stream_load if args.table == "bookings" else streams.flight_log_stream_load
         query = start(

@@ -2,16 +2,17 @@
 
 None of the source relations is enforced, so orphans exist (bookings naming an
 absent flight, flights naming an absent airport, geography rows for airports
-that do not exist). Each check first counts child rows per referenced key
-(map-side partial aggregation, so a key held by a large share of rows, such as
-the group-booking passenger, costs no skew), then keeps the keys the parent
-lacks with a left anti join on distinct parent keys. NULL references are not
-orphans.
+that do not exist). Child and parent rows are gathered per key in one
+aggregation (partly on the map side, so a key held by a large share of rows, such
+as the group-booking passenger, costs no skew), which tells the keys that only
+child rows have. NULL references are not orphans.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # (child table, child column, parent table, parent column): the documented relations.
@@ -39,38 +40,37 @@ RELATIONS = (
     ("passengerdetails", "passenger_id", "passenger", "passenger_id"),
 )
 
-REPORT_SCHEMA = "child_table string, child_column string, parent_table string, orphan_rows bigint, orphan_keys bigint"
-
-
-def orphans(child: DataFrame, child_column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """One row: child rows whose non-NULL reference has no parent row, and how many distinct keys."""
-    per_key = (
-        child.select(F.col(f"`{child_column}`").alias("_fm_ref"))
-        .where(F.col("_fm_ref").isNotNull())
-        .groupBy("_fm_ref")
-        .agg(F.count(F.lit(1)).alias("_fm_rows"))
-    )
-    keys = parent.select(F.col(f"`{parent_column}`").alias("_fm_ref")).distinct()
-    missing = per_key.join(keys, "_fm_ref", "left_anti")
-    return missing.agg(
-        F.coalesce(F.sum("_fm_rows"), F.lit(0)).cast("bigint").alias("orphan_rows"),
-        F.count(F.lit(1)).cast("bigint").alias("orphan_keys"),
-    )
-
-
 def referential_integrity_report(tables: dict[str, DataFrame], relations=RELATIONS) -> DataFrame:
-    """One row per relation: child table and column, parent table, orphan rows and keys."""
-    parts = [
-        orphans(tables[child], column, tables[parent], parent_column).select(
-            F.lit(child).alias("child_table"),
-            F.lit(column).alias("child_column"),
-            F.lit(parent).alias("parent_table"),
-            "orphan_rows",
-            "orphan_keys",
-        )
-        for child, column, parent, parent_column in relations
+    """One row per relation: child table and column, parent table, orphan rows and keys.
+
+    Every row of a child table becomes one (relation, key) row per reference in a
+    single scan; keys are compared as strings, so that all relations share one aggregation.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    key = lambda column: F.col(f"`{column}`").cast("string")
+    by_child: dict[str, list[Column]] = {}
+    by_parent: dict[str, dict[str, list[int]]] = {}
+    for number, (child, column, parent, parent_column) in enumerate(relations):
+        by_child.setdefault(child, []).append(F.struct(F.lit(number).alias("relation"), key(column).alias("ref")))
+        by_parent.setdefault(parent, {}).setdefault(parent_column, []).append(number)
+    rows = [
+        tables[t].select(F.inline(F.array(*refs))).where(F.col("ref").isNotNull()).withColumn("n", F.lit(1)) for t, refs in by_child.items()
     ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    for table, columns in by_parent.items():
+        for column, numbers in columns.items():
+            relation = F.explode(F.array(*map(F.lit, numbers))).alias("relation")
+            rows.append(tables[table].select(relation, key(column).alias("ref"), F.lit(None).cast("int").alias("n")))
+    # A parent's rows have no ``n``, so a key without any of them is an orphan's.
+    per_key = reduce(DataFrame.unionByName, rows).groupBy("relation", "ref").agg(F.sum("n").alias("n"), F.max(F.col("n").isNull()).alias("known"))
+    missing = per_key.where(~F.col("known"))
+    counts = missing.groupBy("relation").agg(F.sum("n").alias("orphan_rows"), F.count(F.lit(1)).alias("orphan_keys"))
+    names = [(i, child, column, parent) for i, (child, column, parent, _) in enumerate(relations)]
+    listed = spark.createDataFrame(names, "relation int, child_table string, child_column string, parent_table string")
+    # One row per relation on either side.
+    return listed.join(F.broadcast(counts), "relation", "left").select(
+        "child_table",
+        "child_column",
+        "parent_table",
+        F.coalesce("orphan_rows", F.lit(0)).cast("bigint").alias("orphan_rows"),
+        F.coalesce("orphan_keys", F.lit(0)).cast("bigint").alias("orphan_keys"),
+    )

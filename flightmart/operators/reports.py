@@ -21,6 +21,15 @@ DELAY = "delay_minutes"
 MEAN = "avg_delay_minutes"
 
 
+def mean_delay() -> Column:
+    """The mean delay in minutes, the same in whatever order rows are added.
+
+    Whole microseconds are summed and divided once, so equal means are equal numbers.
+    """
+    micros = F.round(F.col(DELAY) * F.lit(60_000_000.0)).cast("decimal(19,0)")
+    return F.try_divide(F.sum(micros).cast("double"), F.count(DELAY) * F.lit(60_000_000.0))
+
+
 def mean_delay_by(features: DataFrame, key: str, ordered: bool = False) -> DataFrame:
     """Mean of the non-NULL delays per non-NULL ``key``; early arrivals count negative.
 
@@ -29,7 +38,7 @@ def mean_delay_by(features: DataFrame, key: str, ordered: bool = False) -> DataF
     out = (
         features.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.avg(DELAY).cast("double").alias(MEAN))
+        .agg(mean_delay().alias(MEAN))
     )
     return out.orderBy(key) if ordered else out
 
@@ -190,7 +199,7 @@ def delay_by_origin_airport(features: DataFrame) -> DataFrame:
         .groupBy("from_airport_id")
         .agg(
             F.count(F.lit(1)).alias("flights"),
-            F.avg(DELAY).cast("double").alias(MEAN),
+            mean_delay().alias(MEAN),
             F.avg(F.col("is_delayed").cast("double")).alias("delayed_share"),
         )
     )
@@ -259,7 +268,7 @@ def delay_by_route_month(features: DataFrame) -> DataFrame:
     return (
         features.where(F.col("route").isNotNull() & F.col("departure").isNotNull())
         .groupBy("route", month)
-        .agg(F.count(F.lit(1)).cast("bigint").alias("rows"), F.avg(DELAY).cast("double").alias(MEAN))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("rows"), mean_delay().alias(MEAN))
     )
 
 

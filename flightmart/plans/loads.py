@@ -14,7 +14,8 @@ next load reads the target only for keys above that figure.
 Bookings load in consecutive ``booking_id`` chunks, one write per chunk. Each
 chunk is written as its own batch partition of ``fact_booking`` and recorded
 in the ledger when it completes, so a stopped load can be resumed: finished
-chunks are skipped and an unfinished chunk's batch is replaced as a whole.
+chunks are skipped and an unfinished chunk's batch is replaced as a whole. How
+a run cuts its chunks is recorded before it writes, and resuming keeps to that.
 Independent loads run concurrently: the dimensions together, then the facts.
 """
 
@@ -39,6 +40,7 @@ from flightmart.sources.tables import check_columns, count_rows, require_columns
 from flightmart.sources.warehouse import declared_select
 
 LEDGER_TABLE = "_load_ledger"
+CHUNKING_TABLE = "_load_chunking"
 _LEDGER_LOCK = threading.Lock()
 _LOG = logging.getLogger(__name__)
 
@@ -115,7 +117,7 @@ def new_run_id() -> str:
     return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
 
-def _read_sources(spark: SparkSession, source, tables) -> tuple[list[DataFrame], dict[str, int]]:
+def read_sources(spark: SparkSession, source, tables) -> tuple[list[DataFrame], dict[str, int]]:
     """Source frames with declared types and their row counts; fails on a missing column."""
     stored = {t: source.load(spark, t) for t in tables}
     check_columns(stored)
@@ -145,7 +147,7 @@ def run_load(
     """Run one warehouse load: read, transform, conform, key and append."""
     job = LOAD_JOBS[job] if isinstance(job, str) else job
     run_id = run_id or new_run_id()
-    frames, rows_read = _read_sources(spark, source, job.sources)
+    frames, rows_read = read_sources(spark, source, job.sources)
     rows = job.transform(*frames)
     start_after = next_key(spark, warehouse, job.target)
     staging_root = work_path(spark, "staging")
@@ -230,13 +232,33 @@ def next_key(spark: SparkSession, warehouse, target: str) -> int:
     return warehouse.max_key(spark, target, WAREHOUSE_TABLES[target].key, above=floor)
 
 
+CHUNKING_SCHEMA = "target string, load_run string, start bigint, stop bigint, step bigint"
+
+
+def record_chunking(spark: SparkSession, warehouse, target: str, run_id: str, start: int, stop: int, step: int) -> None:
+    """Note how a chunked load cuts its id range, before it writes anything."""
+    with _LEDGER_LOCK:
+        warehouse.append(spark.createDataFrame([(target, run_id, start, stop, step)], CHUNKING_SCHEMA), CHUNKING_TABLE)
+
+
+def recorded_chunking(spark: SparkSession, warehouse, target: str, run_id: str) -> tuple[int, int, int]:
+    """``(start, stop, step)`` of a chunked load; fails for a run that never began."""
+    found = []
+    if warehouse.exists(spark, CHUNKING_TABLE):
+        runs = warehouse.load_as(spark, CHUNKING_TABLE, CHUNKING_SCHEMA)
+        found = runs.where((F.col("target") == target) & (F.col("load_run") == run_id)).select("start", "stop", "step").take(1)
+    if not found:
+        raise ValueError(f"no load {run_id} of {target} has begun in this warehouse")
+    return tuple(found[0])
+
+
 def load_fact_booking_chunked(
     spark: SparkSession,
     source,
     warehouse,
-    start: int = BOOKING_CHUNK_START,
-    stop: int = BOOKING_CHUNK_STOP,
-    step: int = BOOKING_CHUNK_STEP,
+    start: int | None = None,
+    stop: int | None = None,
+    step: int | None = None,
     run_id: str | None = None,
     resume: bool = False,
 ) -> LoadReport:
@@ -251,13 +273,25 @@ def load_fact_booking_chunked(
     With ``resume=True`` and the ``run_id`` of a stopped run, chunks that run
     finished are skipped and the others are written again, replacing whatever
     part of them the stopped run left; after that the target holds each booking
-    of the chunks exactly once. Without ``resume``, a new run appends again.
+    of the chunks exactly once. The chunks are those of the stopped run; other
+    values of ``start``, ``stop`` or ``step`` are refused. Without ``resume``, a new
+    run appends again, by default the ids from 55,000,000 below 55,099,798.
     """
     if resume and not run_id:
         raise ValueError("resuming needs the run_id of the stopped load")
     run_id = run_id or new_run_id()
-    (booking,), rows_read = _read_sources(spark, source, ("booking",))
+    asked = (start, stop, step)
+    if resume:
+        start, stop, step = recorded_chunking(spark, warehouse, "fact_booking", run_id)
+        if any(a not in (None, b) for a, b in zip(asked, (start, stop, step))):
+            raise ValueError(f"load {run_id} has start {start}, stop {stop} and step {step}; it can't go on with others")
+    else:
+        defaults = (BOOKING_CHUNK_START, BOOKING_CHUNK_STOP, BOOKING_CHUNK_STEP)
+        start, stop, step = (d if a is None else a for a, d in zip(asked, defaults))
+    (booking,), rows_read = read_sources(spark, source, ("booking",))
     chunks = booking_chunks(start, stop, step)
+    if not resume:
+        record_chunking(spark, warehouse, "fact_booking", run_id, start, stop, step)
     done = finished_chunks(spark, warehouse, "fact_booking", run_id) if resume else {}
     todo = [(lo, hi) for lo, hi in chunks if lo not in done]
     reports: dict[int, ChunkReport] = dict(done)
@@ -291,7 +325,7 @@ def load_new_bookings(
     nothing. The report names each range written and its rows.
     """
     run_id = run_id or new_run_id()
-    (booking,), rows_read = _read_sources(spark, source, ("booking",))
+    (booking,), rows_read = read_sources(spark, source, ("booking",))
     missing = booking
     if warehouse.exists(spark, "fact_booking"):
         missing = booking.join(warehouse.read(spark, "fact_booking").select("booking_id"), "booking_id", "left_anti")
@@ -370,7 +404,7 @@ def build_warehouse(
 ) -> list[LoadReport]:
     """Run the warehouse loads: all dimensions first, then the facts.
 
-    ``bookings`` holds ``start``, ``stop`` and ``step`` of the booking chunks.
+    ``bookings`` holds ``start``, ``stop`` and ``step`` of the booking chunks, and ``run_id`` if their run should have that.
 
     Loads within each group are independent and run concurrently.
     """

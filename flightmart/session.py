@@ -86,6 +86,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that a pattern with wildcards matches."""
+    fs, hpath = _hadoop_path(spark, pattern)
+    return [str(found.getPath()) for found in fs.globStatus(hpath) or []]
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a folder, as tables written by several tasks are."""
     fs, hpath = _hadoop_path(spark, path)

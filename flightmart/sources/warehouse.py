@@ -4,6 +4,9 @@
 with ``partition_by`` (the facts loaded in batches) are partitioned by
 ``load_run`` and ``load_batch``: a batch that failed part-way is replaced as a
 whole with Spark's dynamic partition overwrite, which makes restarts exact.
+A table whose stored rows change gets a new version in ``<root>/<table>@<n>``; the
+highest one that was written completely is the table. Older versions stay for
+those who still read them, until someone clears them away.
 ``JdbcWarehouse`` appends through Spark's JDBC writer.
 
 Both assume one writer per table at a time: the largest existing key is read
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from flightmart.schemas import WAREHOUSE_TABLES
-from flightmart.session import path_exists
+from flightmart.session import matching_paths, path_exists
 
 
 def declared_select(df: DataFrame, table: str) -> DataFrame:
@@ -54,25 +57,52 @@ class ParquetWarehouse:
     root: str
 
     def path(self, table: str) -> str:
+        """The folder of a table's first version."""
         return f"{self.root.rstrip('/')}/{table}"
 
+    def _version(self, spark: SparkSession, table: str) -> int:
+        """The number of the newest complete version; 0 for a table that was never rewritten."""
+        done = matching_paths(spark, f"{self.path(table)}@*/_SUCCESS")
+        return max((int(p.split("/")[-2].rpartition("@")[2]) for p in done), default=0)
+
+    def current_path(self, spark: SparkSession, table: str) -> str:
+        """The folder that holds the table now."""
+        version = self._version(spark, table)
+        return f"{self.path(table)}@{version}" if version else self.path(table)
+
+    def write_version(self, df: DataFrame, table: str) -> None:
+        """Put ``df``, partition columns included, in place of the table's rows.
+
+        Spark marks the new version's folder when all of it is written; from then on it is the table.
+        """
+        spark, spec = df.sparkSession, WAREHOUSE_TABLES[table]
+        # A number once begun isn't used again, so what a stopped attempt left is never read.
+        begun = [int(p.rpartition("@")[2]) for p in matching_paths(spark, f"{self.path(table)}@*")]
+        writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        if spec.partition_by:
+            writer = writer.partitionBy(*spec.partition_by)
+        writer.parquet(f"{self.path(table)}@{max(begun, default=0) + 1}")
+
     def exists(self, spark: SparkSession, table: str) -> bool:
-        return path_exists(spark, self.path(table))
+        return path_exists(spark, self.current_path(spark, table))
 
     def load(self, spark: SparkSession, table: str) -> DataFrame:
         """The stored table, all stored columns (partition columns included)."""
-        return spark.read.parquet(self.path(table))
+        return spark.read.parquet(self.current_path(spark, table))
 
     def load_as(self, spark: SparkSession, table: str, schema: str | StructType) -> DataFrame:
         """The stored table by a given schema, also while its first file is being written."""
-        return spark.read.schema(schema).parquet(self.path(table))
+        return spark.read.schema(schema).parquet(self.current_path(spark, table))
+
+    def load_stored(self, spark: SparkSession, table: str) -> DataFrame:
+        """A declared table with the columns it is partitioned by; without rows if none were loaded yet."""
+        schema = stored_schema(table)
+        return self.load_as(spark, table, schema) if self.exists(spark, table) else spark.createDataFrame([], schema)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The table with its declared columns and types; without rows if none were loaded yet."""
         if table in WAREHOUSE_TABLES:
-            schema = stored_schema(table)
-            stored = self.load_as(spark, table, schema) if self.exists(spark, table) else spark.createDataFrame([], schema)
-            return declared_select(stored, table)
+            return declared_select(self.load_stored(spark, table), table)
         return self.load(spark, table)
 
     def max_key(self, spark: SparkSession, table: str, key: str, above: int = 0) -> int:
@@ -90,13 +120,13 @@ class ParquetWarehouse:
     def append(self, df: DataFrame, table: str, partition_values: dict | None = None) -> int:
         """Append rows by column name; create the table when missing. Returns rows written."""
         spec = WAREHOUSE_TABLES.get(table)
-        df = self._with_partitions(df, table, partition_values)
+        df = self.with_partitions(df, table, partition_values)
 
         def write(frame: DataFrame) -> None:
             writer = frame.write.mode("append")
             if spec is not None and spec.partition_by:
                 writer = writer.partitionBy(*spec.partition_by)
-            writer.parquet(self.path(table))
+            writer.parquet(self.current_path(frame.sparkSession, table))
 
         return append_counted(df, write)
 
@@ -107,20 +137,21 @@ class ParquetWarehouse:
         overwrite), so earlier batches and other runs stay untouched.
         """
         spec = WAREHOUSE_TABLES[table]
-        df = self._with_partitions(df, table, partition_values)
+        df = self.with_partitions(df, table, partition_values)
 
         def write(frame: DataFrame) -> None:
             (
                 frame.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(*spec.partition_by)
-                .parquet(self.path(table))
+                .parquet(self.current_path(frame.sparkSession, table))
             )
 
         return append_counted(df, write)
 
     @staticmethod
-    def _with_partitions(df: DataFrame, table: str, partition_values: dict | None) -> DataFrame:
+    def with_partitions(df: DataFrame, table: str, partition_values: dict | None) -> DataFrame:
+        """``df`` with the columns that its table is partitioned by."""
         spec = WAREHOUSE_TABLES.get(table)
         if spec is None or not spec.partition_by:
             return df

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pytest
 
 from flightmart.__main__ import main
+from tests.test_keys_and_loads import stop_in_chunk
+from tests.test_whole_loads import BOOKING
 
 
 def test_check_build_and_analyze(spark, sf001, scratch, capsys):
@@ -53,3 +56,22 @@ def test_load_resume_and_stream_commands(spark, sf001, scratch, capsys):
     assert spark.read.parquet(f"{scratch}/stream_dwh/fact_flight_log").count() == spark.read.parquet(
         f"{sf001}/flight_log.parquet"
     ).count()
+
+
+def test_a_stopped_build_is_resumed_by_the_id_it_printed(spark, sf001, scratch, capsys, monkeypatch):
+    folders = ["--source", sf001, "--warehouse", f"{scratch}/dwh"]
+    first = spark.read.parquet(f"{sf001}/booking.parquet").agg({"booking_id": "min"}).first()[0]
+    stop_in_chunk(monkeypatch, first + 2_000)
+    with pytest.raises(RuntimeError, match="stopped"):
+        main(["build", *folders, "--step", "2000"])
+    run_id = re.search(r"as run (\S+)", capsys.readouterr().out)[1]
+    assert main(["resume-bookings", "--run-id", run_id, *folders]) == 0
+    loaded, source = (spark.read.parquet(p).select("booking_id") for p in (f"{scratch}/dwh/fact_booking", f"{sf001}/booking.parquet"))
+    assert sorted(loaded.collect()) == sorted(source.collect())
+
+
+def test_load_takes_bookings_of_all_ids_by_default(spark, scratch, sf001):
+    far = spark.createDataFrame([(i, 1, 1, "1A", None) for i in (3, 910_000_000)], BOOKING)
+    far.write.parquet(f"{scratch}/source/booking.parquet")
+    main(["load", "load_fact_booking_chunked", "--source", f"{scratch}/source", "--warehouse", f"{scratch}/wh", "--step", "500000000"])
+    assert spark.read.parquet(f"{scratch}/wh/fact_booking").count() == 2

@@ -106,20 +106,30 @@ def test_chunked_load_does_not_clip_the_last_chunk(spark, scratch, booking_dir):
     assert report.rows_read == {"booking": 40}
 
 
-def test_resume_replaces_the_unfinished_chunk_and_skips_finished_ones(spark, scratch, booking_dir):
+def stop_in_chunk(monkeypatch, chunk: int) -> None:
+    """Have the write of one chunk fail after half of its rows, once."""
+    write = ParquetWarehouse.replace_batch
+
+    def stopping(self, df, table, partition_values):
+        if partition_values["load_batch"] != chunk:
+            return write(self, df, table, partition_values)
+        monkeypatch.setattr(ParquetWarehouse, "replace_batch", write)
+        write(self, df.where("booking_id % 2 = 0"), table, partition_values)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(ParquetWarehouse, "replace_batch", stopping)
+
+
+def test_resume_replaces_the_unfinished_chunk_and_skips_finished_ones(spark, scratch, booking_dir, monkeypatch):
     wh = ParquetWarehouse(f"{scratch}/wh")
     source = ParquetSource(booking_dir)
     run_id = L.new_run_id()
-    # The stopped run finished chunk [0, 10) and left half of chunk [10, 20) behind.
-    L.load_fact_booking_chunked(spark, source, wh, start=0, stop=10, step=10, run_id=run_id)
-    partial = (
-        source.read(spark, "booking")
-        .where("booking_id >= 10 AND booking_id < 15")
-        .withColumn("booking_key", F.col("booking_id") + 1000)
-    )
-    wh.replace_batch(partial.select("booking_key", *[c for c in partial.columns if c != "booking_key"]), "fact_booking", {"load_run": run_id, "load_batch": 10})
+    stop_in_chunk(monkeypatch, 10)
+    with pytest.raises(RuntimeError, match="stopped"):
+        L.load_fact_booking_chunked(spark, source, wh, start=0, stop=25, step=10, run_id=run_id)
     finished = {r["booking_id"]: r["booking_key"] for r in wh.read(spark, "fact_booking").where("booking_id < 10").collect()}
-    report = L.load_fact_booking_chunked(spark, source, wh, start=0, stop=25, step=10, run_id=run_id, resume=True)
+    assert len(finished) == 10 and wh.read(spark, "fact_booking").count() == 15
+    report = L.load_fact_booking_chunked(spark, source, wh, run_id=run_id, resume=True)
     rows = wh.read(spark, "fact_booking").collect()
     assert sorted(r["booking_id"] for r in rows) == list(range(30))
     assert finished == {r["booking_id"]: r["booking_key"] for r in rows if r["booking_id"] < 10}
@@ -128,6 +138,10 @@ def test_resume_replaces_the_unfinished_chunk_and_skips_finished_ones(spark, scr
     assert [c.rows_loaded for c in report.chunks] == [10, 10, 10]
     L.load_fact_booking_chunked(spark, source, wh, start=0, stop=25, step=10, run_id=run_id, resume=True)
     assert wh.read(spark, "fact_booking").count() == 30
+    with pytest.raises(ValueError, match="step 10"):
+        L.load_fact_booking_chunked(spark, source, wh, step=5, run_id=run_id, resume=True)
+    with pytest.raises(ValueError, match="has begun"):
+        L.load_fact_booking_chunked(spark, source, wh, run_id="another", resume=True)
 
 
 def test_rerun_appends_again_with_continued_keys(spark, scratch, sf001):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flightmart.operators import model as M
 from flightmart.operators import reports as R
+from flightmart.operators import sizing
 
 
 def _features(spark, rows):
@@ -212,3 +213,22 @@ def test_route_month_means_split_at_month_boundaries(spark):
         ("A-B", dt.date(2025, 2, 1)): (2, 20.0),
         ("B-A", dt.date(2025, 2, 1)): (1, None),
     }
+
+
+def test_equal_means_rank_by_name_in_every_row_order(spark):
+    """Delays of thirds of a minute, whose sums as fractions depend on the order."""
+    delays = [0.1, 1 / 3, 7 / 60, 2.3, 1e5 + 1 / 60, 0.7]
+    rows = []
+    for i in range(12):
+        own = delays[i % 6 :] + delays[: i % 6]
+        rows += [(f"r{i:02}", f"airline {i:02}", round(d * 60) / 60) for d in own * (1 + i % 3)]
+    features = spark.createDataFrame(rows, "route string, airlinename string, delay_minutes double").repartition(5)
+    assert [r.route for r in R.top_delayed_routes(R.delay_by_route(features)).collect()] == [f"r{i:02}" for i in range(10)]
+    ranked = R.airline_delay_ranking(R.delay_by_airline(features)).collect()
+    assert [r.airlinename for r in ranked] == [f"airline {i:02}" for i in range(12)]
+
+
+def test_size_counts_what_nested_values_hold(spark):
+    df = spark.range(1).selectExpr("sequence(1, 1000000) AS many", "map('a', array('bcd')) AS m", "named_struct('x', 'yz') AS s")
+    assert 8_000_000 < sizing.value_bytes(df) < 17_000_000
+    assert sizing.value_bytes(spark.createDataFrame([(None, None)], "a array<string>, b struct<c: string>")) < 100

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from flightmart.__main__ import main
 from flightmart.operators import model, reports
-from flightmart.operators.quality import RELATIONS, orphans
+from flightmart.operators.quality import RELATIONS, referential_integrity_report
 from flightmart.plans import catalog
 from flightmart.plans import loads as L
 from flightmart.sources.tables import ParquetSource, with_declared_types
@@ -96,12 +97,22 @@ def test_change_kinds_count_each_entry_once(spark):
 
 
 def test_orphans_by_hand(spark):
-    child = spark.createDataFrame([(1,), (7,), (7,), (8,), (None,)], "ref bigint")
+    child = spark.createDataFrame([(1, "a"), (7, "a"), (7, None), (8, "b"), (None, "b")], "ref bigint, code string")
     parent = spark.createDataFrame([(1,), (1,)], "id bigint")
-    assert tuple(orphans(child, "ref", parent, "id").first()) == (3, 2)
+    codes = spark.createDataFrame([("a",), ("b",), (None,)], "code string")
+    relations = (("child", "ref", "parent", "id"), ("child", "code", "codes", "code"))
+    found = referential_integrity_report({"child": child, "parent": parent, "codes": codes}, relations)
+    assert {tuple(r) for r in found.collect()} == {("child", "ref", "parent", 3, 2), ("child", "code", "codes", 0, 0)}
     assert len(RELATIONS) == 21
 
 
+def test_integrity_scans_each_table_once_per_side(spark, sf001, capsys):
+    catalog.referential_integrity_report(spark, sf001).explain("formatted")
+    scans = re.findall(r"^\(\d+\) Scan parquet", capsys.readouterr().out, re.M)
+    # Seven child tables and seven parent tables; airport_geo, booking, flight_log and passengerdetails are only children.
+    assert len(scans) <= 14
+
+
 def test_database_batches_append_and_refuse_leftovers(spark, monkeypatch):
     booking = spark.createDataFrame([(1, 5, 1, 1, "1A", None)], "booking_key bigint, " + BOOKING)
     calls = []
