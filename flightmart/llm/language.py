@@ -22,7 +22,12 @@ CLEAR_SCORE = 0.6
 #: The answer for texts without letters.
 UNKNOWN = "und"
 
-_letter = re.compile(r"[^\W\d_]").search
+_may_be_letter = re.compile(r"[^\W\d_]").finditer
+
+
+def has_letter(text: str) -> bool:
+    """Whether a text holds a letter; characters such as ½ and Ⅷ are none."""
+    return any(found[0].isalpha() for found in _may_be_letter(text))
 
 
 def _features(text: str) -> np.ndarray:
@@ -62,7 +67,7 @@ class LanguageModel:
         """The language whose codeword has the least weighted logistic loss, and its share of exp(-loss)."""
         names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
         for i, text in enumerate(texts):
-            if text and self.languages and _letter(text):
+            if text and self.languages and has_letter(text):
                 margins = (_features(text) @ self.weights + self.bias) * self.words
                 losses = np.logaddexp(0, -margins) @ self.trust
                 shares = np.exp(losses.min() - losses)

@@ -63,6 +63,10 @@ def fit_exponent(shares: list[float], max_passes: float | None = None, target_en
     return high
 
 
+#: Columns that a mixture adds.
+ADDED = ("mix_tokens", "mix_weight", "mix_pass", "mix_block", "mix_order")
+
+
 def mix_sources(documents: DataFrame, max_passes: float | None = 2.0, target_entropy: float | None = None, seed: int = 42) -> DataFrame:
     """Documents repeated so that every source holds its tempered share of all tokens.
 
@@ -71,12 +75,18 @@ def mix_sources(documents: DataFrame, max_passes: float | None = 2.0, target_ent
     columns: ``mix_tokens``, ``mix_weight`` (of its source), ``mix_pass`` (from
     0), ``mix_block`` and ``mix_order``; reading by block, then order, gives a
     random mixture that holds the weights all along. A null source counts as one
-    named "". An empty table gives an empty result. Only the token sum of each
+    named "". An empty table gives an empty result. Repeated rows stay together:
+    each is read as often as the others. Columns of the documents that have the name
+    of an added one are replaced, all others are kept. Only the token sum of each
     source reaches the driver.
     """
     slice_of = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(SLICES))
-    sized = documents.withColumns(
-        {"mix_tokens": token_estimate(F.col("text")), "mix_source": F.coalesce("source", F.lit("")), "mix_slice": slice_of}
+    # All of a document's own columns travel in one, so that no name clashes.
+    sized = documents.select(
+        F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"),
+        token_estimate(F.col("text")).alias("mix_tokens"),
+        F.coalesce("source", F.lit("")).alias("mix_source"),
+        slice_of.alias("mix_slice"),
     )
     slices = sized.groupBy("mix_source", "mix_slice").agg(F.sum("mix_tokens").alias("tokens"))
     running = Window.partitionBy("mix_source").orderBy("mix_slice")
@@ -99,10 +109,10 @@ def mix_sources(documents: DataFrame, max_passes: float | None = 2.0, target_ent
     )
     block = F.least(F.floor((F.col("mix_pass") + F.col("place")) / F.col("passes") * BLOCKS), F.lit(BLOCKS - 1)).cast("int")
     return turn.select(
-        *[documents[c] for c in documents.columns],
+        *[F.col(f"document.`{c}`") for c in documents.columns if c not in ADDED],
         "mix_tokens",
         "mix_weight",
         "mix_pass",
         block.alias("mix_block"),
-        F.xxhash64(F.lit(seed), "mix_pass", documents["doc_id"]).alias("mix_order"),
+        F.xxhash64(F.lit(seed), "mix_pass", "document.doc_id").alias("mix_order"),
     )

@@ -107,9 +107,11 @@ def nearest(index: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` nearest vectors of each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both sides come from :func:`build_index`. Both are dealt into blocks, and
-    every pair of blocks is compared by one task. Ties go to the smaller id.
+    every pair of blocks is compared by one task. Ties go to the smaller id. Rows
+    that repeat an id count once, as queries and as neighbours.
     """
-    index, queries = staged(index, "vector-index"), staged(queries.drop("code"), "vector-queries")
+    once = lambda rows: rows.groupBy("vec_id").agg(F.min(F.struct(*[c for c in rows.columns if c != "vec_id"])).alias("v")).select("vec_id", "v.*")
+    index, queries = staged(once(index), "vector-index"), staged(once(queries).drop("code"), "vector-queries")
     n_blocks = max(1, -(-index.count() // BLOCK_VECTORS))
     n_groups = max(1, -(-queries.count() // BLOCK_QUERIES))
     block, group = (F.pmod(F.xxhash64("vec_id"), F.lit(n)) for n in (n_blocks, n_groups))

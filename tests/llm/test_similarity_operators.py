@@ -162,3 +162,11 @@ def test_vector_search_of_few_and_no_vectors(spark):
     assert [(r.query_id, r["rank"], r.vec_id, r.score) for r in vectors.nearest(few, few.where("vec_id = 0")).collect()] == [(0, 1, 1, 0.5)]
     none = vectors.build_index(spark.createDataFrame([], "vec_id long, embedding array<float>"))
     assert vectors.nearest(none, none).collect() == []
+
+
+def test_repeated_vectors_count_once(spark):
+    """A query stored twice, and a neighbour stored many times."""
+    rows = [(i, [1.0, i / 100]) for i in range(40)] + [(20, [1.0, 0.2])] + [(39, [1.0, 0.39])] * 30
+    index = vectors.build_index(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    found = vectors.nearest(index, index.where("vec_id = 20"), k=10).orderBy("rank").collect()
+    assert [(r["rank"], r.vec_id) for r in found] == [(i + 1, 39 - i) for i in range(10)]
