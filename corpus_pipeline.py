@@ -18,13 +18,13 @@ from flightmart.session import work_path
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose probability of being toxic is under one half."""
     model = toxicity.toxicity_model(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet"))
-    return docs.withColumn("score", toxicity.score_toxicity(F.col("text"), model)).where("score < 0.5").drop("score")
+    return docs.where(toxicity.score_toxicity(F.col("text"), model) < 0.5)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose probability of good quality is at least 0.3."""
     model = quality.quality_model(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet"))
-    return docs.withColumn("score", quality.score_quality(F.col("text"), model)).where("score >= 0.3").drop("score")
+    return docs.where(quality.score_quality(F.col("text"), model) >= 0.3)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
