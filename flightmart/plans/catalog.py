@@ -24,6 +24,7 @@ from flightmart.operators import model as M
 from flightmart.operators import quality as Q
 from flightmart.operators import reports as R
 from flightmart.operators import timetable as TT
+from flightmart.operators import traffic as TR
 from flightmart.operators import transforms as T
 from flightmart.plans import analysis as A
 from flightmart.plans import loads as L
@@ -507,6 +508,21 @@ def missed_connections(spark: SparkSession, source_dir: str) -> DataFrame:
     return TT.missed_connections(_read(spark, source_dir, "booking"), _matched_flights(spark, source_dir))
 
 
+def inherited_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each departure's delay its airplane brought along, and where that began."""
+    return TR.inherited_delay(_matched_flights(spark, source_dir))
+
+
+def airplane_double_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of flights that claim one airplane at the same time."""
+    return TR.airplane_double_bookings(_read(spark, source_dir, "flight"))
+
+
+def peak_in_air(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most flights in the air at once per day, and when."""
+    return TR.peak_in_air(_read(spark, source_dir, "flight"))
+
+
 def delay_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """The probability of a late arrival for flights from July 2026 on; logs the accuracy where delays are known."""
     scored = TT.delay_forecast(_matched_flights(spark, source_dir))
