@@ -20,6 +20,8 @@ SEED = 42
 TREE_SAMPLE = 50_000
 #: Mean number of fingerprints a shard should hold.
 SHARD_SIZE = 2_000
+#: A task splits a larger shard further before it compares codes.
+SHARD_LIMIT = 4 * SHARD_SIZE
 #: A node stays whole if its larger side and the codes near the radius make up more than this share.
 MAX_COST = 1.2
 
@@ -101,14 +103,17 @@ class VantageTree:
         self._nodes[node] = point, radius, inner, outer
         return node
 
-    def place(self, codes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def place(self, codes: np.ndarray, residents: int | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """(shard, home, guests): indices of the codes that live there, and of those that only search there.
 
+        Codes after the first ``residents`` are guests from the start.
+
         Of two codes within the distance that live in different shards, the one
         inside the radius where their ways part is a guest of the other's shard.
         """
         codes = codes & self._bits
-        stack = [(0, np.arange(len(codes)), np.empty(0, np.int64))]
+        everyone = np.arange(len(codes))
+        stack = [(0, everyone[:residents], everyone[len(codes) if residents is None else residents :])]
         while stack:
             node, home, guests = stack.pop()
             if self._nodes[node] is None:
@@ -149,6 +154,20 @@ def linked_codes(home: np.ndarray, guests: np.ndarray, distance: int) -> tuple[n
     return np.concatenate([empty, *left]), np.concatenate([empty, *right])
 
 
+def links_in_shard(home: np.ndarray, guests: np.ndarray, bits: int, distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """``linked_codes`` of a shard of any size: a large one is split by a tree fitted to its own codes.
+
+    ``bits`` are the half that the shard was formed by. Codes that hardly differ in it stay together.
+    """
+    if len(home) <= SHARD_LIMIT:
+        return linked_codes(home, guests, distance)
+    codes = np.concatenate([home, guests])
+    sample = np.random.default_rng(5).permutation(home)[:TREE_SAMPLE]
+    tree = VantageTree(sample, bits, distance // 2, SHARD_SIZE * len(sample) / len(home))
+    parts = [linked_codes(codes[own], codes[visiting], distance) for _, own, visiting in tree.place(codes, len(home)) if len(own)]
+    return tuple(np.concatenate(side) for side in zip(*parts))
+
+
 def near_code_links(codes: DataFrame, distance: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all of the distinct ``code`` values within ``distance`` bits of a chain.
 
@@ -181,7 +200,8 @@ def near_code_links(codes: DataFrame, distance: int) -> DataFrame:
 
     def linked(shard: pa.Table) -> pa.Table:
         values, lives = shard["code"].to_numpy().view(np.uint64), shard["lives_here"].to_numpy()
-        a, b = linked_codes(values[lives], values[~lives], distance)
+        bits = halves[shard["shard"][0].as_py() % len(trees)]
+        a, b = links_in_shard(values[lives], values[~lives], bits, distance)
         return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
 
     return codes.mapInArrow(placed, "shard long, code long, lives_here boolean").groupBy("shard").applyInArrow(linked, "a long, b long")

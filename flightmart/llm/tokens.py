@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Distinct pieces that a worker remembers (about 200 bytes each): those of late, half of them at least.
-MEMO_PIECES = 400_000
+MEMO_PIECES = 800_000
 #: Pieces that are handed to the tokenizer library as one text.
 RUN_PIECES = 64
 #: Texts are handled in groups of about so many bytes.

@@ -170,3 +170,32 @@ def test_repeated_vectors_count_once(spark):
     index = vectors.build_index(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
     found = vectors.nearest(index, index.where("vec_id = 20"), k=10).orderBy("rank").collect()
     assert [(r["rank"], r.vec_id) for r in found] == [(i + 1, 39 - i) for i in range(10)]
+
+
+def test_large_shards_are_split_without_losing_links(monkeypatch):
+    """Many random codes with some near ones, in one shard."""
+    monkeypatch.setattr(simhash, "SHARD_SIZE", 300)
+    monkeypatch.setattr(simhash, "SHARD_LIMIT", 1_200)
+    random = np.random.default_rng(6)
+    codes = random.integers(0, 1 << 63, 12_000, dtype=np.uint64)
+    flips = np.uint64(1) << random.integers(0, 32, (2_000, 3), dtype=np.uint64)
+    codes = np.unique(np.concatenate([codes, codes[:2_000] ^ np.bitwise_or.reduce(flips, axis=1)]))
+    random.shuffle(codes)
+    sizes, compare = [], simhash.linked_codes
+    monkeypatch.setattr(simhash, "linked_codes", lambda home, guests, d: sizes.append(len(home)) or compare(home, guests, d))
+    home, guests = codes[:13_000], codes[13_000:]
+    # Shards are formed by the upper half, in which near codes differ by one bit at most.
+    found = simhash.links_in_shard(home, guests, 0xFFFFFFFF << 32, 3)
+    assert len(sizes) > 10 and max(sizes) < len(home) / 4
+
+    def roots(a, b):
+        parent = {}
+        def root(x):
+            while parent.get(x, x) != x:
+                x = parent[x]
+            return x
+        for x, y in zip(a.tolist(), b.tolist()):
+            parent[max(root(x), root(y))] = min(root(x), root(y))
+        return {x: root(x) for x in codes.tolist()}
+
+    assert roots(*found) == roots(*compare(home, guests, 3))
