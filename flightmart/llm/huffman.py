@@ -71,47 +71,49 @@ def canonical_codes(lengths: np.ndarray) -> np.ndarray:
     return codes
 
 
-def decoding_table(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every string of MAX_BITS bits: the id whose code it starts with, and that code's length."""
+def decoding_table(lengths: np.ndarray) -> np.ndarray:
+    """For every string of MAX_BITS bits: 32 times the id whose code it starts with, plus that code's length."""
     order = np.lexsort((np.arange(len(lengths)), lengths))
     order = order[lengths[order] > 0]
     spans = 1 << (MAX_BITS - lengths[order].astype(np.int64))
     rest = (1 << MAX_BITS) - int(spans.sum())
-    ids = np.concatenate([np.repeat(order, spans), np.zeros(rest, dtype=np.int64)]).astype(np.uint32)
-    return ids, np.concatenate([np.repeat(lengths[order], spans), np.ones(rest, dtype=np.uint8)]).astype(np.int64)
+    return np.concatenate([np.repeat(32 * order + lengths[order], spans), np.ones(rest, dtype=np.int64)]).astype(np.uint32)
 
 
 def encode_block(ids: np.ndarray, codes: np.ndarray, lengths: np.ndarray) -> tuple[bytes, np.ndarray]:
     """The ids' codes as one bit string, and the bit offset of every CHECKPOINT-th id."""
-    size = lengths[ids].astype(np.uint64)
-    ends = np.cumsum(size)
+    if not len(ids):
+        return b"", np.empty(0, dtype=np.int64)
+    found = (codes.astype(np.uint32) << np.uint32(5) | lengths)[ids]
+    size, code = found & np.uint32(31), (found >> np.uint32(5)).astype(np.uint64)
+    ends = np.cumsum(size, dtype=np.int64)
     starts = ends - size
-    words = np.zeros(int(ends[-1]) // 64 + 2 if len(ids) else 1, dtype=np.uint64)
-    if len(ids):
-        at, room = (starts >> np.uint64(6)).astype(np.int64), 64 - (starts & np.uint64(63)).astype(np.int64)
-        over = size.astype(np.int64) - room  # bits that run into the next word
-        code = codes[ids]
-        here = np.where(over > 0, code >> np.maximum(over, 0).astype(np.uint64), code << np.maximum(-over, 0).astype(np.uint64))
-        first = np.flatnonzero(np.diff(at, prepend=-1))
-        words[at[first]] = np.add.reduceat(here, first)
-        spill = np.flatnonzero(over > 0)
-        words[at[spill] + 1] += code[spill] << (64 - over[spill]).astype(np.uint64)
-    return words.astype(">u8").tobytes()[: -(-int(ends[-1]) // 8)] if len(ids) else b"", starts[::CHECKPOINT]
-
-
-def decode_block(payload: bytes, offsets: np.ndarray, n_ids: int, table: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    at = starts >> 6
+    # Free bits of the word after the code; negative if some of it runs into the next word.
+    left = ((at + 1) << 6) - ends
+    words = np.zeros(int(ends[-1]) // 64 + 2, dtype=np.uint64)
+    spill = np.flatnonzero(left < 0)
+    here = code << np.maximum(left, 0).astype(np.uint64)
+    here[spill] = code[spill] >> (-left[spill]).astype(np.uint64)
+    first = np.flatnonzero(np.diff(at, prepend=-1))
+    words[at[first]] = np.add.reduceat(here, first)
+    words[at[spill] + 1] += code[spill] << (64 + left[spill]).astype(np.uint64)
+    return words.astype(">u8").tobytes()[: -(-int(ends[-1]) // 8)], starts[::CHECKPOINT]
+
+
+def decode_block(payload: bytes, offsets: np.ndarray, n_ids: int, table: np.ndarray) -> np.ndarray:
     """The ids of a block; all its checkpoints are followed side by side."""
     data = np.frombuffer(payload + bytes(8), dtype=np.uint8).astype(np.uint32)
-    at = offsets.astype(np.int64)
+    at = offsets.astype(np.uint32 if len(payload) < 1 << 28 else np.int64)
     out = np.empty((CHECKPOINT, len(at)), dtype=np.uint32)
     window = data[:-3] << 24 | data[1:-2] << 16 | data[2:-1] << 8 | data[3:]
-    last = len(window) - 1
+    end = at.dtype.type(8 * (len(window) - 1))
     for step in range(CHECKPOINT):
-        at = np.minimum(at, 8 * last)
+        at = np.minimum(at, end)
         bits = (window[at >> 3] << (at & 7).astype(np.uint32)) >> np.uint32(32 - MAX_BITS)
-        out[step] = table[0][bits]
-        at = at + table[1][bits]
-    return out.T.reshape(-1)[:n_ids]
+        out[step] = found = table[bits]
+        at = at + (found & 31)
+    return (out >> 5).T.reshape(-1)[:n_ids]
 
 
 def _count_ids(batches: Iterator[pa.RecordBatch], dtype: str) -> Iterator[pa.RecordBatch]:

@@ -27,7 +27,7 @@ MEMO_PIECES = 800_000
 #: Pieces that are handed to the tokenizer library as one text.
 RUN_PIECES = 64
 #: Texts are handled in groups of about so many bytes.
-GROUP_CHARS = 1_000_000
+GROUP_CHARS = 3_000_000
 
 # A space before a visible character: the pieces on both sides encode independently.
 _cut = re.compile(r" (?=\S)").split
@@ -122,11 +122,11 @@ class TextEncoder:
         learned.update(zip(rest, self._whole([p[1:] if p[0] == "\0" else " " + p for p in rest])))
         if ends:
             heads = list({head for head, _ in ends.values()}.difference(learned))
-            heads = learned | dict(zip(heads, self._recall(heads)))
+            learned.update(zip(heads, self._recall(heads)))
             tails = {tail for _, tail in ends.values()}
             lines, marks = [t for t in tails if t[0] == "\n"], [t for t in tails if t[0] != "\n"]
             kept = dict(zip(lines + marks, self._words(lines, "\n") + self._whole(marks)))
-            learned.update([(p, heads[head] + kept[tail]) for p, (head, tail) in ends.items()])
+            learned.update([(p, learned[head] + kept[tail]) for p, (head, tail) in ends.items()])
         return learned
 
     def _recall(self, pieces: list[str]) -> list[int | bytes]:
@@ -135,11 +135,13 @@ class TextEncoder:
             self._older, self._memo = self._memo, {}
         kept = list(map(self._memo.get, pieces))
         if new := [i for i, known in enumerate(kept) if known is None]:
-            again = {p: self._older[p] for i in new if (p := pieces[i]) in self._older} if self._older else {}
-            again.update(self._learn([p for i in new if (p := pieces[i]) not in again]))
-            self._memo.update(again)
-            for i in new:
-                kept[i] = again[pieces[i]]
+            asked = [pieces[i] for i in new]
+            again = {p: self._older[p] for p in asked if p in self._older} if self._older else {}
+            known = self._learn([p for p in asked if p not in again] if again else asked)
+            known.update(again)
+            self._memo.update(known)
+            for i, p in zip(new, asked):
+                kept[i] = known[p]
         return kept
 
     def encode(self, texts: pa.Array) -> Iterator[int | bytes]:
