@@ -58,6 +58,33 @@ def match_flights_to_timetable(flight: DataFrame, flightschedule: DataFrame) ->
     )
 
 
+def timetable_completion(matched: DataFrame, flightschedule: DataFrame) -> DataFrame:
+    """Per flight number and month, how many planned departures were flown, cancelled, or flown off plan.
+
+    ``matched`` comes from :func:`match_flights_to_timetable`. The timetable is laid
+    over all days from the first to the last flown departure. Planned and flown
+    departures are put together and grouped, so neither needs a join.
+    """
+    flown = matched.where(F.col("scheduled_departure").isNotNull()).select("flightno", F.col("scheduled_departure").alias("at"))
+    span = flown.agg(F.to_date(F.min("at")).alias("first"), F.to_date(F.max("at")).alias("last")).first()
+    days = F.sequence(F.lit(span["first"]).cast("date"), F.lit(span["last"]).cast("date"))
+    operates = F.array(*[F.col(day) for day in ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")])
+    planned = (
+        flightschedule.where(F.col("departure").isNotNull())
+        .select("flightno", "departure", operates.alias("operates"), F.explode(days).alias("day"))
+        .where(F.get("operates", F.weekday("day")))
+        .select("flightno", (F.col("day").cast("timestamp_ntz") + D.time_of_day_offset("departure")).alias("at"))
+    )
+    both = planned.withColumn("planned", F.lit(True)).unionByName(flown.withColumn("planned", F.lit(False)))
+    departures = both.groupBy("flightno", "at").agg(F.max("planned").alias("planned"), F.max(~F.col("planned")).alias("flown"))
+    counted = departures.groupBy("flightno", F.trunc("at", "month").alias("month")).agg(
+        F.count_if("planned").alias("planned"),
+        F.count_if(F.col("planned") & F.col("flown")).alias("operated"),
+        F.count_if(~F.col("planned")).alias("off_plan"),
+    )
+    return counted.select("flightno", "month", "planned", "operated", (F.col("planned") - F.col("operated")).alias("cancelled"), "off_plan")
+
+
 def missed_connections(booking: DataFrame, matched: DataFrame) -> DataFrame:
     """Connections that passengers booked, and whether the first flight arrived too late for the second.
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from flightmart.functions import delay as D
 
 
-def _flown(flight: DataFrame) -> DataFrame:
+def flown(flight: DataFrame) -> DataFrame:
+    """Flights with known times that arrive after they depart."""
     return flight.where(F.col("arrival") > F.col("departure"))
 
 
@@ -29,13 +30,13 @@ def airplane_double_bookings(flight: DataFrame) -> DataFrame:
     the flights that depart in that hour, so an airplane with many flights is
     spread over its hours and only flights close in time are compared.
     """
-    flown = _flown(flight).select("airplane_id", "flight_id", "departure", "arrival")
-    under_way = flown.select(
+    in_time = flown(flight).select("airplane_id", "flight_id", "departure", "arrival")
+    under_way = in_time.select(
         "airplane_id",
         F.struct("departure", "flight_id", "arrival").alias("a"),
         F.explode(F.sequence(_hour("departure"), _hour("arrival"))).alias("hour"),
     )
-    departing = flown.select("airplane_id", F.struct("departure", "flight_id", "arrival").alias("b"), _hour("departure").alias("hour"))
+    departing = in_time.select("airplane_id", F.struct("departure", "flight_id", "arrival").alias("b"), _hour("departure").alias("hour"))
     # Of two flights the one that departs first, or has the smaller id, is the one under way.
     first = (F.col("a.departure") < F.col("b.departure")) | (
         (F.col("a.departure") == F.col("b.departure")) & (F.col("a.flight_id") < F.col("b.flight_id"))
@@ -55,10 +56,10 @@ def peak_in_air(flight: DataFrame) -> DataFrame:
     Take-offs and landings are added up per moment before they are put in order, so
     a day costs no more than its distinct times, however many flights it has.
     """
-    flown = _flown(flight).select("departure", "arrival")
+    in_time = flown(flight).select("departure", "arrival")
     # A landing at midnight sharp doesn't touch the new day.
     last = F.to_date(F.col("arrival") - F.expr("interval '0.000001' second"))
-    days = flown.withColumn("day", F.explode(F.sequence(F.to_date("departure"), last)))
+    days = in_time.withColumn("day", F.explode(F.sequence(F.to_date("departure"), last)))
     midnight = F.col("day").cast("timestamp_ntz")
     begin = F.struct(F.greatest("departure", midnight).alias("at"), F.lit(1).alias("change"))
     landed = F.when(F.to_date("arrival") == F.col("day"), F.struct(F.col("arrival").alias("at"), F.lit(-1).alias("change")))

@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 
 from flightmart.functions import delay as D
 from flightmart.functions.cleanup import round_coordinate, trim_spaces
+from flightmart.operators import effects as EF
 from flightmart.operators import enrich as E
 from flightmart.operators import keys as K
 from flightmart.operators import model as M
+from flightmart.operators import network as N
+from flightmart.operators import passengers as P
 from flightmart.operators import quality as Q
 from flightmart.operators import reports as R
 from flightmart.operators import timetable as TT
@@ -34,6 +37,7 @@ from flightmart.sources import messages as S
 from flightmart.sources.tables import ParquetSource, count_rows, source_schema_check as _schema_check
 from flightmart.sources.warehouse import ParquetWarehouse
 from flightmart.streaming import loads as ST
+from flightmart.streaming import log_counts as LC
 
 # ---------------------------------------------------------------------------
 # Shared, per-session state: one scratch warehouse per source folder.
@@ -416,11 +420,16 @@ def publish_airline_dimension(spark: SparkSession, source_dir: str) -> DataFrame
 STREAM_FILES = 64
 
 
+def _stream_files(spark: SparkSession, source_dir: str, table: str) -> dict[str, str]:
+    """Where a stream finds the files of a source table."""
+    path = _source(source_dir).path(table)
+    return {"source_folder": path} if is_folder(spark, path) else {"source_folder": source_dir, "file_glob": f"{table}.parquet"}
+
+
 def _stream_into_new_warehouse(spark: SparkSession, source_dir: str, start, table: str, target: str) -> DataFrame:
     warehouse = ParquetWarehouse(work_path(spark, "warehouse"))
     checkpoint = work_path(spark, "checkpoints", target)
-    path = _source(source_dir).path(table)
-    files = {"source_folder": path} if is_folder(spark, path) else {"source_folder": source_dir, "file_glob": f"{table}.parquet"}
+    files = _stream_files(spark, source_dir, table)
     query = start(spark, warehouse=warehouse, checkpoint=checkpoint, max_files_per_trigger=STREAM_FILES, **files)
     query.awaitTermination()
     return warehouse.read(spark, target)
@@ -523,6 +532,45 @@ def peak_in_air(spark: SparkSession, source_dir: str) -> DataFrame:
     return TR.peak_in_air(_read(spark, source_dir, "flight"))
 
 
+def timetable_completion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Planned departures per flight number and month: flown, cancelled, and flown off plan."""
+    return TT.timetable_completion(_matched_flights(spark, source_dir), _read(spark, source_dir, "flightschedule"))
+
+
+def delay_effects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What airline, origin, destination and hour each add to arrival delays."""
+    return EF.delay_effects(_matched_flights(spark, source_dir))
+
+
+def nearest_alternates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three airports nearest to each airport."""
+    return N.nearest_alternates(_read(spark, source_dir, "airport"), _read(spark, source_dir, "airport_geo"))
+
+
+def earliest_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The earliest arrival everywhere when leaving the busiest airport at the start of 2026."""
+    flight = _read(spark, source_dir, "flight")
+    return N.earliest_arrivals(flight, N.busiest_origin(flight))
+
+
+def distinct_passengers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Different passengers per route over twelve months, from sketches stored per month."""
+    store = work_path(spark, "route-passengers")
+    P.add_passengers(spark, store, _read(spark, source_dir, "booking"), _read(spark, source_dir, "flight"))
+    return P.distinct_passengers(P.stored_passengers(spark, store))
+
+
+def late_log_entries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change-log entries per day after streaming the log in, and how many of them came late."""
+    work = work_path(spark, "log-counts")
+    files = _stream_files(spark, source_dir, "flight_log")
+    counting = LC.count_log_entries(
+        spark, results=f"{work}/results", checkpoint=f"{work}/checkpoint", max_files_per_trigger=STREAM_FILES, **files
+    )
+    counting.awaitTermination()
+    return LC.daily_log_counts(spark, f"{work}/results")
+
+
 def delay_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """The probability of a late arrival for flights from July 2026 on; logs the accuracy where delays are known."""
     scored = TT.delay_forecast(_matched_flights(spark, source_dir))
