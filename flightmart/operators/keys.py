@@ -53,28 +53,34 @@ def ranked_rows(
     staging_path: str,
     start_after: int = 0,
     salt: str | None = None,
+    folders: str | None = None,
 ) -> tuple[DataFrame, int]:
-    """``with_row_positions`` plus the number of rows ranked."""
+    """``with_row_positions`` plus the number of rows ranked.
+
+    ``folders`` names an optional column that never falls as ``order_by`` rises. The rows
+    are staged in a folder per value of it, so reading those of one value opens no other files.
+    """
     spark = df.sparkSession
-    columns = [c for c in df.columns if c != salt]
+    columns = [c for c in df.columns if c not in (salt, folders)]
     sort_cols = [F.col(f"`{c}`").asc_nulls_first() for c in [*order_by, *(c for c in columns if c not in order_by)]]
     # The range bounds are sampled from these few narrow values, not from whole rows.
     spread = [F.xxhash64(*[F.col(f"`{c}`") for c in columns]), *([F.col(f"`{salt}`")] if salt else [])]
+    kept = [F.col(f"`{c}`") for c in (*columns, *([folders] if folders else []))]
     staged_rows = (
         df.repartitionByRange(*sort_cols[: len(order_by)], *spread)
-        .sortWithinPartitions(*sort_cols)
+        .sortWithinPartitions(*([F.col(folders).asc_nulls_first()] if folders else []), *sort_cols)
         .select(
-            *[F.col(f"`{c}`") for c in columns],
+            *kept,
             F.spark_partition_id().alias(_PART),
             F.monotonically_increasing_id().alias("_fm_id"),
         )
         .select(
-            *[F.col(f"`{c}`") for c in columns],
+            *kept,
             F.col(_PART),
             (F.col("_fm_id") - F.shiftleft(F.col(_PART).cast("bigint"), 33)).alias(_POS),
         )
     )
-    staged_rows.write.parquet(staging_path)
+    staged_rows.write.partitionBy(*([folders] if folders else [])).parquet(staging_path)
     staged = spark.read.schema(staged_rows.schema).parquet(staging_path)
     # One row per range partition: bounded by the shuffle partition count.
     counts = sorted(
@@ -87,7 +93,7 @@ def ranked_rows(
         total += rows
     first_rank = F.broadcast(spark.createDataFrame(starts, f"{_PART} int, _fm_first bigint"))
     ranked = staged.join(first_rank, _PART).select(
-        (F.col("_fm_first") + F.col(_POS)).alias(name), *[F.col(f"`{c}`") for c in columns]
+        (F.col("_fm_first") + F.col(_POS)).alias(name), *kept
     )
     return ranked, total
 

@@ -25,9 +25,10 @@ import datetime as _dt
 import logging
 import threading
 import uuid
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,7 @@ from flightmart.sources.warehouse import declared_select
 LEDGER_TABLE = "_load_ledger"
 CHUNKING_TABLE = "_load_chunking"
 _LEDGER_LOCK = threading.Lock()
+_CHUNK = "_fm_chunk"
 _LOG = logging.getLogger(__name__)
 
 
@@ -199,21 +201,28 @@ def finished_chunks(spark: SparkSession, warehouse, target: str, run_id: str) ->
 def record_load(
     spark: SparkSession, warehouse, target: str, run_id: str, chunk: ChunkReport | None, rows: int, max_key: int
 ) -> None:
-    """Append one finished load (or chunk) to the ledger, with the largest key it leaves.
+    """Append one finished load (or chunk) to the ledger, with the largest key it leaves."""
+    record_loads(spark, warehouse, target, run_id, [(chunk, rows, max_key)])
+
+
+def record_loads(
+    spark: SparkSession, warehouse, target: str, run_id: str, finished: list[tuple[ChunkReport | None, int, int]]
+) -> None:
+    """Append finished loads or chunks to the ledger in one write: each with its rows and the largest key it leaves.
 
     Appends are serialised: concurrent loads share the ledger folder, and two
     jobs appending to one folder at once would share the committer's temporary
     folder.
     """
-    row = spark.createDataFrame(
+    entries = spark.createDataFrame(
         [(
             target, run_id, chunk.chunk_start if chunk else None, chunk.chunk_end if chunk else None,
             rows, max_key, _dt.datetime.now(),
-        )],
+        ) for chunk, rows, max_key in finished],
         LEDGER_SCHEMA,
     )
     with _LEDGER_LOCK:
-        warehouse.append(row, LEDGER_TABLE)
+        warehouse.append(entries.coalesce(1), LEDGER_TABLE)
 
 
 def next_key(spark: SparkSession, warehouse, target: str) -> int:
@@ -261,14 +270,17 @@ def load_fact_booking_chunked(
     step: int | None = None,
     run_id: str | None = None,
     resume: bool = False,
+    writers: int = 1,
 ) -> LoadReport:
     """Load bookings chunk by chunk, one write per chunk, recording each finished chunk.
 
     The bookings of all chunks still to load are read and numbered in one pass
     (keys ascend with booking_id, so numbering them together gives each chunk
     the keys it would get alone); the numbered rows are staged clustered by
-    booking_id, and each chunk's write reads only its own id range of them.
-    The source table is scanned once however many chunks there are.
+    chunk, and each chunk's write reads only its own files.
+    The source table is scanned once however many chunks there are. ``writers``
+    chunks are written at a time; with one, a stopped load leaves nothing of the
+    chunks after the unfinished one.
 
     With ``resume=True`` and the ``run_id`` of a stopped run, chunks that run
     finished are skipped and the others are written again, replacing whatever
@@ -300,21 +312,57 @@ def load_fact_booking_chunked(
         if todo:
             first_key = next_key(spark, warehouse, "fact_booking")
             keyed, counts = _keyed_chunks(spark, booking, todo, start, step, first_key, f"{staging_root}/fact_booking")
-            written = 0
-            for lo, hi in todo:
-                loaded = 0
-                if counts.get(lo):
-                    rows = keyed.where((F.col("booking_id") >= lo) & (F.col("booking_id") < hi))
-                    loaded = warehouse.replace_batch(rows, "fact_booking", {"load_run": run_id, "load_batch": lo, "resumed": resume})
-                written += counts.get(lo, 0)
-                reports[lo] = ChunkReport(lo, hi, loaded)
-                record_load(spark, warehouse, "fact_booking", run_id, reports[lo], loaded, first_key + written)
+            batch = {"load_run": run_id, "resumed": resume}
+            reports |= _write_chunks(spark, warehouse, keyed, counts, todo, first_key, run_id, batch, writers)
     finally:
         remove_own_folder(spark, staging_root)
     ordered = [reports[lo] for lo, _ in chunks]
     return LoadReport(BOOKING_JOB, "fact_booking", rows_read, sum(c.rows_loaded for c in ordered), run_id, ordered)
 
 
+def chunk_writers(spark: SparkSession) -> int:
+    """How many chunks to write at a time: a chunk keeps about one core busy."""
+    return max(1, min(32, spark.sparkContext.defaultParallelism))
+
+
+def _write_chunks(
+    spark: SparkSession, warehouse, keyed: DataFrame, counts: dict[int, int], chunks, first_key: int, run_id: str, batch: dict, writers: int
+) -> dict[int, ChunkReport]:
+    """Write each chunk on its own, ``writers`` at a time, and record the finished ones.
+
+    After a failure no further chunk is begun; those under way are finished and recorded.
+    """
+    last_key, last_keys = first_key, {}
+    for lo, _ in chunks:
+        last_key += counts.get(lo, 0)
+        last_keys[lo] = last_key
+
+    def write(lo: int, hi: int) -> ChunkReport:
+        if not counts.get(lo):
+            return ChunkReport(lo, hi, 0)
+        rows = declared_select(keyed.where(F.col(_CHUNK) == lo), "fact_booking")
+        return ChunkReport(lo, hi, warehouse.replace_batch(rows, "fact_booking", {**batch, "load_batch": lo}))
+
+    reports: dict[int, ChunkReport] = {}
+    failure, ahead = None, iter(chunks)
+    with ThreadPoolExecutor(max_workers=writers) as pool:
+        running = {pool.submit(write, *chunk) for chunk in islice(ahead, writers)}
+        while running:
+            finished, running = wait(running, return_when=FIRST_COMPLETED)
+            failure = failure or next((f.exception() for f in finished if f.exception()), None)
+            written = [f.result() for f in finished if not f.exception()]
+            if failure is None:
+                running |= {pool.submit(write, *chunk) for chunk in islice(ahead, len(finished))}
+            if written:
+                record_loads(spark, warehouse, "fact_booking", run_id, [(c, c.rows_loaded, last_keys[c.chunk_start]) for c in written])
+            for chunk in written:
+                reports[chunk.chunk_start] = chunk
+                _LOG.info("fact_booking: %d rows of booking_id %d to %d", chunk.rows_loaded, chunk.chunk_start, chunk.chunk_end)
+    if failure is not None:
+        raise failure
+    return reports
+
+
 def load_new_bookings(
     spark: SparkSession, source, warehouse, step: int = BOOKING_CHUNK_STEP, run_id: str | None = None
 ) -> LoadReport:
@@ -322,31 +370,29 @@ def load_new_bookings(
 
     Rows already there stay as they are; new ones take the next keys in id order.
     A stopped run is continued by running again, and a run with nothing new adds
-    nothing. The report names each range written and its rows.
+    nothing. Several ranges are written at a time. The report names each range
+    written and its rows.
     """
-    run_id = run_id or new_run_id()
+    # Batches are named anew in every call, so none replaces rows of an earlier one.
+    batch_run = new_run_id()
+    run_id = run_id or batch_run
     (booking,), rows_read = read_sources(spark, source, ("booking",))
     missing = booking
     if warehouse.exists(spark, "fact_booking"):
         missing = booking.join(warehouse.read(spark, "fact_booking").select("booking_id"), "booking_id", "left_anti")
     first_key = next_key(spark, warehouse, "fact_booking")
     chunk_start = F.floor(F.col("booking_id") / F.lit(step)).cast("bigint") * F.lit(step)
-    reports: list[ChunkReport] = []
     staging_root = work_path(spark, "staging")
     try:
-        keyed, _ = _keyed_rows(spark, missing, "fact_booking", first_key, f"{staging_root}/fact_booking", False)
-        # One row per id range: bounded by the number of ranges.
-        written = first_key
-        for lo in sorted(r["c"] for r in keyed.select(chunk_start.alias("c")).distinct().collect()):
-            rows = keyed.where((F.col("booking_id") >= lo) & (F.col("booking_id") < lo + step))
-            loaded = warehouse.append(rows, "fact_booking", {"load_run": run_id, "load_batch": lo})
-            written += loaded
-            reports.append(ChunkReport(lo, lo + step, loaded))
-            record_load(spark, warehouse, "fact_booking", run_id, reports[-1], loaded, written)
-            _LOG.info("fact_booking: %d rows of booking_id %d to %d", loaded, lo, lo + step)
+        keyed, counts = _keyed_bookings(spark, missing, chunk_start, first_key, f"{staging_root}/fact_booking")
+        ranges = [(lo, lo + step) for lo in sorted(counts)]
+        reports = _write_chunks(
+            spark, warehouse, keyed, counts, ranges, first_key, run_id, {"load_run": batch_run}, chunk_writers(spark)
+        )
     finally:
         remove_own_folder(spark, staging_root)
-    return LoadReport("load_new_bookings", "fact_booking", rows_read, written - first_key, run_id, reports)
+    ordered = [reports[lo] for lo, _ in ranges]
+    return LoadReport("load_new_bookings", "fact_booking", rows_read, sum(c.rows_loaded for c in ordered), run_id, ordered)
 
 
 def whole_booking_range(spark: SparkSession, source) -> tuple[int, int]:
@@ -362,12 +408,16 @@ def _keyed_chunks(
     lo, hi = min(c[0] for c in todo), max(c[1] for c in todo)
     chunk_start = F.lit(start) + F.floor((F.col("booking_id") - F.lit(start)) / F.lit(step)).cast("bigint") * F.lit(step)
     rows = T.booking_range(booking, lo, hi).where(chunk_start.isin([c[0] for c in todo]))
-    keyed, n = _keyed_rows(spark, rows, "fact_booking", first_key, staging, False)
-    counts: dict[int, int] = {}
-    if n:
-        # One row per chunk: bounded by the number of chunks.
-        for row in keyed.groupBy(chunk_start.alias("c")).count().collect():
-            counts[int(row["c"])] = int(row["count"])
+    return _keyed_bookings(spark, rows, chunk_start, first_key, staging)
+
+
+def _keyed_bookings(spark: SparkSession, rows: DataFrame, chunk_start, first_key: int, staging: str) -> tuple[DataFrame, dict[int, int]]:
+    """Bookings with keys after ``first_key`` and the start of their chunk, staged by chunk; and rows per chunk."""
+    spec = WAREHOUSE_TABLES["fact_booking"]
+    conformed = conform_schema(rows, spec.value_columns).withColumn(_CHUNK, chunk_start)
+    keyed, n = ranked_rows(conformed, spec.key, spec.order_by, staging, first_key, folders=_CHUNK)
+    # One row per chunk: bounded by the number of chunks.
+    counts = {int(r[0]): int(r[1]) for r in keyed.groupBy(_CHUNK).count().collect()} if n else {}
     return keyed, counts
 
 
@@ -391,7 +441,7 @@ def run_loads(
     share the cluster instead of waiting for one another.
     """
     names = list(names)
-    options = {BOOKING_JOB: bookings or {}}
+    options = {BOOKING_JOB: {"writers": chunk_writers(spark) if parallel else 1, **(bookings or {})}}
     if not parallel or len(names) < 2:
         return {name: run_named_load(spark, name, source, warehouse, **options.get(name, {})) for name in names}
     with ThreadPoolExecutor(max_workers=len(names)) as pool:
@@ -405,6 +455,7 @@ def build_warehouse(
     """Run the warehouse loads: all dimensions first, then the facts.
 
     ``bookings`` holds ``start``, ``stop`` and ``step`` of the booking chunks, and ``run_id`` if their run should have that.
+    Unless ``parallel`` is off, several chunks are written at a time.
 
     Loads within each group are independent and run concurrently.
     """

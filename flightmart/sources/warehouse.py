@@ -228,8 +228,8 @@ class JdbcWarehouse:
         are found by their id range; deleting them is up to the caller.
         """
         column = WAREHOUSE_TABLES[table].order_by[0]
-        bounds = df.agg(F.min(column), F.max(column)).first()
-        if bounds[0] is not None and partition_values.get("resumed") and self.exists(spark := df.sparkSession, table):
-            if self.load(spark, table).where(F.col(column).between(bounds[0], bounds[1])).limit(1).count():
+        if partition_values.get("resumed") and self.exists(spark := df.sparkSession, table):
+            bounds = df.agg(F.min(column), F.max(column)).first()
+            if bounds[0] is not None and self.load(spark, table).where(F.col(column).between(bounds[0], bounds[1])).limit(1).count():
                 raise RuntimeError(f"{table} holds rows of an unfinished batch, {column} {bounds[0]} to {bounds[1]}; delete them first")
         return self.append(df, table)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -232,3 +234,22 @@ def test_next_key_uses_the_ledger_and_still_sees_unrecorded_rows(spark, scratch,
     keys = [r[0] for r in wh.read(spark, "dim_employee").select("employee_key").collect()]
     assert len(keys) == len(set(keys)) == 2 * report.rows_loaded + 2
     assert min(k for k in keys if k > top) == top + 1 and second.rows_loaded == report.rows_loaded
+
+
+@pytest.mark.parametrize("load", ["new", "build"])
+def test_booking_chunks_are_written_side_by_side(spark, scratch, booking_dir, monkeypatch, load):
+    wh, source, both = ParquetWarehouse(f"{scratch}/wh"), ParquetSource(booking_dir), threading.Barrier(2)
+    write = ParquetWarehouse.replace_batch
+
+    def meeting(self, df, table, partition_values):
+        assert len(df.inputFiles()) == 1  # a chunk's write opens only its own files
+        both.wait(60)
+        return write(self, df, table, partition_values)
+
+    monkeypatch.setattr(ParquetWarehouse, "replace_batch", meeting)
+    if load == "new":
+        report = L.load_new_bookings(spark, source, wh, step=10)
+    else:
+        report = L.build_warehouse(spark, source, wh, [L.BOOKING_JOB], bookings={"start": 0, "stop": 40, "step": 10})[0]
+    assert [(c.chunk_start, c.rows_loaded) for c in report.chunks] == [(0, 10), (10, 10), (20, 10), (30, 10)] and not both.broken
+    assert {(r.booking_key, r.booking_id) for r in wh.read(spark, "fact_booking").collect()} == {(i + 1, i) for i in range(40)}
