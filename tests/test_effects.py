@@ -39,3 +39,14 @@ def test_effects_of_few_and_equal_delays(spark):
     one = spark.sql("select 1L airline_id, 2L `from`, 3L `to`, timestamp_ntz'2026-01-01 05:00' scheduled_departure, 7.5D arrival_delay_minutes")
     found = {r.factor: (r.level, r.flights, round(r.effect_minutes, 6)) for r in effects.delay_effects(one.union(one)).collect()}
     assert found == {"base": (None, 2, 7.5), "airline": (1, 2, 0), "origin": (2, 2, 0), "destination": (3, 2, 0), "hour": (5, 2, 0)}
+
+
+def test_effects_settle_in_few_passes(spark, sf01):
+    tables = [ParquetSource(sf01).read(spark, t) for t in ("flight", "flightschedule")]
+    matched = match_flights_to_timetable(*tables)
+    spark.sparkContext.setJobGroup("delay-effects", "passes over the flights")
+    try:
+        effects.delay_effects(matched)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("delay-effects")) < 120
