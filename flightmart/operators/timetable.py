@@ -18,6 +18,9 @@ from flightmart.operators.sizing import bounded_broadcast
 #: What is known of a flight before it departs.
 FORECAST_FEATURES = ("scheduled_hour", "scheduled_weekday", "planned_minutes", "from", "to")
 
+#: Bookings that one task sorts at a time, whatever the size of the table.
+BOOKINGS_PER_TASK = 1_000_000
+
 
 def _days(n: int) -> Column:
     return F.make_dt_interval(F.lit(n))
@@ -93,16 +96,20 @@ def missed_connections(booking: DataFrame, matched: DataFrame) -> DataFrame:
     24 hours after that one's scheduled arrival. Such a flight departs within two
     days, so flights are put in order per passenger and day, and a day's last flight
     is joined to the first one of the next two days: an account that holds a large
-    part of all bookings is spread over its days.
+    part of all bookings is spread over its days. The number of tasks follows the
+    number of bookings, so that each one sorts a bounded share.
     """
+    tasks = max(booking.sparkSession.sparkContext.defaultParallelism, -(-booking.count() // BOOKINGS_PER_TASK))
     trip = F.struct(F.col("scheduled_departure").alias("planned"), "flight_id", F.col("from").alias("origin"), "departure")
     flights = matched.where(F.col("scheduled_departure").isNotNull()).select(
         "flight_id", "scheduled_departure", "scheduled_arrival", "to", "arrival", trip.alias("trip"), F.to_date("scheduled_departure").alias("day")
     )
-    booked = booking.select("passenger_id", "flight_id").distinct().join(flights, "flight_id")
+    seats = booking.where(F.col("flight_id").isNotNull()).select("passenger_id", "flight_id")
+    booked = seats.repartition(tasks, "flight_id").distinct().join(flights, "flight_id").repartition(tasks, "passenger_id", "day")
     first = booked.groupBy("passenger_id", "day").agg(F.min("trip").alias("trip"))
     later = (
         first.select("passenger_id", F.explode(F.array(F.date_sub("day", 1), F.date_sub("day", 2))).alias("day"), "trip")
+        .repartition(tasks, "passenger_id", "day")
         .groupBy("passenger_id", "day")
         .agg(F.min("trip").alias("later"))
     )

@@ -82,3 +82,10 @@ def test_new_bookings_are_added_once_and_keys_stay(spark, scratch, tmp_path):
     keys = {r.booking_id: r.booking_key for r in warehouse.read(spark, "fact_booking").collect()}
     expected = sorted(range(1, 41), key=lambda i: (i % 3 != 0, i))
     assert keys == {i: k for k, i in enumerate(expected, 1)}
+
+
+def test_tasks_for_connections_follow_the_number_of_bookings(spark, sf001, monkeypatch):
+    monkeypatch.setattr(TT, "BOOKINGS_PER_TASK", 100)
+    booking = ParquetSource(sf001).read(spark, "booking")
+    found = TT.missed_connections(booking, catalog._matched_flights(spark, sf001))
+    assert found.rdd.getNumPartitions() >= booking.count() / 100
