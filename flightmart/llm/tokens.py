@@ -2,10 +2,11 @@
 
 A byte-level BPE tokenizer never merges across a space that is followed by a
 visible character, so a text may be cut there without changing its ids. Texts
-are cut at all these places, and repeated pieces cost one dictionary lookup. New
+are cut at all these places, and a worker remembers the ids of the pieces. New
 ones are cut once more, between a word and the punctuation or single line break
-beside it, so that each distinct word is encoded once per worker. Tokenizers
-without that guarantee encode whole texts.
+beside it, so that each distinct word is encoded once per worker. Cutting,
+looking up and joining are done on Arrow columns. Tokenizers without that
+guarantee encode whole texts.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,17 +23,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Distinct pieces that a worker remembers (about 200 bytes each): those of late, half of them at least.
-MEMO_PIECES = 800_000
-#: Pieces that are handed to the tokenizer library as one text.
-RUN_PIECES = 64
+#: Distinct pieces, and as many words, that a worker remembers: those seen most.
+MEMO_PIECES = 500_000
+#: Bytes that a remembered piece and its ids may take on average; usually it is about 40.
+MEMO_BYTES = 100
+#: Words that are handed to the tokenizer library as one text.
+RUN_WORDS = 64
 #: Texts are handled in groups of about so many bytes.
 GROUP_CHARS = 3_000_000
+#: Groups that are encoded together.
+ENCODED_GROUPS = 3
 
-# A space before a visible character: the pieces on both sides encode independently.
-_cut = re.compile(r" (?=\S)").split
+# White space and more: a space before any of these is no place to cut.
+_BLANK = r"\x00-\x20\x{85}\pZ"
 # Never joined with a letter before them.
-_MARKS = r"""!"#$%&'()*+,-./:;<=>?@[\]^_`{|}~"""
+_MARKS = r"""!-/:-@\[-`{-~"""
 
 
 def default_tokenizer(name: str = "byte_bpe_50k.json") -> str:
@@ -40,26 +45,78 @@ def default_tokenizer(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _spelling() -> np.ndarray:
+    """The character by which a byte-level tokenizer spells each byte: visible ones stand for themselves."""
+    own = np.r_[33:127, 161:173, 174:256]
+    others = np.setdiff1d(np.arange(256), own)
+    spelling = np.arange(256, dtype="<u4")
+    spelling[others] = 256 + np.arange(len(others))
+    return spelling
+
+
+_SPELLING = _spelling()
+
+
+def _spelt(text: str) -> str:
+    """A text's UTF-8 bytes as a byte-level tokenizer spells them."""
+    return _SPELLING[np.frombuffer(text.encode(), np.uint8)].tobytes().decode("utf-32-le")
+
+
+def _binary(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Ids as one binary value per end; the first value begins at 0."""
+    offsets = pa.array(np.append(0, ends * ids.itemsize), pa.int64()).cast(pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, offsets.buffers()[1], pa.py_buffer(np.ascontiguousarray(ids))])
+
+
+class _Memo:
+    """The ids of strings; ``learn`` gives those of new ones.
+
+    The most seen are kept when there are over ``limit``, or fewer but long ones.
+    """
+
+    def __init__(self, learn: Callable[[pa.Array], pa.Array], limit: int):
+        self._learn, self._limit = learn, limit
+        self._known, self._ids, self._seen = pa.array([], pa.string()), pa.array([], pa.binary()), np.zeros(0, dtype=np.int64)
+
+    def joined(self, rows: pa.ListArray) -> pa.Array:
+        """The ids of all strings of each row, joined."""
+        # Encoded together, known strings keep their numbers and new ones follow.
+        coded = pa.chunked_array([self._known, rows.flatten()]).dictionary_encode().chunks[-1]
+        known, at = coded.dictionary, coded.indices
+        ids = self._ids
+        if len(known) > len(self._known):
+            ids = pa.concat_arrays([ids, self._learn(known[len(self._known) :])])
+        found = ids.take(at)
+        seen = np.bincount(at.to_numpy(), minlength=len(known))
+        seen[: len(self._seen)] += self._seen
+        self._known, self._ids, self._seen = known, ids, seen
+        while len(self._seen) > self._limit or self._known.nbytes + self._ids.nbytes > MEMO_BYTES * self._limit:
+            self._seen = self._seen >> 1
+            kept = self._seen > 0
+            self._known, self._ids, self._seen = self._known.filter(pa.array(kept)), self._ids.filter(pa.array(kept)), self._seen[kept]
+        _, offsets, data = found.buffers()
+        ends = np.frombuffer(offsets, np.int32)[found.offset :][rows.offsets.to_numpy() - rows.offsets[0].as_py()]
+        return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), data])
+
+
 class TextEncoder:
     """Encodes texts exactly as the tokenizer library does, without added ids.
 
-    With ``lengths_only`` it keeps the number of ids of a piece, else the ids as
-    bytes of the numpy type ``dtype``.
+    Ids are given as bytes of the numpy type ``dtype``, or with ``lengths_only``
+    as their number.
     """
 
     def __init__(self, path: str, lengths_only: bool = False, dtype: str = "<u4", memo_pieces: int = MEMO_PIECES):
         self._lengths_only = lengths_only
         self._dtype = np.dtype(dtype)
-        self._memo_pieces = memo_pieces
-        # Keys lack the space that stands before a piece; one without it begins with a zero character instead.
-        self._memo: dict[str, int | bytes] = {}
-        self._older: dict[str, int | bytes] = {}
+        self._words = _Memo(self._learn_words, memo_pieces)
+        self._pieces = _Memo(self._learn_pieces, memo_pieces)
         if path.endswith(".model"):
             import sentencepiece
 
             model = sentencepiece.SentencePieceProcessor(model_file=path)
             self._encode_whole = lambda texts: model.encode(texts, num_threads=1)
-            self._separable = False
+            self._entire = ""
             return
         from tokenizers import Tokenizer
 
@@ -70,123 +127,104 @@ class TextEncoder:
         self._encode_whole = lambda texts: [e.ids for e in library.encode_batch_fast(texts, add_special_tokens=False)]
         settings = json.loads(library.to_str())
         split = settings["pre_tokenizer"] or {}
-        self._separable = (
+        separable = (
             settings["normalizer"] is None
             and split.get("type") == "ByteLevel"
             and not split.get("add_prefix_space")
             and split.get("use_regex", True)
         )
-        self._added = [t["content"] for t in settings["added_tokens"]]
-        if self._separable:
-            vocabulary = library.get_vocab()
-            self._begins = {" ": np.zeros(max(vocabulary.values()) + 1, dtype=bool)}
-            self._begins[" "][[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
-            self._begins["\n"] = np.zeros_like(self._begins[" "])
-            self._begins["\n"][vocabulary["Ċ"]] = True
-
-    def _whole(self, texts: list[str]) -> list[int | bytes]:
+        # Texts in which this is found are encoded whole (all of them, if no place to cut is certain). Added tokens
+        # change how the text around them is split; the other characters mark places in texts.
+        self._entire = "|".join([r"[\x00\x01]", *(re.escape(t["content"]) for t in settings["added_tokens"])]) if separable else ""
+        self._line_break = library.token_to_id("Ċ")
+        words = Tokenizer(library.model)
+        # Words need no splitting, which costs the library more than the merges: only their bytes as it spells them.
+        self._encode_words = lambda texts: [e.ids for e in words.encode_batch_fast(list(map(_spelt, texts)), add_special_tokens=False)]
+
+    def _whole(self, texts: list[str]) -> pa.Array:
+        """The ids of texts that the library encodes one by one."""
         encoded = self._encode_whole(texts)
-        return list(map(len, encoded)) if self._lengths_only else [np.array(ids, self._dtype).tobytes() for ids in encoded]
-
-    def _words(self, words: list[str], before: str) -> list[int | bytes]:
-        """What is kept of words that each begin with ``before``, a space or line break, which begins a token."""
-        # Joined in short runs, which the library encodes fastest.
-        runs = ["".join(words[i : i + RUN_PIECES]) for i in range(0, len(words), RUN_PIECES)]
-        ids = np.concatenate([np.empty(0, self._dtype), *(np.array(i, self._dtype) for i in self._encode_whole(runs))])
-        starts = np.flatnonzero(self._begins[before][ids])
-        if len(starts) != len(words):
-            return self._whole(words)
-        ends = np.append(starts[1:], len(ids))
-        if self._lengths_only:
-            return (ends - starts).tolist()
-        data, size = ids.tobytes(), self._dtype.itemsize
-        return [data[a:b] for a, b in zip((starts * size).tolist(), (ends * size).tolist())]
-
-    def _learn(self, pieces: list[str]) -> dict[str, int | bytes]:
-        """What is kept of new pieces."""
-        words, rest, ends = [], [], {}
-        for p in pieces:
-            if p.isalpha():
-                words.append(p)
-                continue
-            # A word after a single line break, or marks after a word, are encoded by themselves.
-            head, line, tail = p.rpartition("\n")
-            if not line:
-                head = p.rstrip(_MARKS)
-                tail = p[len(head) :]
-            if tail and (head.isalpha() if not line else tail.isalpha() and head and not head[-1].isspace()):
-                ends[p] = head, line + tail
-            else:
-                rest.append(p)
-        learned = dict(zip(words, self._words([" " + w for w in words], " ")))
-        learned.update(zip(rest, self._whole([p[1:] if p[0] == "\0" else " " + p for p in rest])))
-        if ends:
-            heads = list({head for head, _ in ends.values()}.difference(learned))
-            learned.update(zip(heads, self._recall(heads)))
-            tails = {tail for _, tail in ends.values()}
-            lines, marks = [t for t in tails if t[0] == "\n"], [t for t in tails if t[0] != "\n"]
-            kept = dict(zip(lines + marks, self._words(lines, "\n") + self._whole(marks)))
-            learned.update([(p, learned[head] + kept[tail]) for p, (head, tail) in ends.items()])
-        return learned
-
-    def _recall(self, pieces: list[str]) -> list[int | bytes]:
-        """What is kept of each piece. Those not asked for lately are forgotten when there are too many."""
-        if len(self._memo) > self._memo_pieces // 2:
-            self._older, self._memo = self._memo, {}
-        kept = list(map(self._memo.get, pieces))
-        if new := [i for i, known in enumerate(kept) if known is None]:
-            asked = [pieces[i] for i in new]
-            again = {p: self._older[p] for p in asked if p in self._older} if self._older else {}
-            known = self._learn([p for p in asked if p not in again] if again else asked)
-            known.update(again)
-            self._memo.update(known)
-            for i, p in zip(new, asked):
-                kept[i] = known[p]
-        return kept
+        ids = np.concatenate([np.empty(0, self._dtype), *(np.array(i, self._dtype) for i in encoded)])
+        return _binary(ids, np.cumsum([len(i) for i in encoded], dtype=np.int64))
+
+    def _joined(self, texts: list[str], encode: Callable[[list[str]], list[list[int]]]) -> pa.Array:
+        """The ids of texts without white space inside, joined by line breaks in short runs, which are encoded fastest."""
+        runs = ["\n".join([*texts[i : i + RUN_WORDS], ""]) for i in range(0, len(texts), RUN_WORDS)]
+        ids = np.concatenate([np.empty(0, self._dtype), *(np.array(i, self._dtype) for i in encode(runs))])
+        breaks = ids == self._line_break
+        ends = np.flatnonzero(breaks)
+        # A break that was merged with something is missing here.
+        return _binary(ids[~breaks], ends - np.arange(len(ends))) if len(ends) == len(texts) else self._whole(texts)
+
+    def _learn_words(self, words: pa.Array) -> pa.Array:
+        """The ids of new words, marks and numbers, most with the space before them."""
+        letters = pc.match_substring_regex(words, r"^ ?\pL+$")
+        plain = pc.and_not(pc.match_substring_regex(words, f"^ ?[^{_BLANK}]+$"), letters)
+        odd = pc.invert(pc.or_(letters, plain))
+        return _in_order([
+            (letters, self._joined(words.filter(letters).to_pylist(), self._encode_words)),
+            (plain, self._joined(words.filter(plain).to_pylist(), self._encode_whole)),
+            (odd, self._whole(words.filter(odd).to_pylist())),
+        ])
+
+    def _learn_pieces(self, pieces: pa.Array) -> pa.Array:
+        """The ids of new pieces, which lack the space before them; one that had none begins with a zero character."""
+        texts = pc.replace_substring(pc.binary_join_element_wise("", pieces, " "), " \0", "")
+        # Cut after a word, and between a single line break and a word.
+        texts = pc.replace_substring_regex(texts, rf"(\pL)([{_MARKS}\n])", "\\1\0\\2")
+        texts = pc.replace_substring_regex(texts, rf"([{_MARKS}\x00]\n)(\pL)", "\\1\0\\2")
+        return self._words.joined(pc.split_pattern(texts, "\0"))
+
+    def encode_groups(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """The ids of each text, or their number, as columns for consecutive groups of texts. A null text has none."""
+        # Groups of like size, since each one looks through all that is remembered.
+        count = -(-texts.nbytes // (ENCODED_GROUPS * GROUP_CHARS))
+        for start, end in _groups(texts, texts.nbytes // max(count, 1) + 1):
+            group = pc.fill_null(texts.slice(start, end - start).cast(pa.string()), "")
+            whole = pc.match_substring_regex(group, self._entire)
+            uneven = pc.and_not(pc.match_substring_regex(group, f" (?:[{_BLANK}]|$)"), whole)
+            even = pc.invert(pc.or_(whole, uneven))
+            parts = []
+            if even.true_count:
+                parts.append((even, self._pieces.joined(pc.split_pattern(_marked(group.filter(even)), " "))))
+            if uneven.true_count:
+                cut = pc.replace_substring_regex(_marked(group.filter(uneven)), f" ([^{_BLANK}])", "\1\\1")
+                parts.append((uneven, self._pieces.joined(pc.split_pattern(cut, "\1"))))
+            if whole.true_count:
+                parts.append((whole, self._whole(group.filter(whole).to_pylist())))
+            ids = _in_order(parts)
+            yield pc.divide(pc.binary_length(ids), self._dtype.itemsize) if self._lengths_only else ids
 
     def encode(self, texts: pa.Array) -> Iterator[int | bytes]:
-        """The number of ids of each text, or the ids. A null text has none."""
-        join = sum if self._lengths_only else b"".join
-        for start, end in _groups(texts):
-            group = pc.fill_null(texts.slice(start, end - start), "")
-            whole = np.full(len(group), not self._separable)
-            # Added tokens change how the text around them is split; a zero character would make a key ambiguous.
-            for found in ["\0", *self._added] if self._separable else []:
-                whole |= pc.match_substring(group, found).to_numpy(zero_copy_only=False)
-            cut = pc.split_pattern(pc.binary_join_element_wise("\0", group.filter(pa.array(~whole)), ""), " ")
-            coded = cut.flatten().dictionary_encode()
-            pieces, at, first = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy(), cut.offsets.to_numpy()
-            # A space before white space or the end is no place to cut.
-            wrong = np.array([not p or p[0].isspace() for p in pieces], dtype=bool)
-            uneven = np.add.reduceat(wrong[at], first[:-1]) > 0 if wrong.any() else np.zeros(len(cut), dtype=bool)
-            kept = np.empty(len(pieces), dtype=object)
-            kept[:] = self._recall(["\0" if w else p for w, p in zip(wrong.tolist(), pieces)] if wrong.any() else pieces)
-            kept, rows = kept[at], iter(range(len(cut)))
-            for i, entire in enumerate(whole.tolist()):
-                if entire:
-                    yield self._whole([group[i].as_py()])[0]
-                elif uneven[row := next(rows)]:
-                    yield join(self._recall(_cut("\0" + group[i].as_py())))
-                else:
-                    yield join(kept[first[row] : first[row + 1]].tolist())
-
-
-def _groups(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Consecutive ranges of rows holding about GROUP_CHARS bytes each."""
+        """The number of ids of each text, or the ids, one text after the other."""
+        for group in self.encode_groups(texts):
+            yield from group.to_pylist()
+
+
+def _marked(texts: pa.Array) -> pa.Array:
+    """Texts with a zero character before them, which tells that no space stands there."""
+    return pc.binary_join_element_wise("\0", texts, "")
+
+
+def _in_order(parts: list[tuple[pa.Array, pa.Array]]) -> pa.Array:
+    """One column of values, each part's at the rows that its mask marks."""
+    parts = [(mask, values) for mask, values in parts if len(values)]
+    if len(parts) == 1:
+        return parts[0][1]
+    rows = np.concatenate([np.flatnonzero(mask.to_numpy(zero_copy_only=False)) for mask, _ in parts])
+    return pa.concat_arrays([values for _, values in parts]).take(pa.array(np.argsort(rows)))
+
+
+def _groups(texts: pa.Array, size: int) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges of rows holding about ``size`` bytes each."""
     total = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
     while start < len(texts):
-        end = max(start + 1, int(np.searchsorted(total, (total[start - 1] if start else 0) + GROUP_CHARS)))
+        end = max(start + 1, int(np.searchsorted(total, (total[start - 1] if start else 0) + size)))
         yield start, end
         start = end
 
 
-def text_groups(texts: pa.Array) -> Iterator[tuple[list[str], int]]:
-    """The texts of a column a few at a time, null ones empty, with the row that each group begins at."""
-    for start, end in _groups(texts):
-        yield [t or "" for t in texts.slice(start, end - start).to_pylist()], start
-
-
 @lru_cache(maxsize=2)
 def _encoder(path: str, lengths_only: bool, dtype: str, memo_pieces: int) -> TextEncoder:
     return TextEncoder(path, lengths_only, dtype, memo_pieces)
@@ -197,7 +235,8 @@ def count_tokens(text: Column, tokenizer: str) -> Column:
 
     @F.arrow_udf("long")
     def counted(texts: pa.Array) -> pa.Array:
-        return pa.array(_encoder(tokenizer, True, "<u4", MEMO_PIECES).encode(texts), pa.int64())
+        counts = _encoder(tokenizer, True, "<u4", MEMO_PIECES).encode_groups(texts)
+        return pa.concat_arrays([pa.array([], pa.int64()), *(n.cast(pa.int64()) for n in counts)])
 
     return counted.asNondeterministic()(text)
 
@@ -226,20 +265,16 @@ def encode_tokens(
 
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
-        return pa.array([ids + end for ids in token_ids(texts, tokenizer, dtype, memo_pieces)], pa.binary())
+        groups = _encoder(tokenizer, False, dtype, memo_pieces).encode_groups(texts)
+        return pa.concat_arrays([pa.array([], pa.binary()), *(pc.binary_join_element_wise(ids, end, b"") for ids in groups)])
 
     return encoded.asNondeterministic()(text)
 
 
 def text_groups(column: pa.Array) -> Iterator[tuple[list[str], int]]:
     """The texts of an Arrow column in groups of about GROUP_CHARS bytes, null ones empty, with the row that each begins at."""
-    total = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
-    start = 0
-    while start < len(column):
-        before = total[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(total, before + GROUP_CHARS)))
+    for start, end in _groups(column, GROUP_CHARS):
         yield [t or "" for t in column.slice(start, end - start).to_pylist()], start
-        start = end
 
 
 def token_ids(texts: pa.Array, tokenizer: str, dtype: str = "<u4", memo_pieces: int = MEMO_PIECES) -> Iterator[bytes]:

@@ -57,6 +57,48 @@ def test_ids_of_odd_texts_equal_the_library(tokenizer, monkeypatch):
     assert all(got == np.array(own, "<u2").tobytes() for got, own in zip(ids, want, strict=True))
 
 
+def test_ids_beside_every_character_equal_the_library(tokenizer):
+    """Made-up texts with each character inside a word, before a mark and after a line break."""
+    characters = [chr(c) for c in range(0x20000) if not 0xD800 <= c < 0xE000]
+    texts = ["".join(f"a{c}b {c}. x.\n{c}o  {c}" for c in characters[i : i + 8]) for i in range(0, len(characters), 8)]
+    library = Tokenizer.from_file(tokenizer)
+    want = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    ids = tokens.TextEncoder(tokenizer).encode(pa.array(texts))
+    assert all(got == np.array(own, "<u4").tobytes() for got, own in zip(ids, want, strict=True))
+
+
+def test_long_pieces_are_not_all_remembered(tokenizer):
+    """Made-up texts without spaces, as in scripts that write none."""
+    encoder = tokens.TextEncoder(tokenizer, memo_pieces=1_000)
+    texts = [f"{i}漢字かな" * 500 for i in range(100)]
+    library = Tokenizer.from_file(tokenizer)
+    for _ in range(2):
+        got = list(encoder.encode(pa.array(texts)))
+        assert got == [np.array(library.encode(t).ids, "<u4").tobytes() for t in texts]
+        assert encoder._pieces._known.nbytes <= 100 * 1_000
+
+
+def test_words_are_not_split_by_the_library(tokenizer):
+    """Only marks, numbers and the like need its costly splitting."""
+    encoder, sent = tokens.TextEncoder(tokenizer), []
+    encode = encoder._encode_whole
+    encoder._encode_whole = lambda texts: sent.extend(texts) or encode(texts)
+    list(encoder.encode(pa.array(["Kalomi senru, karu.\nSenru 12 (karu)!!"])))
+    assert "12" in "".join(sent) and "senru" not in "".join(sent).lower()
+
+
+def test_words_reach_the_library_once(tokenizer):
+    """However often a word occurs and whatever marks follow it, only its first occurrence is encoded."""
+    encoder, sent = tokens.TextEncoder(tokenizer), []
+    for name in ("_encode_whole", "_encode_words"):
+        encode = getattr(encoder, name)
+        setattr(encoder, name, lambda texts, encode=encode: sent.extend(texts) or encode(texts))
+    first = ["".join(p) for p in zip(["Kalomi senru", " karu"] * 50, [",", ".", "!!", ".\nKalomi", ""] * 20)]
+    for _ in range(3):
+        list(encoder.encode(pa.array([" senru".join(first)])))
+    assert "".join(sent).count("karu") == 1
+
+
 def test_token_files_return_every_document_in_order(spark, corpus, tokenizer, expected, monkeypatch):
     path = work_path(spark, "token-files")
     huffman.write_token_files(corpus, path, tokenizer)
