missed_connections: order flights per week with one shuffle of the booked flights

Symptom: the query shuffled 6.5 times its input; every booked flight was shuffled three more times after it was matched with its flight.
Evidence: 649 MB shuffled for 0.10 GB of input, half of it day copies of each passenger's first flights (10.2 million rows), and bookings and flights were read and joined twice.
Fix: flights are put in order per passenger and week, and only flights of a week's first two days are copied to the week before, so one shuffle and one window replace the two joins; a merge join keeps equal flight times side by side, which compresses well.
Effect: at 1 GB of input CPU 1347 -> 603 s, shuffle 9.63 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.49 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 6859 -> 2548 s, shuffle 65.19 -> 27.15 GB, spill 0.00 -> 0.00 GB, read 5.81 -> 2.93 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 353 -> 370 MB; with hot keys, at 1 GB of input CPU 1288 -> 573 s, shuffle 7.26 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.45 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -94,35 +94,35 @@ def missed_connections(booking: DataFrame, matched: DataFrame) -> DataFrame:
     ``matched`` comes from :func:`match_flights_to_timetable`. A passenger's next
     flight is a connection if it leaves from where the flight before lands, at most
     24 hours after that one's scheduled arrival. Such a flight departs within two
-    days, so flights are put in order per passenger and day, and a day's last flight
-    is joined to the first one of the next two days: an account that holds a large
-    part of all bookings is spread over its days. The number of tasks follows the
-    number of bookings, so that each one sorts a bounded share.
+    days, so flights are put in order per passenger and week, and those of a week's
+    first two days also end the week before: an account that holds a large part of
+    all bookings is spread over its weeks. The number of tasks follows the number of
+    bookings, so that each one sorts a bounded share. Bookings without a passenger
+    connect within a day only.
     """
     tasks = max(booking.sparkSession.sparkContext.defaultParallelism, -(-booking.count() // BOOKINGS_PER_TASK))
-    trip = F.struct(F.col("scheduled_departure").alias("planned"), "flight_id", F.col("from").alias("origin"), "departure")
+    day = F.to_date("scheduled_departure")
+    own_week = F.trunc(day, "week")
+    weeks = F.array_distinct(F.array(own_week, F.trunc(F.date_sub(day, 2), "week")))
     flights = matched.where(F.col("scheduled_departure").isNotNull()).select(
-        "flight_id", "scheduled_departure", "scheduled_arrival", "to", "arrival", trip.alias("trip"), F.to_date("scheduled_departure").alias("day")
+        "flight_id", "scheduled_departure", "scheduled_arrival", "from", "to", "departure", "arrival", F.explode(weeks).alias("week")
     )
     seats = booking.where(F.col("flight_id").isNotNull()).select("passenger_id", "flight_id")
-    booked = seats.repartition(tasks, "flight_id").distinct().join(flights, "flight_id").repartition(tasks, "passenger_id", "day")
-    first = booked.groupBy("passenger_id", "day").agg(F.min("trip").alias("trip"))
-    later = (
-        first.select("passenger_id", F.explode(F.array(F.date_sub("day", 1), F.date_sub("day", 2))).alias("day"), "trip")
-        .repartition(tasks, "passenger_id", "day")
-        .groupBy("passenger_id", "day")
-        .agg(F.min("trip").alias("later"))
-    )
-    same_day = Window.partitionBy("passenger_id", "day").orderBy("scheduled_departure", "flight_id")
-    ordered = booked.withColumn("same_day", F.lead("trip").over(same_day))
-    following = ordered.join(later, ["passenger_id", "day"], "left").withColumn("next", F.coalesce("same_day", "later"))
-    planned = D.minutes_between("next.planned", "scheduled_arrival")
-    return following.where((F.col("to") == F.col("next.origin")) & planned.between(0, 24 * 60)).select(
+    # A merge join leaves one flight's passengers side by side: their equal times compress well in the next shuffle.
+    trips = seats.repartition(tasks, "flight_id").distinct().join(flights.hint("merge"), "flight_id")
+    booked = trips.repartition(tasks, "passenger_id", "week")
+    in_order = Window.partitionBy("passenger_id", "week").orderBy("scheduled_departure", "flight_id", "from", "departure")
+    following = booked.withColumns(
+        {f"next_{c}": F.lead(c).over(in_order) for c in ("flight_id", "scheduled_departure", "from", "departure")}
+    ).where(F.col("week") == own_week)
+    planned = D.minutes_between("next_scheduled_departure", "scheduled_arrival")
+    one_passenger = F.col("passenger_id").isNotNull() | (day == F.to_date("next_scheduled_departure"))
+    return following.where((F.col("to") == F.col("next_from")) & planned.between(0, 24 * 60) & one_passenger).select(
         "passenger_id",
         "flight_id",
-        F.col("next.flight_id").alias("next_flight_id"),
+        "next_flight_id",
         planned.alias("planned_minutes"),
-        (F.col("arrival") > F.col("next.departure")).alias("missed"),
+        (F.col("arrival") > F.col("next_departure")).alias("missed"),
     )
 
 

@@ -55,6 +55,30 @@ def test_connections_within_a_day_and_over_two_days(spark):
     assert sorted(map(tuple, rows)) == [(7, 1, 2, 60.0, True), (7, 2, 3, 690.0, False), (7, 3, 4, 1380.0, None)]
 
 
+def test_connections_over_a_weekend_and_without_a_passenger(spark):
+    timetable = [("A", "22:00:00", "23:00:00"), ("B", "08:00:00", "09:00:00"), ("C", "10:00:00", "11:00:00"), ("D", "22:30:00", "22:00:00")]
+    flights = [
+        (1, "A", 1, 2, _at(8, 22), _at(8, 23)),  # on a Sunday
+        (2, "B", 2, 3, _at(9, 8), _at(9, 9)),
+        (3, "C", 3, 4, _at(9, 10), _at(9, 11)),
+        (3, "C", 3, 4, _at(9, 10), _at(9, 11)),  # stored twice
+        (4, "D", 1, 2, _at(15, 22, 30), _at(16, 22)),  # from a Sunday to the next evening
+        (5, "A", 2, 3, _at(17, 22), _at(17, 23)),  # 24 hours later, on Tuesday
+    ]
+    booked = [(passenger, flight) for passenger in (7, None) for flight in (1, 2, 3)] + [(8, 4), (8, 5), (9, 1), (9, None)]
+    booking = spark.createDataFrame(booked, "passenger_id bigint, flight_id bigint")
+    rows = TT.missed_connections(booking, _matched(spark, flights, timetable)).collect()
+    assert {tuple(r) for r in rows} == {(7, 1, 2, 540.0, False), (7, 2, 3, 60.0, False), (None, 2, 3, 60.0, False), (8, 4, 5, 1440.0, False)}
+    assert len(rows) == 4
+
+
+def test_connections_read_and_shuffle_bookings_once_per_key(spark, sf001, capsys):
+    TT.missed_connections(ParquetSource(sf001).read(spark, "booking"), catalog._matched_flights(spark, sf001)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("booking.parquet") == 1
+    assert plan.count("REPARTITION_BY_NUM") == 2
+
+
 def test_forecast_is_the_exact_minimiser_learned_from_earlier_flights(spark, sf01):
     matched = catalog._matched_flights(spark, sf01)
     start = dt.datetime(2026, 7, 1)
