@@ -54,11 +54,12 @@ def ranked_rows(
     start_after: int = 0,
     salt: str | None = None,
     folders: str | None = None,
-) -> tuple[DataFrame, int]:
+) -> tuple[DataFrame, int | dict[int, int]]:
     """``with_row_positions`` plus the number of rows ranked.
 
     ``folders`` names an optional column that never falls as ``order_by`` rises. The rows
-    are staged in a folder per value of it, so reading those of one value opens no other files.
+    are staged in a folder per value of it, so reading those of one value opens no other files;
+    their number is then given per value, from the same pass that numbering needs.
     """
     spark = df.sparkSession
     columns = [c for c in df.columns if c not in (salt, folders)]
@@ -82,20 +83,21 @@ def ranked_rows(
     )
     staged_rows.write.partitionBy(*([folders] if folders else [])).parquet(staging_path)
     staged = spark.read.schema(staged_rows.schema).parquet(staging_path)
-    # One row per range partition: bounded by the shuffle partition count.
-    counts = sorted(
-        (r[0], r[1]) for r in staged.groupBy(_PART).agg(F.count(F.lit(1))).collect()
-    )
+    # One row per range partition (bounded by the shuffle partition count) and folder in it.
+    groups = [_PART, *([folders] if folders else [])]
+    counts = sorted(staged.groupBy(*groups).agg(F.count(F.lit(1))).collect(), key=lambda r: r[0])
     total = 0
-    starts = []
-    for part, rows in counts:
-        starts.append((part, start_after + total + 1))
+    starts, per_folder = {}, {}
+    for part, *folder, rows in counts:
+        starts.setdefault(part, start_after + total + 1)
         total += rows
-    first_rank = F.broadcast(spark.createDataFrame(starts, f"{_PART} int, _fm_first bigint"))
+        for value in folder:
+            per_folder[value] = per_folder.get(value, 0) + rows
+    first_rank = F.broadcast(spark.createDataFrame(list(starts.items()), f"{_PART} int, _fm_first bigint"))
     ranked = staged.join(first_rank, _PART).select(
         (F.col("_fm_first") + F.col(_POS)).alias(name), *kept
     )
-    return ranked, total
+    return ranked, per_folder if folders else total
 
 
 def stored_row_position(rows: DataFrame):

@@ -415,10 +415,7 @@ def _keyed_bookings(spark: SparkSession, rows: DataFrame, chunk_start, first_key
     """Bookings with keys after ``first_key`` and the start of their chunk, staged by chunk; and rows per chunk."""
     spec = WAREHOUSE_TABLES["fact_booking"]
     conformed = conform_schema(rows, spec.value_columns).withColumn(_CHUNK, chunk_start)
-    keyed, n = ranked_rows(conformed, spec.key, spec.order_by, staging, first_key, folders=_CHUNK)
-    # One row per chunk: bounded by the number of chunks.
-    counts = {int(r[0]): int(r[1]) for r in keyed.groupBy(_CHUNK).count().collect()} if n else {}
-    return keyed, counts
+    return ranked_rows(conformed, spec.key, spec.order_by, staging, first_key, folders=_CHUNK)
 
 
 def run_named_load(spark: SparkSession, name: str, source, warehouse, **kwargs) -> LoadReport:

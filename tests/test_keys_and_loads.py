@@ -254,3 +254,23 @@ def test_booking_chunks_are_written_side_by_side(spark, scratch, booking_dir, mo
         report = L.build_warehouse(spark, source, wh, [L.BOOKING_JOB], bookings={"start": 0, "stop": 40, "step": 10})[0]
     assert [(c.chunk_start, c.rows_loaded) for c in report.chunks] == [(0, 10), (10, 10), (20, 10), (30, 10)] and not both.broken
     assert {(r.booking_key, r.booking_id) for r in wh.read(spark, "fact_booking").collect()} == {(i + 1, i) for i in range(40)}
+
+
+def test_rows_are_counted_per_folder_while_they_are_numbered(spark, scratch):
+    from flightmart.operators.keys import ranked_rows
+
+    # Made-up rows: every id twice, in folders of ten ids.
+    rows = spark.range(50).selectExpr("id div 2 AS id", "id AS v", "id div 20 * 10 AS tens").repartition(3)
+    keyed, counts = ranked_rows(rows, "k", ["id"], f"{scratch}/tens", 5, folders="tens")
+    assert counts == {0: 20, 10: 20, 20: 10}
+    assert {(r.k, r.v) for r in keyed.collect()} == {(i + 6, i) for i in range(50)}
+    assert ranked_rows(rows.where("id < 0"), "k", ["id"], f"{scratch}/none", folders="tens")[1] == {}
+
+
+def test_repeated_bookings_are_all_loaded_in_id_order(spark, scratch):
+    columns = ("id div 2 - 5 AS booking_id", "id AS flight_id", "1L AS passenger_id", "CAST(NULL AS string) AS seat", "CAST(5 AS decimal(10,2)) AS price")
+    spark.range(40).selectExpr(*columns).repartition(3).write.parquet(f"{scratch}/in/booking.parquet")
+    wh = ParquetWarehouse(f"{scratch}/wh")
+    report = L.load_new_bookings(spark, ParquetSource(f"{scratch}/in"), wh, step=7)
+    assert [(c.chunk_start, c.rows_loaded) for c in report.chunks] == [(-7, 10), (0, 14), (7, 14), (14, 2)]
+    assert {(r.booking_key, r.flight_id) for r in wh.read(spark, "fact_booking").collect()} == {(i + 1, i) for i in range(40)}
